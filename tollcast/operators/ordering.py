@@ -69,16 +69,20 @@ def nearest_marked(
     buckets into buckets that have none of their own.
     """
     marked = F.when(mark, payload)
-    order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    w_before = Window.partitionBy(bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    w_after = Window.partitionBy(bucket).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    local = df.withColumn("_mark_payload", marked).withColumn("_order_key", F.when(mark, order_key))
-    local = local.withColumn("_b", F.last("_mark_payload", ignorenulls=True).over(w_before)).withColumn(
-        "_a", F.first("_mark_payload", ignorenulls=True).over(w_after)
+    ordered = Window.partitionBy(bucket).orderBy(*order)
+    w_before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    w_after = ordered.rowsBetween(1, Window.unboundedFollowing)
+    w_all = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = (
+        df.withColumn("_mark_payload", marked)
+        .withColumn("_b", F.last("_mark_payload", ignorenulls=True).over(w_before))
+        .withColumn("_a", F.first("_mark_payload", ignorenulls=True).over(w_after))
+        .withColumn("_bl", F.last("_mark_payload", ignorenulls=True).over(w_all))
+        .withColumn("_bf", F.first("_mark_payload", ignorenulls=True).over(w_all))
     )
     summary = local.groupBy(bucket).agg(
-        F.max_by("_mark_payload", "_order_key").alias("_last"),
-        F.min_by("_mark_payload", "_order_key").alias("_first"),
+        F.first("_bl", ignorenulls=True).alias("_last"),
+        F.first("_bf", ignorenulls=True).alias("_first"),
     )
     prev_buckets = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     next_buckets = Window.orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
@@ -91,5 +95,5 @@ def nearest_marked(
         local.join(carry, bucket)
         .withColumn(before, F.coalesce("_b", "_carry_b"))
         .withColumn(after, F.coalesce("_a", "_carry_a"))
-        .drop("_mark_payload", "_order_key", "_b", "_a", "_carry_b", "_carry_a")
+        .drop("_mark_payload", "_b", "_a", "_bl", "_bf", "_carry_b", "_carry_a")
     )
