@@ -59,8 +59,24 @@ JOINED = (
 
 
 def reading_ties() -> list[Column]:
-    """Order of rows that share a window and a reading slot: issue time, then the measures."""
-    return [F.col("issued_at").asc_nulls_first(), *[F.col(m).asc_nulls_first() for m in MEASURES]]
+    """Order of rows that share a window and a reading slot: issue time, the measures, then the copy.
+
+    ``reading_seq`` numbers the readings of a day, so exact repeated readings
+    take the same order in every lag instead of an arbitrary one.
+    """
+    return [
+        F.col("issued_at").asc_nulls_first(),
+        *[F.col(m).asc_nulls_first() for m in MEASURES],
+        F.col("reading_seq").asc(),
+    ]
+
+
+def number_readings(weather: DataFrame) -> DataFrame:
+    """Add ``reading_seq``: 1-based place of each reading within its day."""
+    day = Window.partitionBy("obs_date").orderBy(
+        F.col("obs_hour").asc(), *[c for c in reading_ties()[:-1]]
+    )
+    return weather.withColumn("reading_seq", F.row_number().over(day))
 
 
 def join_weather(volumes: DataFrame, weather: DataFrame, valid_hours: int = 3) -> DataFrame:
@@ -69,7 +85,7 @@ def join_weather(volumes: DataFrame, weather: DataFrame, valid_hours: int = 3) -
     Windows without a reading are dropped, a window covered by k readings
     appears k times, and nothing matches across midnight.
     """
-    served = weather.withColumn(
+    served = number_readings(weather).withColumn(
         "window_hour", F.explode(F.sequence(F.col("obs_hour"), F.col("obs_hour") + (valid_hours - 1)))
     ).withColumnRenamed("obs_date", "window_date")
     vol = volumes.select(
@@ -78,7 +94,7 @@ def join_weather(volumes: DataFrame, weather: DataFrame, valid_hours: int = 3) -
         F.hour("window_start").alias("window_hour"),
         F.minute("window_start").alias("window_minute"),
     )
-    return vol.join(served, ["window_date", "window_hour"]).select(*JOINED)
+    return vol.join(served, ["window_date", "window_hour"]).select(*JOINED, "reading_seq")
 
 
 def readings_per_window(volumes: DataFrame, weather: DataFrame, valid_hours: int = 3) -> DataFrame:
