@@ -214,8 +214,8 @@ def add_lags(joined: DataFrame, value: str = "volume", scope: str = "series") ->
     raise ValueError(f"unknown lag scope {scope!r}")
 
 
-def feature_rows(scaled_joined: DataFrame, scope: str = "series") -> DataFrame:
-    """Lagged, complete feature rows in the feature-table column order."""
+def feature_rows(scaled_joined: DataFrame, scope: str = "series", keep: Sequence[str] = ()) -> DataFrame:
+    """Lagged, complete feature rows in the feature-table column order, plus ``keep`` columns."""
     lagged = add_lags(scaled_joined, "volume", scope)
-    out = lagged.select(*FEATURE_TABLE)
-    return out.na.drop("any")
+    out = lagged.select(*FEATURE_TABLE, *keep)
+    return out.na.drop("any", subset=list(FEATURE_TABLE))

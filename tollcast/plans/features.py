@@ -65,21 +65,38 @@ def features_from(
     scope: str = "series",
     repair: str = "nearest",
     valid_hours: int = 3,
+    keep=(),
 ) -> DataFrame:
     """The feature job: repair, join, scale, lag, drop incomplete rows, project.
 
     ``ranges`` (long form: column_name, min_value, max_value) scales with
     stored or training ranges; ``None`` fits them on the joined rows.
+    ``keep`` names extra joined columns to carry along (``observed_volume`` is
+    the unscaled count).
     """
     fixed = repair_nearest(weather) if repair == "nearest" else repair_sequential(weather)
-    joined = join_weather(volumes, fixed, valid_hours)
+    joined = join_weather(volumes, fixed, valid_hours).withColumn("observed_volume", F.col("volume"))
     if ranges is None:
         ranges = fit_ranges(joined)
-    return feature_rows(scale(joined, ranges), scope)
+    return feature_rows(scale(joined, ranges), scope, keep)
 
 
-def feature_table(spark: SparkSession, folder: str, ranges: DataFrame | None = None, scope: str = "series", repair: str = "nearest") -> DataFrame:
-    return features_from(volumes_from_passes(read_passes(spark, folder)), read_weather(spark, folder), ranges, scope, repair)
+def feature_table(
+    spark: SparkSession,
+    folder: str,
+    ranges: DataFrame | None = None,
+    scope: str = "series",
+    repair: str = "nearest",
+    keep=(),
+) -> DataFrame:
+    return features_from(
+        volumes_from_passes(read_passes(spark, folder)), read_weather(spark, folder), ranges, scope, repair, keep=keep
+    )
+
+
+def fitted_ranges(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Ranges fitted on the joined rows of a period (all rows by default)."""
+    return fit_ranges(joined_rows(spark, folder).filter(in_period("window_start", start, end)))
 
 
 def volume_weather_join(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -245,10 +262,11 @@ _FEATURE_COLUMNS = ", ".join(FEATURE_TABLE)
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_TABLE)
 
 
-def _features_sql(ranges_where: str = "TRUE") -> str:
+def _features_sql(ranges_where: str = "TRUE", ranges_body: str | None = None) -> str:
+    ranges_body = ranges_body or _ranges_sql("j", ranges_where)
     return (
         "WITH " + _join_sql(REPAIR_WIND_DIRECTION_SQL)
-        + f", r AS ({_ranges_sql('j', ranges_where)}), s AS ({_scaled_sql('j', 'r')}),"
+        + f", r AS ({ranges_body}), s AS ({_scaled_sql('j', 'r')}),"
         + f"""
 l AS (SELECT *,
         lag(volume) OVER (PARTITION BY tollgate_id, direction ORDER BY window_start, obs_hour, {_TIES}) AS prev_volume,
