@@ -134,19 +134,25 @@ def batch_gradients(
     features: Sequence[str],
     label: str,
     group_cols: Sequence[str] = (),
+    norm: dict[str, tuple[np.ndarray, np.ndarray]] | None = None,
 ) -> dict[str, tuple[int, float, np.ndarray]]:
     """Row count, summed half squared error and summed gradient per model group.
 
     ``weights`` maps a group key (JSON of the group values, ``"[]"`` without
-    groups) to that group's flat weight vector.  Each task reduces its rows to
-    ``n_weights + 2`` numbers per group; Spark sums those per group and weight.
+    groups) to that group's flat weight vector.  ``norm`` optionally maps a
+    group to (mean, std) of the inputs, which are then standardised before the
+    network sees them.  Each task reduces its rows to ``n_weights + 2``
+    numbers per group; Spark sums those per group and weight.
     """
     feats, groups = list(features), list(group_cols)
-    w_b = examples.sparkSession.sparkContext.broadcast({k: np.asarray(v, dtype=float) for k, v in weights.items()})
+    sc = examples.sparkSession.sparkContext
+    w_b = sc.broadcast({k: np.asarray(v, dtype=float) for k, v in weights.items()})
+    n_b = sc.broadcast(norm or {})
 
     def task(batches):
         acc: dict[str, list] = {}
         wmap = w_b.value
+        nmap = n_b.value
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -157,6 +163,8 @@ def batch_gradients(
                 if gk not in wmap:
                     continue
                 x = part[feats].to_numpy(dtype=float)
+                if gk in nmap:
+                    x = (x - nmap[gk][0]) / nmap[gk][1]
                 y = part[label].to_numpy(dtype=float)
                 loss, grad = loss_and_gradient(spec, wmap[gk], x, y)
                 slot = acc.setdefault(gk, [0, 0.0, np.zeros(spec.n_weights)])
@@ -187,6 +195,7 @@ def batch_gradients(
         else:
             slot[2][r.idx] = r.value
     w_b.unpersist()
+    n_b.unpersist()
     return {k: (n, loss, grad) for k, (n, loss, grad) in out.items()}
 
 
@@ -253,6 +262,7 @@ def fit_mlp(
     start_weights: dict[str, np.ndarray] | None = None,
     state_dir: str | None = None,
     save_every: int = 10,
+    standardize: bool | None = None,
 ) -> FitResult:
     """Full-batch training of one network per group (one overall network without groups).
 
@@ -261,17 +271,37 @@ def fit_mlp(
     only from its own rows, so groups are independent.  Progress is appended
     to ``state_dir`` every ``save_every`` steps; a rerun with the same
     ``state_dir`` resumes after the last saved step and never repeats one.
+
+    With ``standardize`` (the default when no start weights are given) each
+    group trains on inputs shifted and scaled by its own mean and standard
+    deviation, with the output bias starting at the logit of its mean label;
+    the shift and scale are folded into the first layer at the end, so the
+    returned weights act on the raw inputs exactly as the network is defined.
     """
     spark = df.sparkSession
     spec = NetSpec.of(len(features), hidden, activation)
     examples = prepare_examples(df, features, label, group_cols)
-    if group_cols:
-        keys = [_group_key(tuple(r)) for r in examples.select(*group_cols).distinct().collect()]
-    else:
-        keys = [_group_key(())]
+    if standardize is None:
+        standardize = start_weights is None
+    stats_aggs = [F.count(F.lit(1)).alias("_n"), F.avg(label).alias("_y")]
+    for i, c in enumerate(features):
+        stats_aggs += [F.avg(c).alias(f"_m{i}"), F.stddev_pop(c).alias(f"_s{i}")]
+    stats = examples.groupBy(*group_cols).agg(*stats_aggs).collect()
+    keys = [_group_key(tuple(r[c] for c in group_cols)) for r in stats]
+    norm: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    if standardize:
+        for r, k in zip(stats, keys):
+            mu = np.array([r[f"_m{i}"] for i in range(len(features))], dtype=float)
+            sd = np.array([r[f"_s{i}"] or 0.0 for i in range(len(features))], dtype=float)
+            norm[k] = (mu, np.where(sd > 0, sd, 1.0))
     if start_weights is None:
         base = initial_weights(spec, init, seed)
         weights = {k: base.copy() for k in keys}
+        if standardize:
+            out_bias = spec.n_weights - (spec.sizes[-2] + 1)
+            for r, k in zip(stats, keys):
+                p = min(max(float(r["_y"]), 1e-6), 1 - 1e-6)
+                weights[k][out_bias] = np.log(p / (1 - p))
     else:
         weights = {k: np.asarray(start_weights[k], dtype=float).copy() for k in keys}
     m = {k: np.zeros(spec.n_weights) for k in keys}
@@ -284,7 +314,7 @@ def fit_mlp(
     beta1, beta2, eps = 0.9, 0.999, 1e-8
     loss = {}
     for t in range(done + 1, max_iter + 1):
-        sums = batch_gradients(examples, spec, weights, features, label, group_cols)
+        sums = batch_gradients(examples, spec, weights, features, label, group_cols, norm)
         for gk, (n, total, grad) in sums.items():
             g = grad / n
             loss[gk] = total / n
@@ -299,9 +329,23 @@ def fit_mlp(
         if t % save_every == 0 or t == max_iter:
             save_state(spark, state_dir, t, weights, m, v)
     examples.unpersist()
+    if standardize:
+        weights = {k: fold_standardization(spec, w, *norm[k]) for k, w in weights.items()}
     return FitResult(spec, weights, max_iter, loss)
 
 
+def fold_standardization(spec: NetSpec, flat: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
+    """Weights on raw inputs equal to ``flat`` applied to (x - mean) / std."""
+    out = np.asarray(flat, dtype=float).copy()
+    rows, cols = spec.sizes[1], spec.sizes[0] + 1
+    w = out[: rows * cols].reshape(rows, cols)
+    scaled = w[:, 1:] / std
+    w[:, 0] = w[:, 0] - scaled @ mean
+    w[:, 1:] = scaled
+    out[: rows * cols] = w.ravel()
+    return out
+
+
 def sgd_epochs(
     df: DataFrame,
     features: Sequence[str],

@@ -35,7 +35,7 @@ KEYS = ("tollgate_id", "direction", "window_start", "obs_hour")
 WEIGHT_SCHEMA = "layer int, neuron int, input_index int, weight double"
 # Training defaults: Adam with Glorot-uniform starting weights, full batches.
 TRAIN_STEPS = 200
-STEP_SIZE = {"logistic": 0.1, "tanh": 0.01}
+STEP_SIZE = {"logistic": 0.03, "tanh": 0.01}
 
 
 # ---------------------------------------------------------------- scoring
