@@ -66,4 +66,4 @@ def parse_time_strict(text) -> Column:
 def parse_date_strict(text) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``, else null."""
     t = _col(text)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
