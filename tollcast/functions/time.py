@@ -47,23 +47,16 @@ def window_label(start, end) -> Column:
 
 
 def parse_time_strict(text) -> Column:
-    """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``, else null."""
+    """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``, else null.
+
+    The pattern fixes the layout; the cast then rejects impossible dates and
+    times (February 30, hour 24, second 60) without raising.
+    """
     t = _col(text)
-    ok = t.rlike(TIME_PATTERN) & (F.substring(t, 18, 2).cast("int") <= 59)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(
-            F.substring(t, 1, 4).cast("int"),
-            F.substring(t, 6, 2).cast("int"),
-            F.substring(t, 9, 2).cast("int"),
-            F.substring(t, 12, 2).cast("int"),
-            F.substring(t, 15, 2).cast("int"),
-            F.substring(t, 18, 2).cast("int"),
-        ),
-    )
+    return F.when(t.rlike(TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_date_strict(text) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``, else null."""
     t = _col(text)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.functions.time import window_label
-from tollcast.operators.features import FEATURES
 from tollcast.operators.mlp import predict_columns
 from tollcast.operators.passes import window_counts
 from tollcast.plans.features import features_from, write_features
 from tollcast.plans.models import forecasts_from
 from tollcast.plans.volumes import volume_lines
+from tollcast.session import cut_lineage
 from tollcast.sources import landing
 from tollcast.sources.models import load_model
 from tollcast.sources.writers import write_lines, write_table
@@ -240,6 +240,10 @@ def daily_forecast_run(spark: SparkSession, folder: str, model_id: int = 1, outp
         for feed in ("passes", "weather"):
             write_table(landing.quarantine(landing.parsed(lines, feed)), f"{output_dir}/quarantine/{feed}")
         volumes = write_table(volumes, f"{output_dir}/volumes")
+    else:
+        # The counted volumes are small; stored in the checkpoint folder they
+        # end the parsing lineage before the join and lags.
+        volumes = cut_lineage(volumes)
     rows = features_from(volumes, file_weather(lines), ranges=model.ranges, keep=("window_end", "observed_volume"))
     if output_dir is not None:
         rows = write_table(rows, f"{output_dir}/features")

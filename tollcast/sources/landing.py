@@ -36,6 +36,17 @@ FEATURE_FILE_COLUMNS = (
 # Field order of weather files after the date and hour.
 WEATHER_FILE_MEASURES = MEASURES
 
+# Grammar of a valid line per feed (after the feed's cleaning), as anchored patterns.
+# Each field may be padded with white space; capture groups hold the typed fields.
+_SP = r"\s*"
+_TIME = r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
+_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_NUM = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
+PASS_LINE = rf"^{_SP}{_TIME}{_SP},{_SP}([0-9]+){_SP},{_SP}([01]){_SP}(?:,.*)?$"
+VOLUME_LINE = rf"^{_SP}([0-9]+){_SP},{_SP}\[?{_TIME}\|\|{_TIME}\)?{_SP},{_SP}([01]){_SP},{_SP}([0-9]+){_SP}$"
+WEATHER_LINE = rf"^{_SP}{_DATE}{_SP},{_SP}([0-9]+){_SP}(?:,[^,]*){{7}}$"
+FEATURE_LINE = rf"^{_SP}{_NUM}{_SP}" + rf",{_SP}{_NUM}{_SP}" * 10 + "$"
+
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered lines table (``landing_lines``) with an explicit string schema."""
@@ -65,132 +76,149 @@ def _fields(text: Column) -> Column:
 
 
 def _field(i: int) -> Column:
-    return _trim(F.try_element_at(F.col("_f"), F.lit(i)))
+    return F.col(f"_f{i}")
+
+
+def _split(df: DataFrame, text: Column, n: int) -> DataFrame:
+    """Add ``_t`` (cleaned text), ``_f`` (its comma fields) and ``_f1`` .. ``_fn`` (trimmed fields).
+
+    The fields are their own columns so that every rule reads a column
+    instead of repeating the split and trim inside one large expression.
+    """
+    df = df.withColumn("_t", text).withColumn("_f", _fields(F.col("_t")))
+    return df.withColumns({f"_f{i}": _trim(F.try_element_at(F.col("_f"), F.lit(i))) for i in range(1, n + 1)})
+
+
+def _drop_work(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def _classify(reasons: list[tuple[Column, str]]) -> Column:
-    """The first failing rule's name, or null when the line is valid."""
+    """The first failing rule's name, or null when every rule holds."""
     out = None
     for failed, name in reasons:
         out = F.when(failed, F.lit(name)) if out is None else out.when(failed, F.lit(name))
     return out.otherwise(F.lit(None).cast("string"))
 
 
+def _groups(df: DataFrame, pattern: str, n: int) -> DataFrame:
+    """Add ``_m`` (the line matches ``pattern``) and ``_g1`` .. ``_gn`` (its capture groups)."""
+    df = df.withColumn("_m", F.col("_t").rlike(pattern))
+    return df.withColumns({f"_g{i}": F.regexp_extract(F.col("_t"), pattern, i) for i in range(1, n + 1)})
+
+
+def _finish(df: DataFrame, outputs: dict[str, Column], reason: Column, header_word: str | None) -> DataFrame:
+    """Add ``kind`` (blank, header, valid or invalid), the typed ``outputs`` and ``reason``.
+
+    ``_valid`` must already be a column.  Every stage is its own column, so a
+    filter on ``kind`` that Spark pushes down to the scan stays small, and the
+    per-field rules behind ``reason`` are evaluated only for the quarantine.
+    """
+    kind = F.when(_is_blank(F.col("_t")), "blank")
+    if header_word is not None:
+        kind = kind.when(F.col("_t").rlike(rf"^\s*(?i:{header_word})\s*(,|$)"), "header")
+    kind = kind.when(F.col("_valid"), "valid").otherwise("invalid")
+    df = df.withColumn("kind", kind)
+    # A line matching its feed's pattern is neither blank nor a header, so the
+    # typed fields depend on the pattern checks alone.
+    df = df.withColumns({name: F.when(F.col("_valid"), expr) for name, expr in outputs.items()})
+    fallback = F.coalesce(reason, F.lit("malformed"))
+    return _drop_work(df.withColumn("reason", F.when(F.col("kind") == "invalid", fallback)))
+
+
 def pass_lines(lines: DataFrame) -> DataFrame:
     """Classify pass-file lines: ``kind`` blank/header/valid/invalid, ``reason``, parsed fields."""
     text = F.regexp_replace(F.regexp_replace(_strip_cr(F.col("line_text")), "^\ufeff", ""), '"', "")
-    df = lines.withColumn("_t", text).withColumn("_f", _fields(F.col("_t")))
-    df = df.withColumns(
-        {
-            "pass_time": parse_time_strict(_field(1)),
-            "tollgate_id": ascii_int(_field(2)),
-            "direction": F.when(_field(3).isin("0", "1"), _field(3).cast("int")),
-        }
-    )
+    df = _groups(_split(lines, text, 3), PASS_LINE, 3)
+    df = df.withColumns({"_time": parse_time_strict("_g1"), "_gate": ascii_int("_g2")})
+    df = df.withColumn("_valid", F.col("_m") & F.col("_time").isNotNull() & F.coalesce(F.col("_gate") >= 1, F.lit(False)))
     reason = _classify(
         [
             (F.size("_f") < 3, "too_few_fields"),
-            (F.col("pass_time").isNull(), "bad_time"),
-            (F.coalesce(F.col("tollgate_id") < 1, F.lit(True)), "bad_tollgate"),
-            (F.col("direction").isNull(), "bad_direction"),
+            (parse_time_strict(_field(1)).isNull(), "bad_time"),
+            (F.coalesce(ascii_int(_field(2)) < 1, F.lit(True)), "bad_tollgate"),
+            (~_field(3).isin("0", "1"), "bad_direction"),
         ],
     )
-    kind = (
-        F.when(_is_blank(F.col("_t")), "blank")
-        .when(F.lower(_field(1)) == "time", "header")
-        .when(reason.isNull(), "valid")
-        .otherwise("invalid")
-    )
-    return df.withColumn("kind", kind).withColumn("reason", F.when(kind == "invalid", reason)).drop("_t", "_f")
+    outputs = {"pass_time": F.col("_time"), "tollgate_id": F.col("_gate"), "direction": F.col("_g3").cast("int")}
+    return _finish(df, outputs, reason, "time")
 
 
 def volume_lines(lines: DataFrame) -> DataFrame:
     """Classify volume-file lines in either window-label layout."""
     text = F.regexp_replace(_strip_cr(F.col("line_text")), '"', "")
-    df = lines.withColumn("_t", text).withColumn("_f", _fields(F.col("_t")))
-    label = F.regexp_replace(F.regexp_replace(_field(2), r"^\[", ""), r"\)$", "")
-    parts = F.split(label, r"\|\|", -1)
-    start = F.when(F.size(parts) == 2, parse_time_strict(F.try_element_at(parts, F.lit(1))))
-    end = F.when(F.size(parts) == 2, parse_time_strict(F.try_element_at(parts, F.lit(2))))
+    df = _groups(_split(lines, text, 4), VOLUME_LINE, 5)
     df = df.withColumns(
         {
-            "tollgate_id": ascii_int(_field(1)),
-            "window_start": start,
-            "window_end": end,
-            "direction": F.when(_field(3).isin("0", "1"), _field(3).cast("int")),
-            "volume": ascii_int(_field(4), "bigint"),
+            "_gate": ascii_int("_g1"),
+            "_start": parse_time_strict("_g2"),
+            "_end": parse_time_strict("_g3"),
+            "_volume": ascii_int("_g5", "bigint"),
         }
     )
-    aligned = (F.minute("window_start") % 20 == 0) & (F.second("window_start") == 0)
+    start = F.col("_start")
+    aligned = (F.minute(start) % 20 == 0) & (F.second(start) == 0) & (F.col("_end") == add_minutes(start, 20))
+    df = df.withColumn(
+        "_valid",
+        F.col("_m")
+        & F.col("_gate").isNotNull()
+        & F.coalesce(aligned, F.lit(False))
+        & F.coalesce(F.col("_volume") >= 1, F.lit(False)),
+    )
+    label = F.regexp_replace(F.regexp_replace(_field(2), r"^\[", ""), r"\)$", "")
     reason = _classify(
         [
             (F.size("_f") != 4, "field_count"),
-            (F.col("tollgate_id").isNull(), "bad_tollgate"),
-            (F.col("window_start").isNull() | F.col("window_end").isNull(), "bad_window"),
-            (~aligned | (F.col("window_end") != add_minutes("window_start", 20)), "bad_window"),
-            (F.col("direction").isNull(), "bad_direction"),
-            (F.coalesce(F.col("volume") < 1, F.lit(True)), "bad_volume"),
+            (ascii_int(_field(1)).isNull(), "bad_tollgate"),
+            (~label.rlike(rf"^{_TIME}\|\|{_TIME}$"), "bad_window"),
+            (~_field(3).isin("0", "1"), "bad_direction"),
+            (F.coalesce(ascii_int(_field(4), "bigint") < 1, F.lit(True)), "bad_volume"),
         ],
     )
-    kind = (
-        F.when(_is_blank(F.col("_t")), "blank")
-        .when(F.lower(_field(1)) == "tollgate_id", "header")
-        .when(reason.isNull(), "valid")
-        .otherwise("invalid")
-    )
-    return (
-        df.withColumn("kind", kind)
-        .withColumn("reason", F.when(kind == "invalid", reason))
-        .withColumns(
-            {
-                "window_date": F.to_date("window_start"),
-                "window_hour": F.hour("window_start"),
-                "window_minute": F.minute("window_start"),
-            }
-        )
-        .drop("_t", "_f")
-    )
+    outputs = {
+        "tollgate_id": F.col("_gate"),
+        "direction": F.col("_g4").cast("int"),
+        "window_start": start,
+        "window_end": F.col("_end"),
+        "window_date": F.to_date(start),
+        "window_hour": F.hour(start),
+        "window_minute": F.minute(start),
+        "volume": F.col("_volume"),
+    }
+    return _finish(df, outputs, F.coalesce(reason, F.lit("bad_window")), "tollgate_id")
 
 
 def weather_lines(lines: DataFrame) -> DataFrame:
     """Classify weather-file lines; unreadable measures become null without rejecting the line."""
     text = F.regexp_replace(_strip_cr(F.col("line_text")), '"', "")
-    df = lines.withColumn("_t", text).withColumn("_f", _fields(F.col("_t")))
-    hour = ascii_int(_field(2))
-    df = df.withColumns(
-        {
-            "obs_date": parse_date_strict(_field(1)),
-            "obs_hour": F.when(hour.between(0, 23), hour),
-            **{m: plain_decimal(_field(i + 3)) for i, m in enumerate(WEATHER_FILE_MEASURES)},
-        }
+    df = _groups(_split(lines, text, 9), WEATHER_LINE, 2)
+    df = df.withColumns({"_date": parse_date_strict("_g1"), "_hour": ascii_int("_g2")})
+    df = df.withColumn(
+        "_valid", F.col("_m") & F.col("_date").isNotNull() & F.coalesce(F.col("_hour").between(0, 23), F.lit(False))
     )
     reason = _classify(
         [
             (F.size("_f") != 9, "field_count"),
-            (F.col("obs_date").isNull(), "bad_date"),
-            (F.col("obs_hour").isNull(), "bad_hour"),
+            (parse_date_strict(_field(1)).isNull(), "bad_date"),
+            (~F.coalesce(ascii_int(_field(2)).between(0, 23), F.lit(False)), "bad_hour"),
         ],
     )
-    kind = (
-        F.when(_is_blank(F.col("_t")), "blank")
-        .when(F.lower(_field(1)) == "date", "header")
-        .when(reason.isNull(), "valid")
-        .otherwise("invalid")
-    )
-    return df.withColumn("kind", kind).withColumn("reason", F.when(kind == "invalid", reason)).drop("_t", "_f")
+    outputs = {
+        "obs_date": F.col("_date"),
+        "obs_hour": F.col("_hour"),
+        **{m: plain_decimal(_field(i + 3)) for i, m in enumerate(WEATHER_FILE_MEASURES)},
+    }
+    return _finish(df, outputs, reason, "date")
 
 
 def feature_lines(lines: DataFrame) -> DataFrame:
     """Classify headerless feature-file lines: exactly eleven plain numbers, else invalid."""
     text = _strip_cr(F.col("line_text"))
-    df = lines.withColumn("_t", text).withColumn("_f", _fields(F.col("_t")))
-    df = df.withColumns({c: plain_decimal(_field(i + 1)) for i, c in enumerate(FEATURE_FILE_COLUMNS)})
-    any_bad = F.lit(False)
-    for c in FEATURE_FILE_COLUMNS:
-        any_bad = any_bad | F.col(c).isNull()
-    reason = _classify([(F.size("_f") != 11, "field_count"), (any_bad, "bad_number")])
-    kind = F.when(_is_blank(F.col("_t")), "blank").when(reason.isNull(), "valid").otherwise("invalid")
-    return df.withColumn("kind", kind).withColumn("reason", F.when(kind == "invalid", reason)).drop("_t", "_f")
+    df = _groups(_split(lines, text, 11), FEATURE_LINE, 11)
+    df = df.withColumn("_valid", F.col("_m"))
+    reason = F.when(F.size("_f") != 11, "field_count").otherwise("bad_number")
+    outputs = {c: F.col(f"_g{i + 1}").cast("double") for i, c in enumerate(FEATURE_FILE_COLUMNS)}
+    return _finish(df, outputs, reason, None)
 
 
 CLASSIFIERS = {"passes": pass_lines, "volumes": volume_lines, "weather": weather_lines, "features": feature_lines}
