@@ -28,6 +28,7 @@ from tollcast.operators.ordering import global_row_number
 from tollcast.operators.weather import repair_nearest, repair_sequential
 from tollcast.plans.volumes import WINDOW_VOLUMES_SQL, volumes_from_passes
 from tollcast.plans.weather import REPAIR_WIND_DIRECTION_SEQUENTIAL_SQL, REPAIR_WIND_DIRECTION_SQL
+from tollcast.session import cut_lineage
 from tollcast.sources.tables import MEASURES, read_passes, read_weather
 from tollcast.sources.writers import write_csv, write_table
 
@@ -52,10 +53,15 @@ def in_period(col: str = "window_start", start=None, end=None):
 
 
 def joined_rows(spark: SparkSession, folder: str, repair: str = "nearest", valid_hours: int = 3) -> DataFrame:
-    """Window volumes joined to the repaired weather readings valid for them."""
+    """Window volumes joined to the repaired weather readings valid for them.
+
+    The joined table (one row per window and reading, far smaller than the
+    pass records) is stored in the checkpoint folder, so the jobs that read
+    it several times scan and count the passes once.
+    """
     weather = read_weather(spark, folder)
     weather = repair_nearest(weather) if repair == "nearest" else repair_sequential(weather)
-    return join_weather(volumes_from_passes(read_passes(spark, folder)), weather, valid_hours)
+    return cut_lineage(join_weather(volumes_from_passes(read_passes(spark, folder)), weather, valid_hours))
 
 
 def features_from(
@@ -75,10 +81,10 @@ def features_from(
     the unscaled count).
     """
     fixed = repair_nearest(weather) if repair == "nearest" else repair_sequential(weather)
-    joined = join_weather(volumes, fixed, valid_hours).withColumn("observed_volume", F.col("volume"))
+    joined = cut_lineage(join_weather(volumes, fixed, valid_hours).withColumn("observed_volume", F.col("volume")))
     if ranges is None:
         ranges = fit_ranges(joined)
-    return feature_rows(scale(joined, ranges), scope, keep)
+    return cut_lineage(feature_rows(scale(joined, ranges), scope, keep))
 
 
 def feature_table(

@@ -17,6 +17,7 @@ from tollcast.operators.passes import (
     window_counts,
 )
 from tollcast.operators.profile import approx_quantiles, box_outliers, box_stats
+from tollcast.session import cut_lineage
 from tollcast.sources.tables import read_passes
 from tollcast.sources.writers import write_lines, write_table
 
@@ -29,6 +30,11 @@ def volumes_from_passes(passes: DataFrame, minutes: int = 20) -> DataFrame:
     return window_counts(valid_passes(passes.select("pass_time", "tollgate_id", "direction")), minutes=minutes)
 
 
+def stored_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Window volumes stored in the checkpoint folder, for reports that read them more than once."""
+    return cut_lineage(volumes_from_passes(read_passes(spark, folder)))
+
+
 def volume_lines(volumes: DataFrame) -> DataFrame:
     """The volume file as numbered lines: header first, then rows by window, plaza, direction."""
     dated = volumes.withColumn("_day", F.to_date("window_start"))
@@ -203,7 +209,7 @@ FROM r JOIN d ON r.tollgate_id IS NOT DISTINCT FROM d.tollgate_id
 
 def window_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Window volumes with ``window_index``, the dense rank of window_start over all series."""
-    v = volumes_from_passes(read_passes(spark, folder)).withColumn("_day", F.to_date("window_start"))
+    v = stored_volumes(spark, folder).withColumn("_day", F.to_date("window_start"))
     ranked = global_dense_rank(v, "_day", "window_start", "window_index")
     return ranked.select("tollgate_id", "direction", "window_start", "volume", "window_index")
 
@@ -303,7 +309,7 @@ FROM vol GROUP BY ALL
 
 def seasonal_naive_error(spark: SparkSession, folder: str) -> DataFrame:
     """Error of forecasting each window with the same window one day earlier, per series."""
-    v = volumes_from_passes(read_passes(spark, folder))
+    v = stored_volumes(spark, folder)
     prev = v.select(
         *SERIES,
         add_minutes("window_start", 24 * 60).alias("window_start"),
@@ -329,7 +335,7 @@ GROUP BY ALL
 
 def volume_file_lines(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The exact text of the volume file, one row per line with its 1-based number."""
-    lines = volume_lines(volumes_from_passes(read_passes(spark, folder)))
+    lines = volume_lines(stored_volumes(spark, folder))
     if output_dir is not None:
         write_lines(lines, f"{output_dir}/volume_csv")
     return lines
@@ -347,7 +353,7 @@ FROM vol
 
 def volume_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of window volumes per series."""
-    v = volumes_from_passes(read_passes(spark, folder))
+    v = stored_volumes(spark, folder)
     return box_stats(v, "volume", SERIES)
 
 
@@ -375,7 +381,7 @@ GROUP BY f.tollgate_id, f.direction, f.n, f.q1, f.median, f.q3
 
 def volume_outlier_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows whose volume lies beyond their series' box-plot whiskers."""
-    v = volumes_from_passes(read_passes(spark, folder)).select(*SERIES, "window_start", "volume")
+    v = stored_volumes(spark, folder).select(*SERIES, "window_start", "volume")
     return box_outliers(v, "volume", SERIES, box_stats(v, "volume", SERIES)).select(
         *SERIES, "window_start", "volume", "side"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tollcast.functions.numeric import ascii_int, plain_decimal
 from tollcast.functions.time import add_minutes, parse_date_strict, parse_time_strict
+from tollcast.session import cut_lineage
 from tollcast.sources.tables import MEASURES, read_table
 
 LINE_SCHEMA = "file_name string, line_no int, line_text string"
@@ -282,9 +283,9 @@ def validation_report(lines: DataFrame) -> DataFrame:
     per_text = kinds.groupBy("file_name", "feed", _strip_cr(F.col("line_text")).alias("_text"), "kind").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.length("line_text")).alias("_len")
     )
-    per_text = per_text.withColumn("_content", content)
-    # Copies of one text may be split across kinds only if the rules disagree; they never do, so
-    # repeats are counted per (file, text) among content lines.
+    per_text = cut_lineage(per_text.withColumn("_content", content))
+    # A text is classified the same way wherever it occurs, so repeats are
+    # counted per (file, text) among content lines.
     repeats = (
         per_text.filter("_content")
         .groupBy("file_name", "_text")
