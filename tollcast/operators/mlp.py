@@ -122,7 +122,7 @@ def loss_and_gradient(spec: NetSpec, flat: np.ndarray, x: np.ndarray, y: np.ndar
     return loss, np.concatenate([g.ravel() for g in grads])
 
 
-def _group_key(values) -> str:
+def group_key(values) -> str:
     """JSON text of a group's values; dates and other non-JSON values are written as text."""
     return json.dumps([None if v is None else (v.item() if hasattr(v, "item") else v) for v in values], default=str)
 
@@ -159,7 +159,7 @@ def batch_gradients(
             parts = pdf.groupby(groups, dropna=False, sort=False) if groups else [((), pdf)]
             for key, part in parts:
                 key = key if isinstance(key, tuple) else (key,)
-                gk = _group_key(key)
+                gk = group_key(key)
                 if gk not in wmap:
                     continue
                 x = part[feats].to_numpy(dtype=float)
@@ -287,7 +287,7 @@ def fit_mlp(
     for i, c in enumerate(features):
         stats_aggs += [F.avg(c).alias(f"_m{i}"), F.stddev_pop(c).alias(f"_s{i}")]
     stats = examples.groupBy(*group_cols).agg(*stats_aggs).collect()
-    keys = [_group_key(tuple(r[c] for c in group_cols)) for r in stats]
+    keys = [group_key(tuple(r[c] for c in group_cols)) for r in stats]
     norm: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     if standardize:
         for r, k in zip(stats, keys):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tollcast.operators.features import FEATURES, SERIES
 from tollcast.operators.mlp import (
     NetSpec,
-    _group_key,
+    group_key,
     batch_gradients,
     fit_mlp,
     forward_numpy,
@@ -296,7 +297,7 @@ def mlp_gradient(spark: SparkSession, folder: str, model_id: int = 1) -> DataFra
     """Exact full-batch gradient of the half squared error at a stored model's weights."""
     model, rows = _stored_examples(spark, folder, model_id)
     examples = prepare_examples(rows, model.features, LABEL)
-    n, _, grad = batch_gradients(examples, model.spec, {_group_key(()): model.weights}, model.features, LABEL)[_group_key(())]
+    n, _, grad = batch_gradients(examples, model.spec, {group_key(()): model.weights}, model.features, LABEL)[group_key(())]
     examples.unpersist()
     out = [(l, j, k, w, float(g / n)) for (l, j, k, w), g in zip(weight_rows(model.spec, model.weights), grad)]
     return spark.createDataFrame(out, WEIGHT_SCHEMA + ", gradient double")
@@ -304,7 +305,7 @@ def mlp_gradient(spark: SparkSession, folder: str, model_id: int = 1) -> DataFra
 
 def _descend(spark, folder, model_id, steps, step_size, state_dir):
     model, rows = _stored_examples(spark, folder, model_id)
-    key = _group_key(())
+    key = group_key(())
     if steps > 0:
         fit = fit_mlp(
             rows, model.features, LABEL, hidden=model.spec.sizes[1:-1], activation=model.spec.activation,
@@ -461,7 +462,7 @@ def train_mlp(
     f = feature_table(spark, folder)
     train = f.filter(in_period("window_start", end=cutoff))
     fit = _train(train, hidden, activation, steps, state_dir=state_dir)
-    w = fit.weights[_group_key(())]
+    w = fit.weights[group_key(())]
     weights = weights_frame(spark, fit.spec, w)
     if output_dir is not None:
         scored = predict_columns(f.withColumn("part", _cutoff_part(cutoff)), fit.spec, w, FEATURES)
@@ -494,7 +495,7 @@ def predict_groups(
             if len(pdf):
                 for key, idx in pdf.groupby(groups, dropna=False, sort=False).indices.items():
                     key = key if isinstance(key, tuple) else (key,)
-                    w = wmap.get(_group_key(key))
+                    w = wmap.get(group_key(key))
                     if w is not None:
                         x = pdf[feats].to_numpy(dtype=float)[idx]
                         pred[idx] = forward_numpy(spec, w, x)[-1][:, 0]
@@ -545,7 +546,7 @@ def holdout_report(spark: SparkSession, folder: str, output_dir: str | None = No
     ranges = fitted_ranges(spark, folder)
     split = assign_split(feature_table(spark, folder, ranges=ranges))
     fit = _train(split.filter(F.col("split") == "train"))
-    w = fit.weights[_group_key(())]
+    w = fit.weights[group_key(())]
     scored = predict_columns(split, fit.spec, w, FEATURES)
     report = _errors(scored, "split", _volume_range(ranges)).select("split", "rows", "half_mse", "mape")
     if output_dir is not None:
@@ -559,7 +560,7 @@ def test_period_evaluation(spark: SparkSession, folder: str, cutoff: str = CUTOF
     ranges = fitted_ranges(spark, folder, end=cutoff)
     f = feature_table(spark, folder, ranges=ranges).withColumn("part", _cutoff_part(cutoff))
     fit = _train(f.filter(F.col("part") == "train"))
-    w = fit.weights[_group_key(())]
+    w = fit.weights[group_key(())]
     scored = predict_columns(f, fit.spec, w, FEATURES)
     report = _errors(scored, "part", _volume_range(ranges)).select("part", "rows", "half_mse", "mape")
     if output_dir is not None:
@@ -586,9 +587,12 @@ def compare_models(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> Da
     mean_label = train.agg(F.avg(LABEL)).first()[0]
     scored = [("mean", test.withColumn("prediction", F.lit(float(mean_label))))]
     scored.append(("linear", linear_predictions(test, fit_linear(train))))
-    for name, hidden, act in COMPARED_NETWORKS:
-        fit = _train(train, hidden, act)
-        scored.append((name, predict_columns(test, fit.spec, fit.weights[_group_key(())], FEATURES)))
+    # The three networks are independent Spark jobs; submitting them from
+    # separate driver threads lets their steps share the cluster.
+    with ThreadPoolExecutor(max_workers=len(COMPARED_NETWORKS)) as pool:
+        fits = list(pool.map(lambda cfg: _train(train, cfg[1], cfg[2]), COMPARED_NETWORKS))
+    for (name, _, _), fit in zip(COMPARED_NETWORKS, fits):
+        scored.append((name, predict_columns(test, fit.spec, fit.weights[group_key(())], FEATURES)))
     parts = [_errors(s.withColumn("config", F.lit(n)), "config", vr) for n, s in scored]
     out = parts[0]
     for p in parts[1:]:
