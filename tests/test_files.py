@@ -76,3 +76,18 @@ def test_daily_run_rerun_replaces(spark, small, scratch):
     b = L.daily_forecast_run(spark, small, output_dir=scratch).count()
     assert a == b == spark.read.parquet(f"{scratch}/forecasts").count()
     assert a > 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (L.feature_files_job, L.FEATURE_FILES_JOB_SQL),
+        (L.score_feature_files, L.SCORE_FEATURE_FILES_SQL),
+        (L.daily_forecast_run, L.DAILY_FORECAST_RUN_SQL),
+    ],
+    ids=["feature_files_job", "score_feature_files", "daily_forecast_run"],
+)
+def test_file_jobs_match_sql(spark, small, data_root, job, sql):
+    assert_same(job(spark, small), small, sql)
+    odd = f"{data_root}/odd"
+    assert_same(job(spark, odd), odd, sql)

@@ -121,9 +121,9 @@ _TIES = _READING_ORDER + ", seq"
 _MEASURE_LIST = ", ".join(MEASURES)
 
 
-def _join_sql(repair_sql: str) -> str:
+def _join_sql(repair_sql: str, volumes_sql: str = WINDOW_VOLUMES_SQL) -> str:
     return f"""
-vol AS ({WINDOW_VOLUMES_SQL}),
+vol AS ({volumes_sql}),
 rw AS (SELECT *, row_number() OVER (PARTITION BY obs_date ORDER BY obs_hour, {_READING_ORDER}) AS seq
        FROM ({repair_sql})),
 j AS (SELECT v.tollgate_id, v.direction, v.window_start, v.window_end, v.volume,
@@ -268,10 +268,15 @@ _FEATURE_COLUMNS = ", ".join(FEATURE_TABLE)
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_TABLE)
 
 
-def _features_sql(ranges_where: str = "TRUE", ranges_body: str | None = None) -> str:
+def _features_sql(
+    ranges_where: str = "TRUE",
+    ranges_body: str | None = None,
+    repair_sql: str = REPAIR_WIND_DIRECTION_SQL,
+    volumes_sql: str = WINDOW_VOLUMES_SQL,
+) -> str:
     ranges_body = ranges_body or _ranges_sql("j", ranges_where)
     return (
-        "WITH " + _join_sql(REPAIR_WIND_DIRECTION_SQL)
+        "WITH " + _join_sql(repair_sql, volumes_sql)
         + f", r AS ({ranges_body}), s AS ({_scaled_sql('j', 'r')}),"
         + f"""
 l AS (SELECT *,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tollcast.functions.time import window_label
 from tollcast.operators.mlp import predict_columns
 from tollcast.operators.passes import window_counts
-from tollcast.plans.features import features_from, write_features
-from tollcast.plans.models import forecasts_from
+from tollcast.plans.features import _features_sql, features_from, write_features
+from tollcast.plans.models import _model_features_sql, _score_sql, forecasts_from
+from tollcast.plans.weather import REPAIR_WIND_DIRECTION_SQL
 from tollcast.plans.volumes import volume_lines
 from tollcast.session import cut_lineage
 from tollcast.sources import landing
@@ -256,3 +257,37 @@ def daily_forecast_run(spark: SparkSession, folder: str, model_id: int = 1, outp
     return out
 
 
+# Delivered readings in the weather-table layout, and the repair over them.
+_FILE_WEATHER_SQL = (
+    "SELECT obs_date, obs_hour, CAST(NULL AS TIMESTAMP) AS issued_at, pressure, sea_pressure, wind_direction, "
+    "wind_speed, temperature, rel_humidity, precipitation FROM (" + INGEST_WEATHER_FILES_SQL + ")"
+)
+_FILE_REPAIR_SQL = REPAIR_WIND_DIRECTION_SQL.replace("FROM weather_obs", f"FROM ({_FILE_WEATHER_SQL})")
+_FILE_VOLUMES_SQL = (
+    "SELECT tollgate_id, direction, window_start, window_end, volume FROM (" + INGEST_VOLUME_FILES_SQL + ")"
+)
+
+FEATURE_FILES_JOB_SQL = _features_sql(repair_sql=_FILE_REPAIR_SQL, volumes_sql=_FILE_VOLUMES_SQL)
+
+SCORE_FEATURE_FILES_SQL = _score_sql(
+    1,
+    2,
+    "logistic",
+    features_sql=READ_FEATURE_FILES_SQL,
+    output="f.file_name, f.line_no, f.volume, a.x AS prediction, (f.volume - a.x) ^ 2 AS squared_error",
+)
+
+_DAILY_VOLUMES_SQL = "SELECT tollgate_id, direction, window_start, window_end, volume FROM (" + PASS_FILES_VOLUME_JOB_SQL + ")"
+_VRANGE = "(SELECT max(CASE WHEN column_name = 'volume' THEN {c} END) FROM net_scaling WHERE model_id = 1)"
+DAILY_FORECAST_RUN_SQL = (
+    "WITH dvol AS (" + _DAILY_VOLUMES_SQL + "), scored AS ("
+    + _score_sql(1, 2, "logistic", features_sql=_model_features_sql(1, repair_sql=_FILE_REPAIR_SQL, volumes_sql=_DAILY_VOLUMES_SQL))
+    + f""")
+SELECT s.tollgate_id, s.direction, s.window_start, s.window_start + INTERVAL 20 MINUTE AS window_end,
+       any_value(v.volume)::BIGINT AS volume,
+       avg(s.prediction * ({_VRANGE.format(c="max_value")} - {_VRANGE.format(c="min_value")})
+           + {_VRANGE.format(c="min_value")}) AS forecast
+FROM scored s JOIN dvol v ON v.tollgate_id = s.tollgate_id AND v.direction = s.direction
+ AND v.window_start = s.window_start
+GROUP BY s.tollgate_id, s.direction, s.window_start"""
+)

@@ -63,14 +63,26 @@ def score_features_deep_tanh(spark: SparkSession, folder: str) -> DataFrame:
     return score_features(spark, folder, 2)
 
 
-def _score_sql(model_id: int, hidden_layers: int, activation: str) -> str:
-    """DuckDB forward pass over the stored weights, layer by layer as joins and sums."""
-    feats = _features_sql(
-        ranges_body=f"SELECT column_name, min_value, max_value FROM net_scaling WHERE model_id = {model_id}"
+def _model_features_sql(model_id: int, **inputs) -> str:
+    return _features_sql(
+        ranges_body=f"SELECT column_name, min_value, max_value FROM net_scaling WHERE model_id = {model_id}", **inputs
     )
-    body = feats[feats.rindex("SELECT tollgate_id, direction, window_start, obs_hour"):]
-    head = feats[: feats.rindex("SELECT tollgate_id, direction, window_start, obs_hour")]
-    parts = [head.rstrip() + f"\n, f AS (SELECT row_number() OVER () AS rid, * FROM ({body}))"]
+
+
+def _score_sql(
+    model_id: int,
+    hidden_layers: int,
+    activation: str,
+    features_sql: str | None = None,
+    output: str = "f.tollgate_id, f.direction, f.window_start, f.obs_hour, f.volume, a.x AS prediction",
+) -> str:
+    """DuckDB forward pass over the stored weights, layer by layer as joins and sums.
+
+    ``features_sql`` is a statement yielding the feature rows (by default the
+    feature rows scaled with the model's ranges).
+    """
+    feats = features_sql or _model_features_sql(model_id)
+    parts = [f"WITH f AS (SELECT row_number() OVER () AS rid, * FROM ({feats}))"]
     x0 = " UNION ALL ".join(f"SELECT rid, {k + 1} AS k, {c}::DOUBLE AS x FROM f" for k, c in enumerate(FEATURES))
     parts.append(f", a0 AS ({x0})")
     for layer in range(1, hidden_layers + 2):
@@ -83,10 +95,7 @@ def _score_sql(model_id: int, hidden_layers: int, activation: str) -> str:
   JOIN net_weights b ON b.model_id = {model_id} AND b.layer = {layer} AND b.neuron = w.neuron AND b.input_index = 0
   GROUP BY x.rid, w.neuron, b.weight)"""
         )
-    parts.append(
-        f"\nSELECT f.tollgate_id, f.direction, f.window_start, f.obs_hour, f.volume, a.x AS prediction "
-        f"FROM f JOIN a{hidden_layers + 1} a USING (rid)"
-    )
+    parts.append(f"\nSELECT {output} FROM f JOIN a{hidden_layers + 1} a USING (rid)")
     return "".join(parts)
 
 
