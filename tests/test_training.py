@@ -87,3 +87,10 @@ def test_training_resumes_from_saved_state(spark, scratch):
     fit_mlp(df, FEATURES, "volume", max_iter=3, state_dir=f"{scratch}/b", save_every=1)
     resumed = fit_mlp(df, FEATURES, "volume", max_iter=6, state_dir=f"{scratch}/b", save_every=1)
     assert np.allclose(full.weights["[]"], resumed.weights["[]"], rtol=1e-9, atol=1e-12)
+
+
+def test_group_column_may_also_be_a_feature(spark):
+    df = learnable(spark, 4320 * 2).cache()
+    feats = ["tollgate_id", *FEATURES[1:]]
+    fit = fit_mlp(df, feats, "volume", max_iter=2, group_cols=["tollgate_id", "direction"])
+    assert sorted(fit.weights) == ["[1, 0]", "[1, 1]", "[2, 0]", "[2, 1]"]

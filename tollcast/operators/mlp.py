@@ -179,7 +179,7 @@ def batch_gradients(
         yield pd.DataFrame(rows, columns=["group_key", "idx", "value"])
 
     sums = (
-        examples.select(*groups, *feats, label)
+        examples.select(*dict.fromkeys([*groups, *feats, label]))
         .mapInPandas(task, "group_key string, idx int, value double")
         .groupBy("group_key", "idx")
         .agg(F.sum("value").alias("value"))
@@ -243,7 +243,7 @@ class FitResult:
 def prepare_examples(df: DataFrame, features: Sequence[str], label: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Training rows cut from their lineage into the checkpoint folder and kept in memory."""
     checkpoint_dir(df.sparkSession)
-    cols = [*group_cols, *features, label]
+    cols = list(dict.fromkeys([*group_cols, *features, label]))
     return df.select(*cols).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tollcast.operators.features import FEATURES, SERIES
 from tollcast.operators.mlp import (
@@ -495,7 +496,7 @@ def predict_groups(
     """Score each row with its own group's network (per-series or per-origin models)."""
     feats, groups = list(features), list(group_cols)
     w_b = df.sparkSession.sparkContext.broadcast(weights)
-    schema = df.schema.add("prediction", "double")
+    schema = StructType([*df.schema.fields, StructField("prediction", DoubleType())])
 
     def task(batches):
         wmap = w_b.value
