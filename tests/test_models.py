@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tollcast.operators.mlp import NetSpec, loss_and_gradient, forward_numpy

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tollcast.operators.mlp import (
@@ -10,7 +9,6 @@ from tollcast.operators.mlp import (
     fold_standardization,
     forward_numpy,
     initial_weights,
-    loss_and_gradient,
     sgd_epochs,
 )
 

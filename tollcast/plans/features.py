@@ -13,7 +13,6 @@ from tollcast.operators.features import (
     JOINED,
     SCALED,
     SERIES,
-    add_lags,
     feature_rows,
     fit_ranges,
     join_weather,
@@ -268,7 +267,7 @@ _FEATURE_COLUMNS = ", ".join(FEATURE_TABLE)
 _NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_TABLE)
 
 
-def _features_sql(
+def features_sql(
     ranges_where: str = "TRUE",
     ranges_body: str | None = None,
     repair_sql: str = REPAIR_WIND_DIRECTION_SQL,
@@ -289,7 +288,7 @@ SELECT {_FEATURE_COLUMNS} FROM l WHERE {_NOT_NULL}
     )
 
 
-BUILD_FEATURES_SQL = _features_sql()
+BUILD_FEATURES_SQL = features_sql()
 
 
 def build_features_reference(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

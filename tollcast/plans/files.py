@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tollcast.functions.time import window_label
 from tollcast.operators.mlp import predict_columns
 from tollcast.operators.passes import window_counts
-from tollcast.plans.features import _features_sql, features_from, write_features
-from tollcast.plans.models import _model_features_sql, _score_sql, forecasts_from
+from tollcast.plans.features import features_sql, features_from, write_features
+from tollcast.plans.models import model_features_sql, score_sql, forecasts_from
 from tollcast.plans.weather import REPAIR_WIND_DIRECTION_SQL
 from tollcast.plans.volumes import volume_lines
 from tollcast.session import cut_lineage
@@ -267,9 +267,9 @@ _FILE_VOLUMES_SQL = (
     "SELECT tollgate_id, direction, window_start, window_end, volume FROM (" + INGEST_VOLUME_FILES_SQL + ")"
 )
 
-FEATURE_FILES_JOB_SQL = _features_sql(repair_sql=_FILE_REPAIR_SQL, volumes_sql=_FILE_VOLUMES_SQL)
+FEATURE_FILES_JOB_SQL = features_sql(repair_sql=_FILE_REPAIR_SQL, volumes_sql=_FILE_VOLUMES_SQL)
 
-SCORE_FEATURE_FILES_SQL = _score_sql(
+SCORE_FEATURE_FILES_SQL = score_sql(
     1,
     2,
     "logistic",
@@ -281,7 +281,7 @@ _DAILY_VOLUMES_SQL = "SELECT tollgate_id, direction, window_start, window_end, v
 _VRANGE = "(SELECT max(CASE WHEN column_name = 'volume' THEN {c} END) FROM net_scaling WHERE model_id = 1)"
 DAILY_FORECAST_RUN_SQL = (
     "WITH dvol AS (" + _DAILY_VOLUMES_SQL + "), scored AS ("
-    + _score_sql(1, 2, "logistic", features_sql=_model_features_sql(1, repair_sql=_FILE_REPAIR_SQL, volumes_sql=_DAILY_VOLUMES_SQL))
+    + score_sql(1, 2, "logistic", features_sql=model_features_sql(1, repair_sql=_FILE_REPAIR_SQL, volumes_sql=_DAILY_VOLUMES_SQL))
     + f""")
 SELECT s.tollgate_id, s.direction, s.window_start, s.window_start + INTERVAL 20 MINUTE AS window_end,
        any_value(v.volume)::BIGINT AS volume,

@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -26,7 +25,7 @@ from tollcast.operators.mlp import (
     weights_frame,
 )
 from tollcast.plans.volumes import WINDOW_VOLUMES_SQL
-from tollcast.plans.features import CUTOFF, _features_sql, assign_split, feature_table, fitted_ranges, in_period
+from tollcast.plans.features import CUTOFF, features_sql, assign_split, feature_table, fitted_ranges, in_period
 from tollcast.session import run_folder
 from tollcast.sources.models import StoredModel, load_model
 from tollcast.sources.tables import read_table
@@ -64,13 +63,13 @@ def score_features_deep_tanh(spark: SparkSession, folder: str) -> DataFrame:
     return score_features(spark, folder, 2)
 
 
-def _model_features_sql(model_id: int, **inputs) -> str:
-    return _features_sql(
+def model_features_sql(model_id: int, **inputs) -> str:
+    return features_sql(
         ranges_body=f"SELECT column_name, min_value, max_value FROM net_scaling WHERE model_id = {model_id}", **inputs
     )
 
 
-def _score_sql(
+def score_sql(
     model_id: int,
     hidden_layers: int,
     activation: str,
@@ -82,7 +81,7 @@ def _score_sql(
     ``features_sql`` is a statement yielding the feature rows (by default the
     feature rows scaled with the model's ranges).
     """
-    feats = features_sql or _model_features_sql(model_id)
+    feats = features_sql or model_features_sql(model_id)
     parts = [f"WITH f AS (SELECT row_number() OVER () AS rid, * FROM ({feats}))"]
     x0 = " UNION ALL ".join(f"SELECT rid, {k + 1} AS k, {c}::DOUBLE AS x FROM f" for k, c in enumerate(FEATURES))
     parts.append(f", a0 AS ({x0})")
@@ -100,8 +99,8 @@ def _score_sql(
     return "".join(parts)
 
 
-SCORE_FEATURES_SQL = _score_sql(1, 2, "logistic")
-SCORE_FEATURES_DEEP_TANH_SQL = _score_sql(2, 16, "tanh")
+SCORE_FEATURES_SQL = score_sql(1, 2, "logistic")
+SCORE_FEATURES_DEEP_TANH_SQL = score_sql(2, 16, "tanh")
 
 
 def _with_scored(sql: str, tail: str) -> str:
@@ -375,7 +374,7 @@ def mean_baseline_error(spark: SparkSession, folder: str, cutoff: str = CUTOFF)
     )
 
 
-MEAN_BASELINE_ERROR_SQL = _features_sql().replace(
+MEAN_BASELINE_ERROR_SQL = features_sql().replace(
     "SELECT tollgate_id, direction, window_start, obs_hour, precipitation",
     "SELECT *, CASE WHEN window_start < TIMESTAMP '2024-03-25 00:00:00' THEN 'train' ELSE 'test' END AS part FROM (SELECT tollgate_id, direction, window_start, obs_hour, precipitation",
 ).rstrip() + """)
