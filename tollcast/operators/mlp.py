@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tollcast.functions.numeric import activation as activation_column
 from tollcast.functions.numeric import logistic
-from tollcast.session import checkpoint_dir, run_folder
+from tollcast.session import run_folder
 
 
 @dataclass(frozen=True)
@@ -241,10 +241,16 @@ class FitResult:
 
 
 def prepare_examples(df: DataFrame, features: Sequence[str], label: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Training rows cut from their lineage into the checkpoint folder and kept in memory."""
-    checkpoint_dir(df.sparkSession)
+    """Training rows kept in memory (spilling to disk) for the many passes of training.
+
+    Callers pass frames read from stored tables (the feature jobs store their
+    output in the checkpoint folder), so a cached block lost with an executor
+    is rebuilt from those files, not from the pass records.
+    """
     cols = list(dict.fromkeys([*group_cols, *features, label]))
-    return df.select(*cols).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    examples.count()
+    return examples
 
 
 def fit_mlp(
