@@ -85,7 +85,7 @@ def test_streaming_forecast_equals_batch_forecast_of_streamed_volumes(spark, sma
     from tollcast.sources.models import load_model
     from tollcast.sources.tables import read_weather
 
-    got = J.streaming_forecast(spark, small, output_dir=scratch)
+    got = J.streaming_forecast(spark, small, output_dir=scratch, max_files_per_trigger=1)
     assert got.groupBy("tollgate_id", "direction", "window_start").count().filter("count > 1").count() == 0
     model = load_model(spark, small, 1)
     vols = J.stream_window_volumes(spark, small)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollcast.functions.time import add_minutes
+from tollcast.operators.features import FEATURE_TABLE, join_weather, previous_day_order, previous_window_order, scale
 from tollcast.operators.mlp import predict_columns
-from tollcast.plans.features import features_from
+from tollcast.operators.weather import repair_nearest
 from tollcast.plans.models import forecasts_from
-from tollcast.session import run_folder
+from tollcast.session import cut_lineage, run_folder
 from tollcast.sources.models import load_model
 from tollcast.sources.tables import read_passes, read_weather
 from tollcast.streaming.upsert import merge_daily_batches
-from tollcast.streaming.windows import StreamPaths, final_volumes, run_window_stream
+from tollcast.streaming.windows import final_volumes, run_window_stream
 
 HOUR = 3600
 # The stored pass records, read as the files of an arriving stream.
@@ -45,42 +47,101 @@ def upsert_window_volumes(spark: SparkSession, folder: str, output_dir: str | No
     return merge_daily_batches(spark, read_passes(spark, folder), root)
 
 
+def _carry_lag(df: DataFrame, partition: list[str], order, name: str, carry: DataFrame) -> DataFrame:
+    """Lag ``volume`` within ``partition``; the first row takes the carried last value of that partition."""
+    w = Window.partitionBy(*partition).orderBy(*order)
+    lagged = df.withColumn(name, F.lag("volume").over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    joined = lagged.join(carry.withColumnRenamed("last_volume", "_carry"), partition, "left")
+    return joined.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(name))).drop(
+        "_first", "_carry"
+    )
+
+
+def _last_values(df: DataFrame, partition: list[str], order) -> DataFrame:
+    """The scaled volume of the last row of each partition."""
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.select(*partition, F.last("volume").over(w).alias("last_volume")).distinct()
+
+
+def _merge_carry(old: DataFrame, new: DataFrame, partition: list[str]) -> DataFrame:
+    """Newer last values replace older ones; partitions without new rows keep theirs."""
+    return (
+        old.withColumnRenamed("last_volume", "_old")
+        .join(new, partition, "full_outer")
+        .select(*partition, F.coalesce("last_volume", "_old").alias("last_volume"))
+    )
+
+
 class ForecastBatches:
     """``foreachBatch`` handler forecasting the windows a batch of final volumes makes available.
 
-    Final windows arrive in time order, so every window a new one's lags look
-    back to is already in the volume table.  Features are built from the
-    table up to the newest window, and only the new windows' forecasts are
-    written, to a folder named by the batch id (overwritten on replay).
+    Final windows arrive in time order, so the rows of a batch come after every
+    earlier row of their series and slot.  A batch joins only its own windows
+    to the readings, scales them with the model's ranges and lags them within
+    the batch; the first row of each series (and of each series and time of
+    day) takes its previous scaled volume from a small carry table left by the
+    previous batch.  Forecasts and carry tables are written to folders named
+    by the batch id and overwritten on replay.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, volumes_root: str, out: str, model_id: int = 1):
-        self.folder = folder
-        self.volumes_root = volumes_root
+    def __init__(self, spark: SparkSession, folder: str, out: str, model_id: int = 1):
         self.out = out
         self.model = load_model(spark, folder, model_id)
+        self.weather = cut_lineage(repair_nearest(read_weather(spark, folder)))
+
+    def _carry(self, spark: SparkSession, kind: str, batch_id: int, schema: str) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], schema)
+        try:
+            return spark.read.parquet(f"{self.out}/carry_{kind}/batch={batch_id - 1}")
+        except Exception:
+            return spark.createDataFrame([], schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = batch.agg(F.max("window_start")).first()[0]
-        if newest is None:
-            return
-        known = final_volumes(spark, StreamPaths(self.volumes_root)).filter(F.col("window_start") <= F.lit(newest))
-        rows = features_from(known, read_weather(spark, self.folder), ranges=self.model.ranges,
-                             keep=("window_end", "observed_volume"))
-        fresh = rows.join(batch.select("tollgate_id", "direction", "window_start").distinct(),
-                          ["tollgate_id", "direction", "window_start"], "left_semi")
-        scored = predict_columns(fresh, self.model.spec, self.model.weights, self.model.features)
-        forecasts_from(scored, self.model.volume_range).write.mode("overwrite").parquet(f"{self.out}/batch={batch_id}")
-
-
-def streaming_forecast(spark: SparkSession, folder: str, model_id: int = 1, output_dir: str | None = None) -> DataFrame:
-    """Forecasts appended once per window as soon as its streamed volume is final."""
+        series = ["tollgate_id", "direction"]
+        slot = [*series, "window_hour", "window_minute"]
+        last_series = self._carry(spark, "series", batch_id, "tollgate_id int, direction int, last_volume double")
+        last_slot = self._carry(
+            spark, "slot", batch_id,
+            "tollgate_id int, direction int, window_hour int, window_minute int, last_volume double",
+        )
+        volumes = batch.select(*series, "window_start", add_minutes("window_start", 20).alias("window_end"), "volume")
+        joined = join_weather(volumes, self.weather).withColumn("observed_volume", F.col("volume"))
+        scaled = cut_lineage(scale(joined, self.model.ranges))
+        lagged = _carry_lag(scaled, series, previous_window_order(), "prev_volume", last_series)
+        lagged = _carry_lag(lagged, slot, previous_day_order(), "prev_day_volume", last_slot)
+        rows = lagged.select(*FEATURE_TABLE, "window_end", "observed_volume").na.drop("any", subset=list(FEATURE_TABLE))
+        scored = predict_columns(rows, self.model.spec, self.model.weights, self.model.features)
+        forecasts_from(scored, self.model.volume_range).write.mode("overwrite").parquet(f"{self.out}/forecasts/batch={batch_id}")
+        _merge_carry(last_series, _last_values(scaled, series, previous_window_order()), series).write.mode(
+            "overwrite"
+        ).parquet(f"{self.out}/carry_series/batch={batch_id}")
+        _merge_carry(last_slot, _last_values(scaled, slot, previous_day_order()), slot).write.mode(
+            "overwrite"
+        ).parquet(f"{self.out}/carry_slot/batch={batch_id}")
+
+
+def streaming_forecast(
+    spark: SparkSession,
+    folder: str,
+    model_id: int = 1,
+    output_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Forecasts appended once per window as soon as its streamed volume is final.
+
+    The window count writes each micro-batch's final windows as one file, so
+    every forecast batch holds whole, time-ordered sets of windows.
+    """
     root = output_dir or run_folder(spark, "streaming_forecast")
     paths = run_window_stream(spark, folder, f"{root}/volumes", 2 * HOUR, file_pattern=PASS_FILES)
     final_schema = "tollgate_id int, direction int, window_start timestamp_ntz, volume bigint"
-    stream = spark.readStream.schema(final_schema).parquet(f"{paths.root}/final/*")
-    handler = ForecastBatches(spark, folder, paths.root, f"{root}/forecasts", model_id)
+    reader = spark.readStream.schema(final_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(f"{paths.root}/final/*")
+    handler = ForecastBatches(spark, folder, f"{root}/forecast_state", model_id)
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{root}/forecast_checkpoint")
@@ -88,7 +149,7 @@ def streaming_forecast(spark: SparkSession, folder: str, model_id: int = 1, outp
         .start()
     )
     query.awaitTermination()
-    out = spark.read.parquet(f"{root}/forecasts")
+    out = spark.read.parquet(f"{root}/forecast_state/forecasts")
     return out.select("tollgate_id", "direction", "window_start", "window_end", "volume", "forecast")
 
 

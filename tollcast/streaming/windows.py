@@ -155,7 +155,8 @@ class WindowCounter:
         else:
             closes = add_minutes("window_start", 20) + F.make_dt_interval(secs=F.lit(self.lateness)) < F.lit(latest)
         merged = merged.withColumn("_final", closes).cache()
-        merged.filter("_final").drop("_final").write.mode("overwrite").parquet(self.paths.final(batch_id))
+        # The windows a batch closes are few; one file per batch keeps them together for readers.
+        merged.filter("_final").drop("_final").coalesce(1).write.mode("overwrite").parquet(self.paths.final(batch_id))
         merged.filter(~F.col("_final")).drop("_final").write.mode("overwrite").parquet(self.paths.open_windows(batch_id))
         merged.unpersist()
 
@@ -183,7 +184,7 @@ def flush(spark: SparkSession, paths: StreamPaths) -> None:
     if last is None:
         return
     still_open = _read_or_empty(spark, paths.open_windows(last), COUNT_SCHEMA)
-    still_open.write.mode("overwrite").parquet(paths.final("end"))
+    still_open.coalesce(1).write.mode("overwrite").parquet(paths.final("end"))
 
 
 def final_volumes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
