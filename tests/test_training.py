@@ -92,3 +92,13 @@ def test_group_column_may_also_be_a_feature(spark):
     feats = ["tollgate_id", *FEATURES[1:]]
     fit = fit_mlp(df, feats, "volume", max_iter=2, group_cols=["tollgate_id", "direction"])
     assert sorted(fit.weights) == ["[1, 0]", "[1, 1]", "[2, 0]", "[2, 1]"]
+
+
+def test_estimator_fits_and_transforms(spark):
+    from tollcast.operators.estimator import NetworkRegressor
+
+    df = learnable(spark, 4320).cache()
+    model = NetworkRegressor(featureCols=FEATURES, maxIter=3).fit(df)
+    out = model.transform(df)
+    assert "prediction" in out.columns and out.count() == df.count()
+    assert model.weights_table(spark).count() == NetSpec.of(10, (3, 3)).n_weights
