@@ -14,6 +14,7 @@ CASES = [
     (M.forecast_volumes, M.FORECAST_VOLUMES_SQL),
     (M.model_weight_check, M.MODEL_WEIGHT_CHECK_SQL),
     (M.mean_baseline_error, M.MEAN_BASELINE_ERROR_SQL),
+    (M.forecast_error_by_day, M.FORECAST_ERROR_BY_DAY_SQL),
 ]
 
 

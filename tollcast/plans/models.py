@@ -635,3 +635,33 @@ def rolling_origin_evaluation(
         (F.sum(d * d) / (2 * F.count(F.lit(1)))).alias("test_half_mse"),
         (F.sum(m * m) / (2 * F.count(F.lit(1)))).alias("mean_half_mse"),
     )
+
+
+def forecast_error_by_day(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+    """A stored model's error per calendar day and series, to see accuracy drift after training.
+
+    Per (window date, tollgate_id, direction) over the scored feature rows:
+    rows, half_mse on scaled values and mape in vehicles (zero actuals skipped).
+    """
+    model = load_model(spark, folder, model_id)
+    vmin, vmax = model.volume_range
+    s = predict_columns(model_feature_rows(spark, folder, model), model.spec, model.weights, model.features)
+    actual = _unscale(LABEL, vmin, vmax)
+    forecast = _unscale("prediction", vmin, vmax)
+    d = F.col(LABEL) - F.col("prediction")
+    return s.groupBy(F.to_date("window_start").alias("window_date"), *SERIES).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.sum(d * d) / (2 * F.count(F.lit(1)))).alias("half_mse"),
+        F.avg(F.when(actual != 0, F.abs(actual - forecast) / F.abs(actual))).alias("mape"),
+    )
+
+
+FORECAST_ERROR_BY_DAY_SQL = _with_scored(
+    SCORE_FEATURES_SQL,
+    f"""SELECT CAST(window_start AS DATE) AS window_date, tollgate_id, direction, count(*)::BIGINT AS rows,
+       sum((volume - prediction) ^ 2) / (2 * count(*)) AS half_mse,
+       avg(abs(actual - forecast) / abs(actual)) FILTER (WHERE actual <> 0) AS mape
+FROM (SELECT *, volume * ({_VMAX} - {_VMIN}) + {_VMIN} AS actual,
+             prediction * ({_VMAX} - {_VMIN}) + {_VMIN} AS forecast FROM scored)
+GROUP BY ALL""",
+)
