@@ -18,12 +18,12 @@ SERIES = ("tollgate_id", "direction")
 
 
 def is_valid_pass(pass_time="pass_time", tollgate_id="tollgate_id", direction="direction") -> Column:
-    """A pass counts when its time is known, its plaza id is at least 1 and its direction is 0 or 1."""
-    return (
-        F.col(pass_time).isNotNull()
-        & F.coalesce(F.col(tollgate_id) >= 1, F.lit(False))
-        & F.coalesce(F.col(direction).isin(0, 1), F.lit(False))
-    )
+    """A pass counts when its time is known, its plaza id is at least 1 and its direction is 0 or 1.
+
+    Written as plain comparisons so that a filter on it reaches the parquet
+    scan; a null plaza or direction makes it null, which a filter drops.
+    """
+    return F.col(pass_time).isNotNull() & (F.col(tollgate_id) >= 1) & F.col(direction).isin(0, 1)
 
 
 def valid_passes(passes: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def pass_rule_flags(passes: DataFrame) -> DataFrame:
 
 def quarantined_passes(passes: DataFrame) -> DataFrame:
     """Rows that may not be counted, with the rules they break."""
-    return pass_rule_flags(passes).filter(~is_valid_pass())
+    return pass_rule_flags(passes).filter(~F.coalesce(is_valid_pass(), F.lit(False)))
 
 
 def window_counts(
