@@ -29,6 +29,7 @@ def _lines(spark, rows):
 
 
 def test_both_label_layouts_give_the_same_row(spark):
+    # Delivered lines made up for the test, including malformed ones.
     rows = [
         ("volumes/a.csv", 1, "1,2024-01-01 08:20:00||2024-01-01 08:40:00,0,13"),
         ("volumes/b.csv", 1, '"1","[2024-01-01 08:20:00||2024-01-01 08:40:00)","0","13"'),
@@ -44,6 +45,7 @@ def test_both_label_layouts_give_the_same_row(spark):
 
 
 def test_pass_lines_rules(spark):
+    # Delivered lines made up for the test: a byte-order mark, an impossible date, a full-width digit.
     rows = [
         ("passes/g/d.csv", 1, '﻿"time","tollgate_id","direction"'),
         ("passes/g/d.csv", 2, '"2024-04-01 00:39:36","1","1","x"\r'),

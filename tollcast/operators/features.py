@@ -3,9 +3,9 @@
 The join is an equi-join: each reading is expanded to the clock hours it serves
 (its own hour and the next ``valid_hours - 1``), so Spark can hash both sides on
 (date, hour) instead of evaluating a range condition.  Lags run per series, or
-per series and time-of-day slot; the reference's lags that run across series
-are rebuilt from per-series lags plus a one-row-per-series summary, so the
-plan never collapses to a single partition.
+per series and time-of-day slot; lags that run across series are rebuilt from
+per-series lags plus a one-row-per-series summary, so the plan never collapses
+to a single partition.
 """
 
 from __future__ import annotations
@@ -200,7 +200,7 @@ def add_lags(joined: DataFrame, value: str = "volume", scope: str = "series") ->
     ``scope="series"`` lags within each plaza and direction, before any row is
     dropped.  ``scope="global"`` reproduces lags that run across series in
     (tollgate_id, direction) order, dropping incomplete rows between the two
-    lags as the original feature job did.
+    lags (the cross-series feature layout).
     """
     slot = ["window_hour", "window_minute"]
     if scope == "series":

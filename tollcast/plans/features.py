@@ -220,7 +220,7 @@ FROM j
 
 
 def previous_window_volume_global(spark: SparkSession, folder: str) -> DataFrame:
-    """The previous-window lag over one sequence of all series, as the original feature job had it."""
+    """The previous-window lag over one sequence of all series: each series starts with the previous one's last volume."""
     j = joined_rows(spark, folder)
     out = lag_across_series(j, "volume", [], SERIES, previous_window_order(), "prev_volume")
     return out.select(*SERIES, "window_start", "obs_hour", "volume", "prev_volume")
@@ -292,7 +292,7 @@ BUILD_FEATURES_SQL = features_sql()
 
 
 def build_features_reference(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Feature rows as the original job computed them: sequential repair, lags across series, two drops."""
+    """Feature rows in the cross-series layout: sequential repair, lags across series, a drop between the lags."""
     features = feature_table(spark, folder, scope="global", repair="sequential")
     if output_dir is not None:
         return write_features(features, output_dir)

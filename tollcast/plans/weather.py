@@ -51,7 +51,7 @@ FROM n
 
 
 def repair_wind_direction_sequential(spark: SparkSession, folder: str) -> DataFrame:
-    """Wind direction repaired as the original in-place loop does, including runs and edges."""
+    """Wind direction repaired by the sequential in-place rule, including its results for runs and edges."""
     return repair_sequential(read_weather(spark, folder)).select(*REPAIRED_COLUMNS)
 
 
