@@ -44,12 +44,13 @@ def half_mse(spec, w, pdf):
     return float(((out - pdf["volume"].to_numpy(float)) ** 2).mean() / 2)
 
 
-def test_network_learns_the_series(spark):
-    df = learnable(spark).cache()
-    fit = fit_mlp(df, FEATURES, "volume", hidden=(3, 3), step=0.03, max_iter=50, seed=42)
-    pdf = df.toPandas()
+def test_network_learns_the_series_held_out(spark):
+    df = learnable(spark).withColumn("_r", F.rand(5)).cache()
+    train, held = df.filter("_r < 0.8").drop("_r"), df.filter("_r >= 0.8").drop("_r")
+    fit = fit_mlp(train, FEATURES, "volume", hidden=(3, 3), step=0.03, max_iter=50, seed=42)
+    pdf = held.toPandas()
     err = half_mse(fit.spec, fit.weights["[]"], pdf)
-    mean_err = float(((pdf.volume - pdf.volume.mean()) ** 2).mean() / 2)
+    mean_err = float(((pdf.volume - train.toPandas().volume.mean()) ** 2).mean() / 2)
     assert err < 0.01 < mean_err
 
 

@@ -92,3 +92,24 @@ def test_written_outputs(spark, small, scratch):
     starts = [line.split(",")[1][:19] for line in text[1:]]
     assert starts == sorted(starts)
     assert spark.read.parquet(f"{scratch}/quarantine").count() > 0
+
+
+def test_delay_quantiles_within_rank_error(spark, small):
+    import math
+
+    from tollcast.sources.tables import read_passes
+
+    rows = read_passes(spark, small).filter(F.col("pass_time").isNotNull()).select(
+        "tollgate_id", F.timestamp_diff("SECOND", "pass_time", "received_at").alias("d")
+    ).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.tollgate_id, []).append(r.d)
+    for r in V.approx_delivery_delay_quantiles(spark, small).collect():
+        vals = sorted(by[r.tollgate_id])
+        n = len(vals)
+        assert r.rows == n and r.max_delay == vals[-1]
+        for name, p in [("p50", 0.5), ("p95", 0.95), ("p99", 0.99)]:
+            q = getattr(r, name)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.005 * n

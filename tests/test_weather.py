@@ -57,3 +57,43 @@ def test_nearest_keeps_null_and_never_emits_sentinel(spark):
     w = _series(spark, [None, S, S, None, 20.0, S], 3)
     got = [r.wind_direction for r in repair_nearest(w).orderBy("issued_at").collect()]
     assert got == [None, 20.0, 20.0, None, 20.0, 20.0]
+
+
+def _nearest_loop(values, s):
+    out = []
+    for i, v in enumerate(values):
+        if v != s:
+            out.append(v)
+            continue
+        before = next((x for x in reversed(values[:i]) if x is not None and x != s), None)
+        after = next((x for x in values[i + 1:] if x is not None and x != s), None)
+        if before is not None and after is not None:
+            out.append((before + after) / 2)
+        else:
+            out.append(before if before is not None else after)
+    return out
+
+
+def _sequential_loop(values, s):
+    out = list(values)
+    for i, v in enumerate(values):
+        if v == s:
+            prev = out[i - 1] if i > 0 else None
+            nxt = values[i + 1] if i + 1 < len(values) else None
+            out[i] = None if prev is None or nxt is None else (prev + nxt) / 2
+    return out
+
+
+def test_repairs_match_the_loops_on_random_series(spark):
+    rng = __import__("random").Random(11)
+    S = SENTINEL
+    for _ in range(6):
+        n = rng.randint(1, 30)
+        values = [rng.choice([S, S, None, float(rng.randint(0, 359))]) for _ in range(n)]
+        both = repair_both(_series(spark, values, 3)).orderBy("pos").collect()
+        near = [r.repaired_nearest for r in both]
+        seq = [r.repaired_sequential for r in both]
+        for got, want in ((near, _nearest_loop(values, S)), (seq, _sequential_loop(values, S))):
+            assert len(got) == len(want)
+            for g, w in zip(got, want):
+                assert (g is None and w is None) or abs(g - w) <= 1e-6 * max(1.0, abs(w)), (values, got, want)
