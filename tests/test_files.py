@@ -93,3 +93,28 @@ def test_file_jobs_match_sql(spark, small, data_root, job, sql):
     assert_same(job(spark, small), small, sql)
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_delivered_files_read_as_numbered_lines(spark, scratch):
+    import os
+
+    # Files made up for the test: a byte-order mark, CRLF ends, a blank line and a long body.
+    os.makedirs(f"{scratch}/volumes/gate_00001")
+    a = ["﻿tollgate_id,time_window,direction,volume\r", "1,2024-01-01 08:20:00||2024-01-01 08:40:00,0,13\r", ""]
+    b = [f"{i},x" for i in range(1, 3001)]
+    with open(f"{scratch}/volumes/gate_00001/a.csv", "w", newline="") as fh:
+        fh.write("\n".join(a) + "\n")
+    with open(f"{scratch}/volumes/b.csv", "w") as fh:
+        fh.write("\n".join(b) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = landing.read_delivered_files(spark, f"{scratch}/volumes", base=scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    rows = {(r.file_name, r.line_no): r.line_text for r in got}
+    a[0] = a[0].lstrip("\ufeff")
+    assert rows == {
+        **{("volumes/gate_00001/a.csv", i + 1): t for i, t in enumerate(a)},
+        **{("volumes/b.csv", i + 1): t for i, t in enumerate(b)},
+    }

@@ -10,7 +10,9 @@ kept with a reason so a delivery can be sent back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollcast.functions.numeric import ascii_int, plain_decimal
@@ -56,6 +58,37 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_delivered_files(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """Raw delivered text files as the lines table ``file_name, line_no, line_text``.
+
+    Lines are split on ``\\n`` only, so a trailing carriage return stays in the
+    text for the parsers to handle; Spark's text reader drops a UTF-8
+    byte-order mark at the start of a file.  Line numbers are exact without reading a
+    file in one task: each file block is numbered on its own (rows of a block
+    are read in order), and a small table with one row per block gives each
+    block's offset within its file.  ``base`` is removed from the front of
+    each file path to form ``file_name``.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line_text"),
+    )
+    blocks = raw.groupBy("_path", "_block").count()
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_path", "_block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_off"))
+    in_block = Window.partitionBy("_path", "_block").orderBy("_seq")
+    numbered = raw.join(offsets, ["_path", "_block"]).withColumn(
+        "line_no", (F.col("_off") + F.row_number().over(in_block)).cast("int")
+    )
+    name = F.col("_path")
+    if base is not None:
+        prefix = re.escape(base.rstrip("/").split(":", 1)[-1] if base.startswith("file:") else base.rstrip("/"))
+        name = F.regexp_replace(name, rf"^(file:)?(//)?{prefix}/", "")
+    return numbered.select(name.alias("file_name"), "line_no", "line_text")
+
+
 def _trim(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
