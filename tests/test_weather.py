@@ -97,3 +97,19 @@ def test_repairs_match_the_loops_on_random_series(spark):
             assert len(got) == len(want)
             for g, w in zip(got, want):
                 assert (g is None and w is None) or abs(g - w) <= 1e-6 * max(1.0, abs(w)), (values, got, want)
+
+
+def test_merging_deliveries_one_by_one_equals_merging_all(spark, small):
+    from pyspark.sql import functions as F
+
+    from tollcast.operators.weather import merge_latest
+    from tollcast.sources.tables import read_weather
+
+    w = read_weather(spark, small)
+    bucket = F.pmod(F.xxhash64(*w.columns), F.lit(3))
+    parts = [w.filter(bucket == i) for i in range(3)]
+    parts = [parts[2], parts[0], parts[1], parts[0]]  # out of order, one delivery twice
+    table = merge_latest(parts[0])
+    for p in parts[1:]:
+        table = merge_latest(table.unionByName(p.withColumn("conflict", F.lit(False))))
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, merge_latest(w).collect()))
