@@ -103,3 +103,12 @@ def test_estimator_fits_and_transforms(spark):
     out = model.transform(df)
     assert "prediction" in out.columns and out.count() == df.count()
     assert model.weights_table(spark).count() == NetSpec.of(10, (3, 3)).n_weights
+
+
+def test_rerun_without_state_folder_resumes_the_same_run(spark):
+    df = learnable(spark, 4320).cache()
+    first = fit_mlp(df, FEATURES, "volume", max_iter=8, seed=3)
+    again = fit_mlp(df, FEATURES, "volume", max_iter=8, seed=3)
+    assert np.allclose(first.weights["[]"], again.weights["[]"])
+    other = fit_mlp(df.filter(F.col("x1") < 0.5), FEATURES, "volume", max_iter=8, seed=3)
+    assert not np.allclose(first.weights["[]"], other.weights["[]"])

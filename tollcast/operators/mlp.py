@@ -16,6 +16,7 @@ of floating-point additions.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tollcast.functions.numeric import activation as activation_column
 from tollcast.functions.numeric import logistic
-from tollcast.session import run_folder
+from tollcast.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -240,6 +241,22 @@ class FitResult:
     loss: dict[str, float]
 
 
+def run_key(examples: DataFrame, settings, starts) -> str:
+    """A name for a training run: its settings and an order-independent fingerprint of its rows.
+
+    Rerunning the same training on the same rows finds the same folder and
+    resumes from its saved state; other rows or settings start afresh.
+    """
+    h = F.xxhash64(*examples.columns)
+    row = examples.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(h).alias("x"),
+        F.sum(F.pmod(h, F.lit(2147483647)).cast("decimal(38,0)")).alias("s"),
+    ).first()
+    text = json.dumps([repr(settings), starts, row.n, row.x, str(row.s)], default=str)
+    return hashlib.sha1(text.encode()).hexdigest()[:20]
+
+
 def prepare_examples(df: DataFrame, features: Sequence[str], label: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Training rows kept in memory (spilling to disk) for the many passes of training.
 
@@ -277,6 +294,8 @@ def fit_mlp(
     only from its own rows, so groups are independent.  Progress is appended
     to ``state_dir`` every ``save_every`` steps; a rerun with the same
     ``state_dir`` resumes after the last saved step and never repeats one.
+    Without ``state_dir`` the folder is named by :func:`run_key` under the
+    checkpoint folder, so simply rerunning a stopped training resumes it.
 
     With ``standardize`` (the default when no start weights are given) each
     group trains on inputs shifted and scaled by its own mean and standard
@@ -313,7 +332,10 @@ def fit_mlp(
     m = {k: np.zeros(spec.n_weights) for k in keys}
     v = {k: np.zeros(spec.n_weights) for k in keys}
     done = 0
-    state_dir = state_dir or run_folder(spark, "training")
+    if state_dir is None:
+        settings = (spec, optimizer, init, step, max_iter, seed, tuple(group_cols), standardize, tuple(features), label)
+        starts = None if start_weights is None else {k: np.asarray(w).tolist() for k, w in start_weights.items()}
+        state_dir = f"{checkpoint_dir(spark)}/tollcast/training/{run_key(examples, settings, starts)}"
     saved = load_state(spark, state_dir, spec.n_weights)
     if saved is not None:
         done, weights, m, v = saved
