@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,3 +39,14 @@ def cut_lineage(df):
     """Materialise ``df`` in the checkpoint folder and return the reloaded frame."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stable_folder(spark: SparkSession, purpose: str, *inputs) -> str:
+    """A folder under the checkpoint folder named by a job and its inputs.
+
+    Running the same job on the same inputs again finds the same folder, so
+    a stopped run continues from its saved progress instead of starting over.
+    """
+    key = hashlib.sha1(repr(inputs).encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/tollcast/{purpose}-{key}"
+

@@ -10,7 +10,7 @@ from tollcast.operators.features import FEATURE_TABLE, join_weather, previous_da
 from tollcast.operators.mlp import predict_columns
 from tollcast.operators.weather import repair_nearest
 from tollcast.plans.models import forecasts_from
-from tollcast.session import cut_lineage, run_folder
+from tollcast.session import cut_lineage, stable_folder
 from tollcast.sources.models import load_model
 from tollcast.sources.tables import read_passes, read_weather
 from tollcast.streaming.upsert import merge_daily_batches
@@ -25,7 +25,7 @@ def stream_window_volumes(
     spark: SparkSession, folder: str, lateness_hours: float = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Window volumes counted continuously from arriving pass records, dropping records later than the lateness."""
-    root = output_dir or run_folder(spark, "stream_window_volumes")
+    root = output_dir or stable_folder(spark, "stream_window_volumes", folder, lateness_hours)
     paths = run_window_stream(spark, folder, root, int(lateness_hours * HOUR), file_pattern=PASS_FILES)
     return final_volumes(spark, paths)
 
@@ -34,7 +34,7 @@ def stream_distinct_window_volumes(
     spark: SparkSession, folder: str, lateness_hours: float = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Streaming window volumes in which a re-delivered record counts only on its first qualifying arrival."""
-    root = output_dir or run_folder(spark, "stream_distinct_window_volumes")
+    root = output_dir or stable_folder(spark, "stream_distinct_window_volumes", folder, lateness_hours)
     paths = run_window_stream(
         spark, folder, root, int(lateness_hours * HOUR), distinct=True, file_pattern=PASS_FILES
     )
@@ -43,7 +43,7 @@ def stream_distinct_window_volumes(
 
 def upsert_window_volumes(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The volume table kept current by merging each day's arriving records, late ones included."""
-    root = output_dir or run_folder(spark, "upsert_window_volumes")
+    root = output_dir or stable_folder(spark, "upsert_window_volumes", folder)
     return merge_daily_batches(spark, read_passes(spark, folder), root)
 
 
@@ -134,7 +134,7 @@ def streaming_forecast(
     The window count writes each micro-batch's final windows as one file, so
     every forecast batch holds whole, time-ordered sets of windows.
     """
-    root = output_dir or run_folder(spark, "streaming_forecast")
+    root = output_dir or stable_folder(spark, "streaming_forecast", folder, model_id)
     paths = run_window_stream(spark, folder, f"{root}/volumes", 2 * HOUR, file_pattern=PASS_FILES)
     final_schema = "tollgate_id int, direction int, window_start timestamp_ntz, volume bigint"
     reader = spark.readStream.schema(final_schema)
