@@ -103,3 +103,21 @@ def test_feature_outputs_written(spark, small, scratch):
     lines = [l for p in sorted(glob.glob(f"{scratch}/feature_csv/part-*")) for l in open(p).read().splitlines()]
     assert len(lines) == stored.count()
     assert all(len(l.split(",")) == 11 for l in lines)
+
+
+@pytest.mark.parametrize("n,fraction", [(1, 0.8), (7, 0.8), (10, 0.8), (333, 0.1), (333, 0.95), (1000, 0.5)])
+def test_split_sizes_are_exact_with_duplicates(spark, n, fraction):
+    import datetime as _d
+
+    # Feature-shaped rows made up for the test; every fifth row is repeated.
+    base = [(1 + i % 3, i % 2, _d.datetime(2024, 1, 1) + _d.timedelta(minutes=20 * (i // 6)), 6 * (i % 4),
+             *([0.5] * 9), i / n) for i in range(n)]
+    rows = base + [base[i] for i in range(0, n, 5)]
+    schema = ("tollgate_id int, direction int, window_start timestamp_ntz, obs_hour int, precipitation double, "
+              "pressure double, sea_pressure double, rel_humidity double, wind_direction double, wind_speed double, "
+              "temperature double, prev_volume double, prev_day_volume double, volume double")
+    df = spark.createDataFrame(rows, schema)
+    a = P.assign_split(df, fraction, 42)
+    b = P.assign_split(df.repartition(5), fraction, 42)
+    assert a.filter(F.col("split") == "train").count() == int(fraction * len(rows) + 0.5)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
