@@ -112,3 +112,16 @@ def test_rerun_without_state_folder_resumes_the_same_run(spark):
     assert np.allclose(first.weights["[]"], again.weights["[]"])
     other = fit_mlp(df.filter(F.col("x1") < 0.5), FEATURES, "volume", max_iter=8, seed=3)
     assert not np.allclose(first.weights["[]"], other.weights["[]"])
+
+
+def test_both_summing_paths_agree(spark, monkeypatch):
+    from tollcast.operators import mlp
+
+    df = mlp.prepare_examples(learnable(spark, 4320).repartition(4), FEATURES, "volume", ["tollgate_id"])
+    spec = NetSpec.of(10, (3, 3))
+    w = {"[1]": initial_weights(spec, "glorot", 1)}
+    direct = mlp.batch_gradients(df, spec, w, FEATURES, "volume", ["tollgate_id"])
+    monkeypatch.setattr(mlp, "DIRECT_SUM_LIMIT", 0)
+    reduced = mlp.batch_gradients(df, spec, w, FEATURES, "volume", ["tollgate_id"])
+    assert direct["[1]"][0] == reduced["[1]"][0] == 4320
+    assert np.allclose(direct["[1]"][2], reduced["[1]"][2], rtol=1e-9, atol=1e-12)

@@ -128,6 +128,10 @@ def group_key(values) -> str:
     return json.dumps([None if v is None else (v.item() if hasattr(v, "item") else v) for v in values], default=str)
 
 
+# Largest number of per-task partial sums the Spark driver adds up itself.
+DIRECT_SUM_LIMIT = 1_000_000
+
+
 def batch_gradients(
     examples: DataFrame,
     spec: NetSpec,
@@ -179,22 +183,26 @@ def batch_gradients(
             rows.extend((gk, i, float(g)) for i, g in enumerate(grad))
         yield pd.DataFrame(rows, columns=["group_key", "idx", "value"])
 
-    sums = (
-        examples.select(*dict.fromkeys([*groups, *feats, label]))
-        .mapInPandas(task, "group_key string, idx int, value double")
-        .groupBy("group_key", "idx")
-        .agg(F.sum("value").alias("value"))
-        .collect()
+    partials = examples.select(*dict.fromkeys([*groups, *feats, label])).mapInPandas(
+        task, "group_key string, idx int, value double"
     )
+    # Each task sends at most (models x (weights + 2)) numbers.  When that
+    # times the number of tasks is small, the Spark driver adds them itself and
+    # saves a shuffle stage per step; otherwise Spark sums them per weight.
+    bound = examples.rdd.getNumPartitions() * len(weights) * (spec.n_weights + 2)
+    if bound <= DIRECT_SUM_LIMIT:
+        sums = partials.collect()
+    else:
+        sums = partials.groupBy("group_key", "idx").agg(F.sum("value").alias("value")).collect()
     out: dict[str, list] = {}
     for r in sums:
         slot = out.setdefault(r.group_key, [0, 0.0, np.zeros(spec.n_weights)])
         if r.idx == -2:
-            slot[0] = int(round(r.value))
+            slot[0] += int(round(r.value))
         elif r.idx == -1:
-            slot[1] = r.value
+            slot[1] += r.value
         else:
-            slot[2][r.idx] = r.value
+            slot[2][r.idx] += r.value
     w_b.unpersist()
     n_b.unpersist()
     return {k: (n, loss, grad) for k, (n, loss, grad) in out.items()}
