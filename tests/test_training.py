@@ -123,5 +123,5 @@ def test_both_summing_paths_agree(spark, monkeypatch):
     direct = mlp.batch_gradients(df, spec, w, FEATURES, "volume", ["tollgate_id"])
     monkeypatch.setattr(mlp, "DIRECT_SUM_LIMIT", 0)
     reduced = mlp.batch_gradients(df, spec, w, FEATURES, "volume", ["tollgate_id"])
-    assert direct["[1]"][0] == reduced["[1]"][0] == 4320
+    assert direct["[1]"][0] == reduced["[1]"][0] == df.count()
     assert np.allclose(direct["[1]"][2], reduced["[1]"][2], rtol=1e-9, atol=1e-12)
