@@ -7,4 +7,4 @@ All heavy work runs as Spark jobs; only model weights, gradient sums and metrics
 the Spark driver.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollcast import __version__
 from tollcast.functions.numeric import activation as activation_column
 from tollcast.functions.numeric import logistic
 from tollcast.session import checkpoint_dir
@@ -250,7 +251,7 @@ class FitResult:
 
 
 def run_key(examples: DataFrame, settings, starts) -> str:
-    """A name for a training run: its settings and an order-independent fingerprint of its rows.
+    """A name for a training run: library version, settings and an order-independent fingerprint of its rows.
 
     Rerunning the same training on the same rows finds the same folder and
     resumes from its saved state; other rows or settings start afresh.
@@ -261,7 +262,7 @@ def run_key(examples: DataFrame, settings, starts) -> str:
         F.bit_xor(h).alias("x"),
         F.sum(F.pmod(h, F.lit(2147483647)).cast("decimal(38,0)")).alias("s"),
     ).first()
-    text = json.dumps([repr(settings), starts, row.n, row.x, str(row.s)], default=str)
+    text = json.dumps([__version__, repr(settings), starts, row.n, row.x, str(row.s)], default=str)
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 
