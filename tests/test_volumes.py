@@ -113,3 +113,12 @@ def test_delay_quantiles_within_rank_error(spark, small):
             q = getattr(r, name)
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.005 * n
+
+
+def test_counting_plan_prunes_columns_and_pushes_filters(spark, small):
+    plan = V.window_volumes(spark, small)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "ReadSchema: struct<pass_time:timestamp_ntz,tollgate_id:int,direction:int>" in plan
+    assert "GreaterThanOrEqual(tollgate_id,1)" in plan and "In(direction, [0,1])" in plan
+    assert "SinglePartition" not in plan
