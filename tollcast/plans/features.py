@@ -80,7 +80,10 @@ def features_from(
     the unscaled count).
     """
     fixed = repair_nearest(weather) if repair == "nearest" else repair_sequential(weather)
-    joined = cut_lineage(join_weather(volumes, fixed, valid_hours).withColumn("observed_volume", F.col("volume")))
+    joined = join_weather(volumes, fixed, valid_hours).withColumn("observed_volume", F.col("volume"))
+    if ranges is None or scope == "global":
+        # Read more than once below (fitting ranges, cross-series carries): store it once.
+        joined = cut_lineage(joined)
     if ranges is None:
         ranges = fit_ranges(joined)
     return cut_lineage(feature_rows(scale(joined, ranges), scope, keep))
