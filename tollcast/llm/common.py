@@ -30,6 +30,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def held_out(doc_id: str, parts: int, part: int = 0) -> Column:
+    """Whether a document falls in ``part`` of ``parts`` by its id and stays out of fitting; a null id is an empty text."""
+    text = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
+    return F.crc32(text.cast("binary")) % parts == part
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 

@@ -19,9 +19,10 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollcast.llm.common import held_out
 from tollcast.sources.tables import read_table
 
 NGRAM_BITS = 18
@@ -39,11 +40,6 @@ THRESHOLD = 0.3
 _BYTES_AT_ONCE = 1 << 22
 
 
-def held_out(doc_id: Column, parts: int = HELD_OUT_OF, part: int = 0) -> Column:
-    """Whether a document stays out of fitting; a null id counts as an empty one."""
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts == part
-
-
 def features(text: bytes | None, last: np.ndarray) -> np.ndarray:
     """Distinct feature numbers of a text.  ``last`` is scratch space of ``N_FEATURES`` numbers."""
     data = text or b""
@@ -165,7 +161,7 @@ def score(docs: DataFrame, model: QualityModel, out: str = "score") -> DataFrame
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and decision for every document, with one document in five held out from fitting."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    labels = read_table(spark, folder, "labels").where(~held_out("doc_id", HELD_OUT_OF))
     scored = score(docs, train(docs, labels))
     decision = F.when(F.col("score") >= THRESHOLD, 1).otherwise(0)
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", decision.alias("predicted"))
+    return scored.select("doc_id", held_out("doc_id", HELD_OUT_OF).alias("held_out"), "score", decision.alias("predicted"))
