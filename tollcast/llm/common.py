@@ -46,6 +46,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shielded(docs: DataFrame, used: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``used`` renamed out of the way, and the columns that undo it."""
+    names = {c: c if c in used else f"given_{i}" for i, c in enumerate(docs.columns)}
+    renamed = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items()))
+    return renamed, [F.col(name).alias(c) for c, name in names.items()]
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``most_bytes`` in each; no row is split."""
     for batch in batches:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollcast.llm.common import stored, words
+from tollcast.llm.common import shielded, stored, words
 from tollcast.sources.tables import read_table
 
 #: Weights of the sources in code point order, repeating; and the most copies of a document.
@@ -178,13 +178,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int =
     nothing to any target and are left out.  Equal rows are taken equally often.
     Reruns over the same rows take the same documents.
     """
-    sized = with_size(docs.withColumnsRenamed({c: f"given_{c}" for c in docs.columns if c in _OWN}))
+    renamed, columns = shielded(docs, ("doc_id", "text", "source"))
+    sized = with_size(renamed)
     taken = with_copies(sized, recipe(sized.select("source", "size", "lot"), weights, most_copies)).where("copies > 0")
-    columns = [F.col(f"`given_{c}`" if c in _OWN else f"`{c}`").alias(c) for c in docs.columns]
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*columns)
-
-
-_OWN = ("size", "lot", "copies", "source_size", "target", "each", "last_lot", "_source", "_size")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*columns)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

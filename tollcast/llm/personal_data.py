@@ -181,8 +181,9 @@ def _added(text: str, rules: list[Span], tagged: list[Span]) -> list[Span]:
         found = text[start:end]
         start, end = end - len(found.lstrip(" ,;:")), start + len(found.rstrip(" .,;:"))
         found = text[start:end]
+        cut = text[max(start - 1, 0) : start].isdigit() or text[end : end + 1].isdigit()  # part of a longer number
         # A rule span overlaps if it starts before our end and reaches beyond our start.
-        if _fits(KINDS[kind], found) and ends[np.searchsorted(starts, end)] <= start:
+        if not cut and _fits(KINDS[kind], found) and ends[np.searchsorted(starts, end)] <= start:
             added.append((kind, start, end))
     return added
 

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollcast.llm.common import BLANKS, UPPER, let, stored, words
+from tollcast.llm.common import BLANKS, UPPER, let, shielded, stored, words
 from tollcast.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -213,6 +213,12 @@ def judge(measured: DataFrame) -> DataFrame:
     return rows.select(*(F.col(f"`{c}`") for c in measured.columns), distance.alias("distance"), kept.alias("kept"))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all columns as they were."""
+    renamed, columns = shielded(docs, ("text", "lang", "source"))
+    return judge(with_statistics(renamed)).where("kept").select(*columns)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tollcast.llm.common import stored
+from tollcast.llm.common import shielded, stored
 from tollcast.llm.components import components
 from tollcast.sources.tables import read_table
 
@@ -131,23 +131,35 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return pairs.union(_crowded_links(crowd, max_bits)).distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, keep: list[str] | None = None, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
-) -> DataFrame:
-    """One row per document with ``fp`` and ``component_id``, the smallest ``doc_id`` it is linked to.
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fp``, the ``root`` of its component and ``first``, the component's row of smallest ``doc_id``, nulls last."""
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    distinct = prints.groupBy("fp").agg(F.min(row).alias("own"))
+    roots = components(near_links(distinct.select("fp"), max_bits))
+    grouped = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "own", F.coalesce("root", "fp").alias("root"))
+    return grouped.join(grouped.groupBy("root").agg(F.min("own").alias("first")), "root").select("fp", "root", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``fp`` and ``component_id``, the smallest ``doc_id`` linked to it, for every row.
 
     Null, empty and blank texts share fingerprint zero and are linked like any
     others.  Repeated rows fall into one component.  A component whose ids are
-    all null has a null ``component_id``.  ``keep`` names further columns to
-    carry along; ``doc_id`` always is.
+    all null has a null ``component_id``.
     """
-    keep = list(dict.fromkeys(["doc_id", *(keep or [])]))
-    prints = stored(with_fingerprint(docs, keep, shingle_words), "simhash-prints")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = components(near_links(distinct.select("fp"), max_bits))
-    grouped = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(grouped.join(smallest, "root").select("fp", "component_id"), "fp").select(*keep, "fp", "component_id")
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    prints = stored(with_fingerprint(rows, ["doc_id", "row"], shingle_words), "simhash-prints")
+    groups = _groups(prints, max_bits).select("fp", F.col("first.doc_id").alias("component_id"))
+    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component one row of smallest ``doc_id`` stays."""
+    renamed, columns = shielded(docs, ("doc_id", "text"))
+    rows = renamed.withColumn("row", F.monotonically_increasing_id())
+    prints = stored(with_fingerprint(rows, rows.columns, shingle_words), "simhash-documents")
+    chosen = _groups(prints.select("doc_id", "row", "fp"), max_bits).select(F.col("first.row").alias("row")).distinct()
+    return prints.join(chosen, "row", "left_semi").select(*columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
