@@ -37,9 +37,9 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Finds a space beside another white-space character.
 DOUBLE_BLANK = regex.compile(r" \s|\s ").search
 #: Bytes of text handled at once, words remembered per process, symbols merged in one query.
-CHUNK_BYTES = 4 << 20
-KNOWN_WORDS = 600_000
-QUERY_SYMBOLS = 1 << 19
+CHUNK_BYTES = 2 << 20
+KNOWN_WORDS = 300_000
+QUERY_SYMBOLS = 1 << 17
 #: The recursion keeps every step, so its rows grow with the square of a word's
 #: length.  Longer words are contracted in the same order with a priority queue.
 LONG_WORD = 200
@@ -131,7 +131,7 @@ class Codec:
         self.byte_tokens = np.array([ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}  # by piece
         self.parts: dict[str, bytes] = {}  # by what follows a single space
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.loaded: set[str] = set()
 
     def _query(self, sql: str, name: str, rows: pa.Table, needs: str) -> duckdb.DuckDBPyConnection:
@@ -224,17 +224,20 @@ def _codec(ranks: dict[bytes, int], pattern: str) -> Codec:
     return _codecs[key]
 
 
-def _apply(df: DataFrame, action: str, column: str, out: str, ranks: dict[bytes, int], pattern: str) -> DataFrame:
-    source = df.withColumn(out, F.lit(None).cast("binary")) if out != column else df
+def _apply(df: DataFrame, ranks: dict[bytes, int], pattern: str, *steps: tuple[str, str, str]) -> DataFrame:
+    """Run steps of ``(action, column, out)`` one after the other on each chunk of rows."""
+    source = df.withColumns({out: F.lit(None).cast("binary") for _, column, out in steps if out != column})
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = None
-        for batch in slices(batches, column, CHUNK_BYTES):
+        for batch in slices(batches, steps[0][1], CHUNK_BYTES):
             codec = codec or _codec(shared.value, pattern)
-            empty = "" if action == "encode" else b""
-            values = [x or empty for x in batch.column(column).to_pylist()]
-            yield put_column(batch, out, pa.array(getattr(codec, action)(values), pa.binary()))
+            for action, column, out in steps:
+                empty = "" if action == "encode" else b""
+                values = [x or empty for x in batch.column(column).to_pylist()]
+                batch = put_column(batch, out, pa.array(getattr(codec, action)(values), pa.binary()))
+            yield batch
 
     return source.mapInArrow(run, source.schema)
 
@@ -247,19 +250,19 @@ def encode(
     Null and empty texts get no ids.  A column that is already called ``out`` is
     replaced; all others stay.  Repeated rows are encoded alike.
     """
-    return _apply(df, "encode", text, out, ranks, pattern)
+    return _apply(df, ranks, pattern, ("encode", text, out))
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add ``out``: the bytes that ``ids`` stand for; null ids give no bytes."""
-    return _apply(df, "decode", ids, out, ranks, SPLIT_PATTERN)
+    return _apply(df, ranks, SPLIT_PATTERN, ("decode", ids, out))
 
 
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents with their ``ids`` and the ``decoded`` bytes of these ids."""
+    """Documents with their ``ids`` and the ``decoded`` bytes of these ids, in one pass."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = read_ranks(os.path.join(folder, VOCABULARY_FILE))
-    return decode(encode(docs, ranks), ranks)
+    return _apply(docs, ranks, SPLIT_PATTERN, ("encode", "text", "ids"), ("decode", "ids", "decoded"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
