@@ -200,10 +200,14 @@ def _total_words(shards: DataFrame) -> int:
 
 def _search_batch(shards: DataFrame, queries: DataFrame, mean_length: float, top: int) -> DataFrame:
     """The best documents of every shard for a batch of queries."""
-    rows = [
-        (row.query_id, np.array([t.term for t in row.terms], np.int64), np.array([t.weight for t in row.terms]))
-        for row in queries.collect()  # bounded by QUERY_BATCH
-    ]
+    found = queries.toArrow().combine_chunks()  # bounded by QUERY_BATCH
+    rows = []
+    if found.num_rows:
+        lists = found.column("terms").combine_chunks()
+        edges, entries = lists.offsets.to_numpy(), lists.values
+        terms, weights = (entries.field(name).to_numpy() for name in ("term", "weight"))
+        ids = found.column("query_id").to_pylist()
+        rows = [(query, terms[a:b], weights[a:b]) for query, a, b in zip(ids, edges, edges[1:], strict=False)]
     shared = shards.sparkSession.sparkContext.broadcast(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
