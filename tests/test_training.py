@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tollcast.operators.mlp import (
@@ -114,14 +115,19 @@ def test_rerun_without_state_folder_resumes_the_same_run(spark):
     assert not np.allclose(first.weights["[]"], other.weights["[]"])
 
 
-def test_both_summing_paths_agree(spark, monkeypatch):
+def test_gradients_do_not_depend_on_partitions(spark):
     from tollcast.operators import mlp
 
-    df = mlp.prepare_examples(learnable(spark, 4320).repartition(4), FEATURES, "volume", ["tollgate_id"])
+    df = learnable(spark, 4320)
     spec = NetSpec.of(10, (3, 3))
     w = {"[1]": initial_weights(spec, "glorot", 1)}
-    direct = mlp.batch_gradients(df, spec, w, FEATURES, "volume", ["tollgate_id"])
-    monkeypatch.setattr(mlp, "DIRECT_SUM_LIMIT", 0)
-    reduced = mlp.batch_gradients(df, spec, w, FEATURES, "volume", ["tollgate_id"])
-    assert direct["[1]"][0] == reduced["[1]"][0] == df.count()
-    assert np.allclose(direct["[1]"][2], reduced["[1]"][2], rtol=1e-9, atol=1e-12)
+    few, many = (
+        mlp.batch_gradients(df.repartition(n), spec, w, FEATURES, "volume", ["tollgate_id"]) for n in (1, 7)
+    )
+    assert few["[1]"][0] == many["[1]"][0] == df.count()
+    assert np.allclose(few["[1]"][2], many["[1]"][2], rtol=1e-9, atol=1e-12)
+
+
+def test_training_without_rows_is_refused(spark):
+    with pytest.raises(ValueError, match="no rows"):
+        fit_mlp(learnable(spark, 100).limit(0), FEATURES, "volume", max_iter=1)

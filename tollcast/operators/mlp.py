@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tollcast import __version__
 from tollcast.functions.numeric import activation as activation_column
 from tollcast.functions.numeric import logistic
-from tollcast.session import checkpoint_dir
+from tollcast.session import checkpoint_dir, read_if_written
 
 
 @dataclass(frozen=True)
@@ -129,10 +129,6 @@ def group_key(values) -> str:
     return json.dumps([None if v is None else (v.item() if hasattr(v, "item") else v) for v in values], default=str)
 
 
-# Largest number of per-task partial sums the Spark driver adds up itself.
-DIRECT_SUM_LIMIT = 1_000_000
-
-
 def batch_gradients(
     examples: DataFrame,
     spec: NetSpec,
@@ -187,14 +183,7 @@ def batch_gradients(
     partials = examples.select(*dict.fromkeys([*groups, *feats, label])).mapInPandas(
         task, "group_key string, idx int, value double"
     )
-    # Each task sends at most (models x (weights + 2)) numbers.  When that
-    # times the number of tasks is small, the Spark driver adds them itself and
-    # saves a shuffle stage per step; otherwise Spark sums them per weight.
-    bound = examples.rdd.getNumPartitions() * len(weights) * (spec.n_weights + 2)
-    if bound <= DIRECT_SUM_LIMIT:
-        sums = partials.collect()
-    else:
-        sums = partials.groupBy("group_key", "idx").agg(F.sum("value").alias("value")).collect()
+    sums = partials.groupBy("group_key", "idx").agg(F.sum("value").alias("value")).collect()
     out: dict[str, list] = {}
     for r in sums:
         slot = out.setdefault(r.group_key, [0, 0.0, np.zeros(spec.n_weights)])
@@ -229,10 +218,7 @@ def save_state(spark: SparkSession, state_dir: str, step: int, weights: dict, m:
 
 def load_state(spark: SparkSession, state_dir: str, n_weights: int):
     """The latest saved (step, weights, m, v), or None when nothing was saved."""
-    try:
-        table = spark.read.parquet(f"{state_dir}/state")
-    except Exception:
-        return None
+    table = read_if_written(spark, f"{state_dir}/state", STATE_SCHEMA)
     last = table.agg(F.max("step")).first()[0]
     if last is None:
         return None
@@ -321,6 +307,8 @@ def fit_mlp(
     for i, c in enumerate(features):
         stats_aggs += [F.avg(c).alias(f"_m{i}"), F.stddev_pop(c).alias(f"_s{i}")]
     stats = examples.groupBy(*group_cols).agg(*stats_aggs).collect()
+    if not any(r["_n"] for r in stats):
+        raise ValueError("there are no rows to train on")
     keys = [group_key(tuple(r[c] for c in group_cols)) for r in stats]
     norm: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     if standardize:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -16,18 +18,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     library never invents a machine-local folder.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-            "spark.checkpoint.dir", None
-        )
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
         if not folder:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-            )
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         sc.setCheckpointDir(folder)
-        folder = sc.getCheckpointDir() or folder
-    return folder.rstrip("/")
+    # Spark keeps its own checkpoints in a new subfolder for each session; progress must outlive it.
+    return (folder or sc.getCheckpointDir().rsplit("/", 1)[0]).rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,3 +47,18 @@ def stable_folder(spark: SparkSession, purpose: str, *inputs) -> str:
     key = hashlib.sha1(repr(inputs).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/tollcast/{purpose}-{key}"
 
+
+def files_key(table: DataFrame) -> tuple:
+    """Identifies the stored files that ``table`` reads, by path, size and time of change."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The parquet files at ``path``, or no rows if the path does not exist; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -45,7 +45,7 @@ _SP = r"\s*"
 _TIME = r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
 _DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _NUM = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
-PASS_LINE = rf"^{_SP}{_TIME}{_SP},{_SP}([0-9]+){_SP},{_SP}([01]){_SP}(?:,.*)?$"
+PASS_LINE = rf"^{_SP}{_TIME}{_SP},{_SP}([0-9]+){_SP},{_SP}([01]){_SP}(?:,(?s:.*))?$"
 VOLUME_LINE = rf"^{_SP}([0-9]+){_SP},{_SP}\[?{_TIME}\|\|{_TIME}\)?{_SP},{_SP}([01]){_SP},{_SP}([0-9]+){_SP}$"
 WEATHER_LINE = rf"^{_SP}{_DATE}{_SP},{_SP}([0-9]+){_SP}(?:,[^,]*){{7}}$"
 FEATURE_LINE = rf"^{_SP}{_NUM}{_SP}" + rf",{_SP}{_NUM}{_SP}" * 10 + "$"

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from tollcast.operators.mlp import NetSpec
 from tollcast.sources.tables import read_table
 
-# Largest model the loader accepts, in weights: a guard before collecting.
-MAX_WEIGHTS = 100_000
-
 
 @dataclass
 class StoredModel:
@@ -37,16 +34,14 @@ def load_model(spark: SparkSession, folder: str, model_id: int) -> StoredModel:
     if row is None:
         raise KeyError(f"no stored model {model_id}")
     spec = NetSpec.of(len(row.feature_names), row.hidden_sizes, row.hidden_activation)
-    if spec.n_weights > MAX_WEIGHTS:
-        raise ValueError(f"model {model_id} has {spec.n_weights} weights, more than {MAX_WEIGHTS}")
-    rows = (
+    stored = (
         read_table(spark, folder, "net_weights")
         .filter(F.col("model_id") == model_id)
         .select("layer", "neuron", "input_index", "weight")
         .distinct()
-        .limit(spec.n_weights + 1)
-        .collect()
     )
+    # Only a model of the expected size is brought to the Spark driver.
+    rows = stored.collect() if stored.count() == spec.n_weights else []
     got = {(r.layer, r.neuron, r.input_index): r.weight for r in rows}
     index = spec.index()
     if len(rows) != len(got) or set(got) != set(index):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,10 +19,18 @@ def write_table(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def plain_decimal(name: str) -> Column:
+    """A double as text without an exponent, so ``5.0E-4`` becomes ``0.0005``."""
+    text = F.col(name).cast("string")
+    written_out = F.regexp_replace(F.col(name).cast("decimal(38,25)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), written_out).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, header: bool) -> None:
-    """Plain CSV: no quotes, no escapes, numbers as Spark prints them."""
+    """Plain CSV: no quotes, no escapes, decimals written out at full precision."""
     (
-        df.write.mode("overwrite")
+        df.select(*(plain_decimal(c).alias(c) if kind == "double" else F.col(c) for c, kind in df.dtypes))
+        .write.mode("overwrite")
         .option("header", str(header).lower())
         .option("quoteAll", "false")
         .option("quote", "")

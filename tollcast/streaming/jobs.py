@@ -10,23 +10,31 @@ from tollcast.operators.features import FEATURE_TABLE, join_weather, previous_da
 from tollcast.operators.mlp import predict_columns
 from tollcast.operators.weather import repair_nearest
 from tollcast.plans.models import forecasts_from
-from tollcast.session import cut_lineage, stable_folder
+from tollcast.session import cut_lineage, files_key, read_if_written, stable_folder
 from tollcast.sources.models import load_model
 from tollcast.sources.tables import read_passes, read_weather
 from tollcast.streaming.upsert import merge_daily_batches
-from tollcast.streaming.windows import final_volumes, run_window_stream
+from tollcast.streaming.windows import final_volumes, run_window_stream, windows_at_end
 
 HOUR = 3600
-# The stored pass records, read as the files of an arriving stream.
-PASS_FILES = "toll_passes.parquet"
+
+
+def _pass_files(folder: str) -> str:
+    """The stored pass records as the source of a stream; the pattern matches a single file and a folder of them."""
+    return f"{folder.rstrip('/')}/toll_passes.parque[t]"
+
+
+def _state_folder(spark: SparkSession, job: str, folder: str, *settings) -> str:
+    """Where a job keeps its progress on the files that the table has now; changed files start afresh."""
+    return stable_folder(spark, job, folder, files_key(read_passes(spark, folder)), *settings)
 
 
 def stream_window_volumes(
     spark: SparkSession, folder: str, lateness_hours: float = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Window volumes counted continuously from arriving pass records, dropping records later than the lateness."""
-    root = output_dir or stable_folder(spark, "stream_window_volumes", folder, lateness_hours)
-    paths = run_window_stream(spark, folder, root, int(lateness_hours * HOUR), file_pattern=PASS_FILES)
+    root = output_dir or _state_folder(spark, "stream_window_volumes", folder, lateness_hours)
+    paths = run_window_stream(spark, _pass_files(folder), root, int(lateness_hours * HOUR))
     return final_volumes(spark, paths)
 
 
@@ -34,16 +42,14 @@ def stream_distinct_window_volumes(
     spark: SparkSession, folder: str, lateness_hours: float = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Streaming window volumes in which a re-delivered record counts only on its first qualifying arrival."""
-    root = output_dir or stable_folder(spark, "stream_distinct_window_volumes", folder, lateness_hours)
-    paths = run_window_stream(
-        spark, folder, root, int(lateness_hours * HOUR), distinct=True, file_pattern=PASS_FILES
-    )
+    root = output_dir or _state_folder(spark, "stream_distinct_window_volumes", folder, lateness_hours)
+    paths = run_window_stream(spark, _pass_files(folder), root, int(lateness_hours * HOUR), distinct=True)
     return final_volumes(spark, paths)
 
 
 def upsert_window_volumes(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The volume table kept current by merging each day's arriving records, late ones included."""
-    root = output_dir or stable_folder(spark, "upsert_window_volumes", folder)
+    root = output_dir or _state_folder(spark, "upsert_window_volumes", folder)
     return merge_daily_batches(spark, read_passes(spark, folder), root)
 
 
@@ -72,6 +78,10 @@ def _merge_carry(old: DataFrame, new: DataFrame, partition: list[str]) -> DataFr
     )
 
 
+SERIES_KEY = ["tollgate_id", "direction"]
+SLOT_KEY = [*SERIES_KEY, "window_hour", "window_minute"]
+
+
 class ForecastBatches:
     """``foreachBatch`` handler forecasting the windows a batch of final volumes makes available.
 
@@ -92,15 +102,25 @@ class ForecastBatches:
     def _carry(self, spark: SparkSession, kind: str, batch_id: int, schema: str) -> DataFrame:
         if batch_id == 0:
             return spark.createDataFrame([], schema)
-        try:
-            return spark.read.parquet(f"{self.out}/carry_{kind}/batch={batch_id - 1}")
-        except Exception:
-            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.out}/carry_{kind}/batch={batch_id - 1}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        series = ["tollgate_id", "direction"]
-        slot = [*series, "window_hour", "window_minute"]
+        scaled, last_series, last_slot = self._forecast(batch, batch_id, f"{self.out}/forecasts/batch={batch_id}")
+        _merge_carry(last_series, _last_values(scaled, SERIES_KEY, previous_window_order()), SERIES_KEY).write.mode(
+            "overwrite"
+        ).parquet(f"{self.out}/carry_series/batch={batch_id}")
+        _merge_carry(last_slot, _last_values(scaled, SLOT_KEY, previous_day_order()), SLOT_KEY).write.mode(
+            "overwrite"
+        ).parquet(f"{self.out}/carry_slot/batch={batch_id}")
+
+    def at_end(self, batch: DataFrame) -> None:
+        """Forecast the windows still open at the end of a run; the next run replaces these forecasts."""
+        carried = read_if_written(batch.sparkSession, f"{self.out}/carry_series", "batch int").agg(F.max("batch")).first()[0]
+        self._forecast(batch, 0 if carried is None else carried + 1, f"{self.out}/at_end")
+
+    def _forecast(self, batch: DataFrame, batch_id: int, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Write the batch's forecasts; return its scaled rows and the values carried from earlier batches."""
+        spark, series, slot = batch.sparkSession, SERIES_KEY, SLOT_KEY
         last_series = self._carry(spark, "series", batch_id, "tollgate_id int, direction int, last_volume double")
         last_slot = self._carry(
             spark, "slot", batch_id,
@@ -113,13 +133,8 @@ class ForecastBatches:
         lagged = _carry_lag(lagged, slot, previous_day_order(), "prev_day_volume", last_slot)
         rows = lagged.select(*FEATURE_TABLE, "window_end", "observed_volume").na.drop("any", subset=list(FEATURE_TABLE))
         scored = predict_columns(rows, self.model.spec, self.model.weights, self.model.features)
-        forecasts_from(scored, self.model.volume_range).write.mode("overwrite").parquet(f"{self.out}/forecasts/batch={batch_id}")
-        _merge_carry(last_series, _last_values(scaled, series, previous_window_order()), series).write.mode(
-            "overwrite"
-        ).parquet(f"{self.out}/carry_series/batch={batch_id}")
-        _merge_carry(last_slot, _last_values(scaled, slot, previous_day_order()), slot).write.mode(
-            "overwrite"
-        ).parquet(f"{self.out}/carry_slot/batch={batch_id}")
+        forecasts_from(scored, self.model.volume_range).write.mode("overwrite").parquet(path)
+        return scaled, last_series, last_slot
 
 
 def streaming_forecast(
@@ -134,8 +149,8 @@ def streaming_forecast(
     The window count writes each micro-batch's final windows as one file, so
     every forecast batch holds whole, time-ordered sets of windows.
     """
-    root = output_dir or stable_folder(spark, "streaming_forecast", folder, model_id)
-    paths = run_window_stream(spark, folder, f"{root}/volumes", 2 * HOUR, file_pattern=PASS_FILES)
+    root = output_dir or _state_folder(spark, "streaming_forecast", folder, model_id)
+    paths = run_window_stream(spark, _pass_files(folder), f"{root}/volumes", 2 * HOUR)
     final_schema = "tollgate_id int, direction int, window_start timestamp_ntz, volume bigint"
     reader = spark.readStream.schema(final_schema)
     if max_files_per_trigger:
@@ -149,7 +164,10 @@ def streaming_forecast(
         .start()
     )
     query.awaitTermination()
-    out = spark.read.parquet(f"{root}/forecast_state/forecasts")
+    handler.at_end(windows_at_end(spark, paths))
+    last = spark.read.parquet(f"{root}/forecast_state/at_end")
+    closed = read_if_written(spark, f"{root}/forecast_state/forecasts", last.schema)
+    out = closed.select(*last.columns).unionByName(last)
     return out.select("tollgate_id", "direction", "window_start", "window_end", "volume", "forecast")
 
 

@@ -5,8 +5,8 @@ counts per window to a delta partition named by the batch date (overwritten
 on a rerun, so applying a batch twice changes nothing), then rebuilds only the
 window dates the batch touched from all deltas of those dates.  The table is
 partitioned by window date, so a batch rewrites a few partitions, never the
-whole table.  The applied batches are exactly the delta partitions present,
-so a restart resumes at the first batch not yet applied.
+whole table.  A batch is marked as applied only after its window dates are
+rebuilt, so a restart redoes a batch that was stopped halfway.
 """
 
 from __future__ import annotations
@@ -16,27 +16,31 @@ from pyspark.sql import functions as F
 
 from tollcast.functions.time import add_minutes
 from tollcast.operators.passes import SERIES, valid_passes, window_counts
+from tollcast.session import read_if_written
 
 KEY = (*SERIES, "window_start")
 
 
 def applied_batches(spark: SparkSession, root: str) -> set:
-    try:
-        rows = spark.read.parquet(f"{root}/deltas").select("batch_date").distinct().collect()
-    except Exception:
-        return set()
-    return {r.batch_date for r in rows}
+    return {r.applied for r in read_if_written(spark, f"{root}/applied", "applied date").collect()}
 
 
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_date) -> None:
     """Merge one batch of pass records into the volume table (idempotent)."""
     counts = window_counts(valid_passes(batch)).select(
-        *KEY, "volume", F.to_date("window_start").alias("window_date"), F.lit(batch_date).alias("batch_date")
+        *KEY, "volume", F.to_date("window_start").alias("window_date")
     )
-    counts.write.mode("overwrite").parquet(f"{root}/deltas/batch_date={batch_date.isoformat()}")
-    touched = [r.window_date for r in counts.select("window_date").distinct().collect()]
-    if not touched:
-        return
+    delta = f"{root}/deltas/batch_date={batch_date.isoformat()}"
+    counts.write.mode("overwrite").parquet(delta)
+    touched = [r.window_date for r in spark.read.schema("window_date date").parquet(delta).distinct().collect()]
+    if touched:
+        _rebuild(spark, root, touched)
+    done = spark.createDataFrame([(batch_date,)], "applied date")
+    done.coalesce(1).write.mode("overwrite").parquet(f"{root}/applied/batch={batch_date.isoformat()}")
+
+
+def _rebuild(spark: SparkSession, root: str, touched: list) -> None:
+    """Replace the volumes of the given window dates by the sums of all deltas."""
     deltas = spark.read.parquet(f"{root}/deltas").filter(F.col("window_date").isin(touched))
     rebuilt = deltas.groupBy(*KEY, "window_date").agg(
         F.sum("volume").cast("bigint").alias("volume"), F.max("batch_date").alias("last_batch")

@@ -27,6 +27,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 
 from tollcast.functions.time import add_minutes, seconds_between, window_start
 from tollcast.operators.passes import SERIES, is_valid_pass
+from tollcast.session import read_if_written
 
 # Columns of arriving pass records the stream reads, with their types.
 PASS_STREAM_SCHEMA = StructType(
@@ -64,6 +65,10 @@ class StreamPaths:
     def progress(self, batch) -> str:
         return f"{self.root}/progress/batch={batch}"
 
+    @property
+    def at_end(self) -> str:
+        return f"{self.root}/at_end"
+
     def late(self, batch) -> str:
         return f"{self.root}/late/batch={batch}"
 
@@ -72,28 +77,15 @@ class StreamPaths:
 
 
 def read_pass_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, file_pattern: str | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Pass records arriving as parquet files in the folder ``path``, with an explicit schema.
-
-    ``file_pattern`` keeps only matching file names (for a folder that also
-    holds other tables); files are taken oldest first.
-    """
+    """Pass records arriving as parquet files in the folder ``path``, with an explicit schema; oldest files first."""
     reader = spark.readStream.schema(PASS_STREAM_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _with_delay(df: DataFrame) -> DataFrame:
     return df.withColumn("_delay", seconds_between("pass_time", "received_at"))
 
@@ -114,9 +106,11 @@ class WindowCounter:
                 spark.createDataFrame([], "pass_id bigint, expires_at timestamp_ntz"),
             )
         prev = batch_id - 1
-        open_counts = _read_or_empty(spark, self.paths.open_windows(prev), COUNT_SCHEMA)
-        progress = _read_or_empty(spark, self.paths.progress(prev), "max_received timestamp_ntz").first()
-        seen = _read_or_empty(spark, self.paths.seen(prev), "pass_id bigint, expires_at timestamp_ntz")
+        open_counts = spark.read.schema(COUNT_SCHEMA).parquet(self.paths.open_windows(prev))
+        progress = spark.read.schema("max_received timestamp_ntz").parquet(self.paths.progress(prev)).first()
+        seen = spark.createDataFrame([], "pass_id bigint, expires_at timestamp_ntz")
+        if self.distinct:
+            seen = spark.read.schema(seen.schema).parquet(self.paths.seen(prev))
         return open_counts, (progress.max_received if progress else None), seen
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -171,31 +165,37 @@ class WindowCounter:
 
 def last_batch(spark: SparkSession, paths: StreamPaths) -> int | None:
     """Id of the last batch whose progress was written, or None before the first batch."""
-    try:
-        ids = spark.read.parquet(f"{paths.root}/progress").select("batch").distinct().collect()
-    except Exception:
-        return None
-    return max((r.batch for r in ids), default=None)
+    progress = read_if_written(spark, f"{paths.root}/progress", "max_received timestamp_ntz, batch int")
+    return progress.agg(F.max("batch")).first()[0]
+
 
+def flush(spark: SparkSession, paths: StreamPaths, finish: bool = True) -> None:
+    """End of a run: with ``finish`` the windows still open count as final until the next run.
 
-def flush(spark: SparkSession, paths: StreamPaths) -> None:
-    """End of a bounded run: the windows still open are final; emit them once (idempotent)."""
+    They are kept apart from the windows that the stream closed and replaced by
+    every run, since later records can still add to them.
+    """
     last = last_batch(spark, paths)
-    if last is None:
-        return
-    still_open = _read_or_empty(spark, paths.open_windows(last), COUNT_SCHEMA)
-    still_open.coalesce(1).write.mode("overwrite").parquet(paths.final("end"))
+    if last is not None:
+        still_open = spark.read.schema(COUNT_SCHEMA).parquet(paths.open_windows(last)).where(F.lit(finish))
+        still_open.coalesce(1).write.mode("overwrite").parquet(paths.at_end)
+
+
+def windows_at_end(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Windows that were still open when the last run finished."""
+    return read_if_written(spark, paths.at_end, COUNT_SCHEMA)
 
 
 def final_volumes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Every emitted window with its end time, read from the volume table."""
-    emitted = _read_or_empty(spark, f"{paths.root}/final", COUNT_SCHEMA + ", batch string")
+    closed = read_if_written(spark, f"{paths.root}/final", COUNT_SCHEMA)
+    emitted = closed.select(*KEY, "volume").unionByName(windows_at_end(spark, paths))
     return emitted.select(*KEY, add_minutes("window_start", 20).alias("window_end"), "volume")
 
 
 def dropped_late_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The side output: valid records dropped for arriving too late, per plaza."""
-    late = _read_or_empty(spark, f"{paths.root}/late", "tollgate_id int, late_rows bigint, batch int")
+    late = read_if_written(spark, f"{paths.root}/late", "tollgate_id int, late_rows bigint, batch int")
     return late.groupBy("tollgate_id").agg(F.sum("late_rows").alias("late_rows"))
 
 
@@ -207,7 +207,6 @@ def run_window_stream(
     distinct: bool = False,
     max_files_per_trigger: int | None = None,
     finish: bool = True,
-    file_pattern: str | None = None,
 ) -> StreamPaths:
     """Run the streaming count over everything available at ``source``, then stop.
 
@@ -216,7 +215,7 @@ def run_window_stream(
     ``finish`` the windows still open at the end are emitted too.
     """
     paths = StreamPaths(root.rstrip("/"))
-    stream = read_pass_stream(spark, source, max_files_per_trigger, file_pattern)
+    stream = read_pass_stream(spark, source, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(WindowCounter(paths, lateness_seconds, distinct))
         .option("checkpointLocation", paths.checkpoint)
@@ -224,6 +223,5 @@ def run_window_stream(
         .start()
     )
     query.awaitTermination()
-    if finish:
-        flush(spark, paths)
+    flush(spark, paths, finish)
     return paths
