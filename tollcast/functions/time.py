@@ -37,6 +37,11 @@ def seconds_between(start, end) -> Column:
     return F.timestamp_diff("SECOND", _col(start), _col(end))
 
 
+def seconds_between_up(start, end) -> Column:
+    """Seconds from ``start`` to ``end``, a started second counting whole."""
+    return F.ceil(F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000)).cast("bigint")
+
+
 def window_label(start, end) -> Column:
     """``START||END`` with both times as ``yyyy-MM-dd HH:mm:ss``."""
     return F.concat(

@@ -102,9 +102,15 @@ def feature_table(
     )
 
 
-def fitted_ranges(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
-    """Ranges fitted on the joined rows of a period (all rows by default)."""
-    return fit_ranges(joined_rows(spark, folder).filter(in_period("window_start", start, end)))
+def ranges_and_features(spark: SparkSession, folder: str, end=None) -> tuple[DataFrame, DataFrame]:
+    """Ranges fitted on the joined rows before ``end`` (all by default), and all feature rows scaled with them.
+
+    The feature rows keep ``window_end`` and the unscaled ``observed_volume``.
+    Both come from the same stored join, so the passes are counted once.
+    """
+    joined = joined_rows(spark, folder).withColumn("observed_volume", F.col("volume"))
+    ranges = cut_lineage(fit_ranges(joined.filter(in_period("window_start", end=end))))
+    return ranges, cut_lineage(feature_rows(scale(joined, ranges), keep=("window_end", "observed_volume")))
 
 
 def volume_weather_join(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tollcast.operators.features import FEATURES, SERIES
+from tollcast.operators.features import FEATURE_TABLE, FEATURES, SERIES
 from tollcast.operators.mlp import (
     NetSpec,
     group_key,
@@ -25,9 +25,9 @@ from tollcast.operators.mlp import (
     weights_frame,
 )
 from tollcast.plans.volumes import WINDOW_VOLUMES_SQL
-from tollcast.plans.features import CUTOFF, features_sql, assign_split, feature_table, fitted_ranges, in_period
+from tollcast.plans.features import CUTOFF, features_sql, assign_split, feature_table, in_period, ranges_and_features
 from tollcast.session import run_folder
-from tollcast.sources.models import StoredModel, load_model
+from tollcast.sources.models import StoredModel, load_model, store_model
 from tollcast.sources.tables import read_table
 from tollcast.sources.writers import write_table
 
@@ -192,9 +192,14 @@ def forecasts_from(scored: DataFrame, volume_range: tuple[float, float]) -> Data
     )
 
 
-def forecast_volumes(spark: SparkSession, folder: str, model_id: int = 1, output_dir: str | None = None) -> DataFrame:
-    """The product: predicted vehicles per plaza, direction and window from a stored model, one step ahead."""
-    model = load_model(spark, folder, model_id)
+def forecast_volumes(
+    spark: SparkSession, folder: str, model_id: int = 1, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """The product: predicted vehicles per plaza, direction and window from a stored model, one step ahead.
+
+    The model tables are read from ``models_dir`` where it is given, else from ``folder``.
+    """
+    model = load_model(spark, models_dir or folder, model_id)
     rows = model_feature_rows(spark, folder, model, keep=("window_end", "observed_volume"))
     scored = predict_columns(rows, model.spec, model.weights, model.features)
     out = forecasts_from(scored, model.volume_range).select(*SERIES, "window_start", "window_end", "volume", "forecast")
@@ -452,10 +457,8 @@ def _train(rows: DataFrame, hidden=(3, 3), activation="logistic", steps=TRAIN_ST
     )
 
 
-def _write_report(spark, output_dir, name, df):
-    if output_dir is not None:
-        return write_table(df, f"{output_dir}/{name}")
-    return df
+def _net_name(spec: NetSpec) -> str:
+    return "-".join(map(str, spec.sizes[1:-1])) + f" {spec.activation}"
 
 
 def train_mlp(
@@ -464,11 +467,12 @@ def train_mlp(
 ) -> DataFrame:
     """Train a network on the period before ``cutoff`` and return its weights in the stored layout.
 
-    With ``output_dir`` it writes the weights table and a report of train and
-    test half squared error.  Progress is saved in ``state_dir`` (a fresh
+    With ``output_dir`` it writes the weights table, a report of train and
+    test half squared error, and under ``models`` the model tables of
+    ``folder`` with this network added, ready for :func:`load_model`.  Progress is saved in ``state_dir`` (a fresh
     folder under the checkpoint folder by default) so a stopped run resumes.
     """
-    f = feature_table(spark, folder)
+    ranges, f = ranges_and_features(spark, folder)
     train = f.filter(in_period("window_start", end=cutoff))
     fit = _train(train, hidden, activation, steps, state_dir=state_dir)
     w = fit.weights[group_key(())]
@@ -480,6 +484,7 @@ def train_mlp(
             F.count(F.lit(1)).alias("rows"), (F.sum(d * d) / (2 * F.count(F.lit(1)))).alias("half_mse")
         )
         write_table(report, f"{output_dir}/train_report")
+        store_model(spark, folder, f"{output_dir}/models", _net_name(fit.spec), fit.spec, w, FEATURES, LABEL, ranges)
         return write_table(weights, f"{output_dir}/weights")
     return weights
 
@@ -552,8 +557,8 @@ def train_mlp_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_report(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Train on 80% of feature rows (seeded exact split) and report error on both parts."""
-    ranges = fitted_ranges(spark, folder)
-    split = assign_split(feature_table(spark, folder, ranges=ranges))
+    ranges, rows = ranges_and_features(spark, folder)
+    split = assign_split(rows.select(*FEATURE_TABLE))
     fit = _train(split.filter(F.col("split") == "train"))
     w = fit.weights[group_key(())]
     scored = predict_columns(split, fit.spec, w, FEATURES)
@@ -564,16 +569,41 @@ def holdout_report(spark: SparkSession, folder: str, output_dir: str | None = No
     return report
 
 
+def period_model(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> tuple[StoredModel, DataFrame]:
+    """A network trained and scaled on the period before ``cutoff``, not stored yet, and all feature rows."""
+    ranges, f = ranges_and_features(spark, folder, cutoff)
+    fit = _train(f.filter(in_period("window_start", end=cutoff)))
+    weights = fit.weights[group_key(())]
+    return StoredModel(0, _net_name(fit.spec), fit.spec, weights, FEATURES, LABEL, ranges, _volume_range(ranges)), f
+
+
+def train_store_forecast(spark: SparkSession, folder: str, cutoff: str = CUTOFF, output_dir: str | None = None) -> DataFrame:
+    """Train on the period before ``cutoff``, store the network beside the earlier ones and forecast the rest with it.
+
+    ``models`` under ``output_dir`` (a new folder for each run by default)
+    holds the model tables, ``forecasts`` the result.  The forecast uses the
+    network as it is read back from these tables.
+    """
+    root = output_dir or run_folder(spark, "train_store_forecast")
+    trained, f = period_model(spark, folder, cutoff)
+    model_id = store_model(
+        spark, folder, f"{root}/models", trained.name, trained.spec, trained.weights, FEATURES, LABEL, trained.ranges
+    )
+    model = load_model(spark, f"{root}/models", model_id)
+    scored = predict_columns(f.filter(in_period("window_start", start=cutoff)), model.spec, model.weights, model.features)
+    out = forecasts_from(scored, model.volume_range).withColumn("model_id", F.lit(model_id).cast("bigint"))
+    return write_table(
+        out.select(*SERIES, "window_start", "window_end", "model_id", "volume", "forecast"), f"{root}/forecasts"
+    )
+
+
 def test_period_evaluation(spark: SparkSession, folder: str, cutoff: str = CUTOFF, output_dir: str | None = None) -> DataFrame:
     """Train before ``cutoff`` and test after it, scaling both with ranges fitted on the training period."""
-    ranges = fitted_ranges(spark, folder, end=cutoff)
-    f = feature_table(spark, folder, ranges=ranges).withColumn("part", _cutoff_part(cutoff))
-    fit = _train(f.filter(F.col("part") == "train"))
-    w = fit.weights[group_key(())]
-    scored = predict_columns(f, fit.spec, w, FEATURES)
-    report = _errors(scored, "part", _volume_range(ranges)).select("part", "rows", "half_mse", "mape")
+    model, f = period_model(spark, folder, cutoff)
+    scored = predict_columns(f.withColumn("part", _cutoff_part(cutoff)), model.spec, model.weights, model.features)
+    report = _errors(scored, "part", model.volume_range).select("part", "rows", "half_mse", "mape")
     if output_dir is not None:
-        write_table(weights_frame(spark, fit.spec, w), f"{output_dir}/weights")
+        write_table(weights_frame(spark, model.spec, model.weights), f"{output_dir}/weights")
         return write_table(report, f"{output_dir}/test_period_report")
     return report
 
@@ -588,8 +618,8 @@ COMPARED_NETWORKS = (
 
 def compare_models(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
     """Test error of the mean, a linear regression and three network shapes on the same periods."""
-    ranges = fitted_ranges(spark, folder)
-    f = feature_table(spark, folder, ranges=ranges).withColumn("part", _cutoff_part(cutoff))
+    ranges, f = ranges_and_features(spark, folder)
+    f = f.withColumn("part", _cutoff_part(cutoff))
     train = f.filter(F.col("part") == "train")
     test = f.filter(F.col("part") == "test")
     vr = _volume_range(ranges)

@@ -15,7 +15,9 @@ from tollcast.operators.weather import (
     sentinel_runs,
     slot_conflicts,
 )
+from tollcast.session import read_if_written, run_folder
 from tollcast.sources.tables import MEASURES, read_weather
+from tollcast.sources.writers import write_table
 
 # Measures drawn as box plots (precipitation is not).
 BOX_MEASURES = ("pressure", "sea_pressure", "wind_direction", "wind_speed", "temperature", "rel_humidity")
@@ -230,9 +232,31 @@ FROM weather_obs w GROUP BY obs_date, obs_hour HAVING count(*) > 1
 """
 
 
-def latest_weather_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """One current reading per date and hour: the latest issued wins; disagreeing ties are conflicts."""
-    return merge_latest(read_weather(spark, folder))
+def merge_delivery(delivery: DataFrame, table_dir: str) -> DataFrame:
+    """Merge delivered readings into the reading table kept in ``table_dir`` and return the table.
+
+    Every merge writes a new version and then marks it as complete, so a merge
+    that was stopped leaves the earlier version in force and can be repeated.
+    Merging the same readings again, in any order or split, changes nothing.
+    """
+    spark = delivery.sparkSession
+    latest = read_if_written(spark, f"{table_dir}/complete", "version int").agg(F.max("version")).first()[0]
+    current = merge_latest(delivery)
+    if latest is not None:
+        stored = spark.read.parquet(f"{table_dir}/readings/version={latest}")
+        current = merge_latest(stored.unionByName(current))
+    version = 0 if latest is None else latest + 1
+    merged = write_table(current, f"{table_dir}/readings/version={version}")
+    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(f"{table_dir}/complete")
+    return merged
+
+
+def latest_weather_readings(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """One current reading per date and hour: the latest issued wins; disagreeing ties are conflicts.
+
+    The stored readings are merged into the table in ``table_dir``, a new one by default.
+    """
+    return merge_delivery(read_weather(spark, folder), table_dir or run_folder(spark, "latest_weather_readings"))
 
 
 LATEST_WEATHER_READINGS_SQL = """

@@ -2,20 +2,31 @@
 
 A model's parameters are small (tens to hundreds of numbers), so loading one
 collects them to the Spark driver, where they become literals of the scoring
-expressions.  Every expected weight must be present exactly once.
+expressions.  Every expected weight must be present exactly once.  A trained
+model is stored by writing the three tables anew with its rows added.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollcast.operators.mlp import NetSpec
+from tollcast.operators.mlp import NetSpec, weights_frame
+from tollcast.session import read_if_written
 from tollcast.sources.tables import read_table
 
+MODEL_SCHEMA = (
+    "model_id bigint, model_name string, hidden_activation string, hidden_sizes array<int>, "
+    "feature_names array<string>, label_name string, trained_at timestamp_ntz"
+)
+WEIGHT_SCHEMA = "model_id bigint, layer int, neuron int, input_index int, weight double"
+SCALING_SCHEMA = "model_id bigint, column_name string, min_value double, max_value double"
+
 
 @dataclass
 class StoredModel:
@@ -60,3 +71,38 @@ def load_model(spark: SparkSession, folder: str, model_id: int) -> StoredModel:
         model_id, row.model_name, spec, weights, tuple(row.feature_names), row.label_name, ranges,
         (vol.min_value, vol.max_value),
     )
+
+
+def store_model(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str,
+    name: str,
+    spec: NetSpec,
+    weights: np.ndarray,
+    features: Sequence[str],
+    label: str,
+    ranges: DataFrame,
+) -> int:
+    """Write the model tables of ``folder`` and one more model to ``output_dir``; return the new model's id.
+
+    ``ranges`` holds ``column_name``, ``min_value`` and ``max_value``.  Earlier
+    models stay as they are; a folder without model tables counts as having
+    none.  ``output_dir`` must be another folder than ``folder``.
+    """
+    base = folder.rstrip("/")
+    if base == output_dir.rstrip("/"):
+        raise ValueError("the model tables cannot be written over the ones that are being read")
+    schemas = {"net_models": MODEL_SCHEMA, "net_weights": WEIGHT_SCHEMA, "net_scaling": SCALING_SCHEMA}
+    stored = {table: read_if_written(spark, f"{base}/{table}.parquet", schema) for table, schema in schemas.items()}
+    model_id = (stored["net_models"].agg(F.max("model_id")).first()[0] or 0) + 1
+    trained_at = _dt.datetime.now().replace(microsecond=0)
+    model = (model_id, name, spec.activation, list(spec.sizes[1:-1]), list(features), label, trained_at)
+    new = {
+        "net_models": spark.createDataFrame([model], MODEL_SCHEMA),
+        "net_weights": weights_frame(spark, spec, weights).withColumn("model_id", F.lit(model_id).cast("bigint")),
+        "net_scaling": ranges.select(F.lit(model_id).cast("bigint").alias("model_id"), "column_name", "min_value", "max_value"),
+    }
+    for table, rows in stored.items():
+        rows.unionByName(new[table]).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{table}.parquet")
+    return model_id

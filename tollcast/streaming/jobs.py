@@ -19,12 +19,12 @@ from tollcast.streaming.windows import final_volumes, run_window_stream, windows
 HOUR = 3600
 
 
-def _pass_files(folder: str) -> str:
+def pass_files(folder: str) -> str:
     """The stored pass records as the source of a stream; the pattern matches a single file and a folder of them."""
     return f"{folder.rstrip('/')}/toll_passes.parque[t]"
 
 
-def _state_folder(spark: SparkSession, job: str, folder: str, *settings) -> str:
+def state_folder(spark: SparkSession, job: str, folder: str, *settings) -> str:
     """Where a job keeps its progress on the files that the table has now; changed files start afresh."""
     return stable_folder(spark, job, folder, files_key(read_passes(spark, folder)), *settings)
 
@@ -33,8 +33,8 @@ def stream_window_volumes(
     spark: SparkSession, folder: str, lateness_hours: float = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Window volumes counted continuously from arriving pass records, dropping records later than the lateness."""
-    root = output_dir or _state_folder(spark, "stream_window_volumes", folder, lateness_hours)
-    paths = run_window_stream(spark, _pass_files(folder), root, int(lateness_hours * HOUR))
+    root = output_dir or state_folder(spark, "stream_window_volumes", folder, lateness_hours)
+    paths = run_window_stream(spark, pass_files(folder), root, int(lateness_hours * HOUR))
     return final_volumes(spark, paths)
 
 
@@ -42,14 +42,14 @@ def stream_distinct_window_volumes(
     spark: SparkSession, folder: str, lateness_hours: float = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Streaming window volumes in which a re-delivered record counts only on its first qualifying arrival."""
-    root = output_dir or _state_folder(spark, "stream_distinct_window_volumes", folder, lateness_hours)
-    paths = run_window_stream(spark, _pass_files(folder), root, int(lateness_hours * HOUR), distinct=True)
+    root = output_dir or state_folder(spark, "stream_distinct_window_volumes", folder, lateness_hours)
+    paths = run_window_stream(spark, pass_files(folder), root, int(lateness_hours * HOUR), distinct=True)
     return final_volumes(spark, paths)
 
 
 def upsert_window_volumes(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The volume table kept current by merging each day's arriving records, late ones included."""
-    root = output_dir or _state_folder(spark, "upsert_window_volumes", folder)
+    root = output_dir or state_folder(spark, "upsert_window_volumes", folder)
     return merge_daily_batches(spark, read_passes(spark, folder), root)
 
 
@@ -149,8 +149,8 @@ def streaming_forecast(
     The window count writes each micro-batch's final windows as one file, so
     every forecast batch holds whole, time-ordered sets of windows.
     """
-    root = output_dir or _state_folder(spark, "streaming_forecast", folder, model_id)
-    paths = run_window_stream(spark, _pass_files(folder), f"{root}/volumes", 2 * HOUR)
+    root = output_dir or state_folder(spark, "streaming_forecast", folder, model_id)
+    paths = run_window_stream(spark, pass_files(folder), f"{root}/volumes", 2 * HOUR)
     final_schema = "tollgate_id int, direction int, window_start timestamp_ntz, volume bigint"
     reader = spark.readStream.schema(final_schema)
     if max_files_per_trigger:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
-from tollcast.functions.time import add_minutes, seconds_between, window_start
+from tollcast.functions.time import add_minutes, seconds_between_up, window_start
 from tollcast.operators.passes import SERIES, is_valid_pass
 from tollcast.session import read_if_written
 
@@ -86,8 +86,8 @@ def read_pass_stream(
     return reader.parquet(path)
 
 
-def _with_delay(df: DataFrame) -> DataFrame:
-    return df.withColumn("_delay", seconds_between("pass_time", "received_at"))
+def with_delay(df: DataFrame) -> DataFrame:
+    return df.withColumn("_delay", seconds_between_up("pass_time", "received_at"))
 
 
 class WindowCounter:
@@ -116,7 +116,7 @@ class WindowCounter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         open_counts, max_received, seen = self._previous(spark, batch_id)
-        rows = _with_delay(batch.filter(is_valid_pass()))
+        rows = with_delay(batch.filter(is_valid_pass()))
         qualifying = rows.filter(F.col("_delay") <= self.lateness)
         late = rows.filter(F.col("_delay") > self.lateness)
         late.groupBy("tollgate_id").agg(F.count(F.lit(1)).alias("late_rows")).write.mode("overwrite").parquet(
