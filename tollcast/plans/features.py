@@ -329,8 +329,10 @@ SELECT {_FEATURE_COLUMNS} FROM l2 WHERE {_NOT_NULL}
 )
 
 
-def split_key(seed: int):
-    """Text hashed to place a row: the seed and the row's key values."""
+def split_key(seed: int, key=None):
+    """Text hashed to place a row: the seed and the row's key values, or those of the columns ``key``."""
+    if key is not None:
+        return F.concat_ws("|", F.lit(str(seed)), *[F.col(c).cast("string") for c in key])
     return F.concat_ws(
         "|",
         F.lit(str(seed)),
@@ -341,7 +343,7 @@ def split_key(seed: int):
     )
 
 
-def assign_split(features: DataFrame, fraction: float = 0.8, seed: int = 42) -> DataFrame:
+def assign_split(features: DataFrame, fraction: float = 0.8, seed: int = 42, key=None) -> DataFrame:
     """Add ``split``: exactly floor(fraction * n + 0.5) rows 'train', the rest 'valid'.
 
     Rows are ranked by the MD5 of the seed and their key, ties broken by all
@@ -350,7 +352,7 @@ def assign_split(features: DataFrame, fraction: float = 0.8, seed: int = 42) ->
     per-bucket offset table instead of one global sort.
     """
     cols = features.columns
-    hashed = features.withColumn("_h", F.md5(split_key(seed))).withColumn("_bucket", F.substring("_h", 1, 3))
+    hashed = features.withColumn("_h", F.md5(split_key(seed, key))).withColumn("_bucket", F.substring("_h", 1, 3))
     ranked = global_row_number(hashed, "_bucket", ["_h", *cols], "_rank", total="_n")
     n_train = F.floor(F.lit(fraction) * F.col("_n") + F.lit(0.5))
     return ranked.select(*cols, F.when(F.col("_rank") <= n_train, "train").otherwise("valid").alias("split"))

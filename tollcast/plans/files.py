@@ -1,4 +1,8 @@
-"""Jobs over delivered files: ingestion with quarantine, validation reports and file-to-forecast runs."""
+"""Jobs over delivered files: ingestion with quarantine, validation reports and file-to-forecast runs.
+
+Every job reads the stored table of delivered lines in ``folder``, or the raw
+files under ``csv_dir`` where that is given.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.functions.time import window_label
-from tollcast.operators.mlp import predict_columns
+from tollcast.operators.features import FEATURES
+from tollcast.operators.mlp import group_key, predict_columns, weights_frame
 from tollcast.operators.passes import window_counts
-from tollcast.plans.features import features_sql, features_from, write_features
-from tollcast.plans.models import model_features_sql, score_sql, forecasts_from
+from tollcast.plans.features import assign_split, features_sql, features_from, write_features
+from tollcast.plans.models import LABEL, TRAIN_STEPS, forecasts_from, model_features_sql, score_sql, train_network
 from tollcast.plans.weather import REPAIR_WIND_DIRECTION_SQL
 from tollcast.plans.volumes import volume_lines
-from tollcast.session import cut_lineage
+from tollcast.session import cut_lineage, run_folder
 from tollcast.sources import landing
 from tollcast.sources.models import load_model
 from tollcast.sources.writers import write_lines, write_table
@@ -25,9 +30,9 @@ def _ingest(lines: DataFrame, feed: str, valid: DataFrame, output_dir: str | Non
     return write_table(valid, f"{output_dir}/{table}")
 
 
-def ingest_pass_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def ingest_pass_files(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Typed passes from delivered pass files; invalid lines go to the quarantine with a reason."""
-    lines = landing.read_landing(spark, folder)
+    lines = landing.delivered_lines(spark, folder, csv_dir)
     return _ingest(lines, "passes", landing.valid_passes(lines), output_dir, "passes")
 
 
@@ -57,9 +62,9 @@ WHERE NOT regexp_full_match(t, '\\s*') AND lower(f1) <> 'time' AND len(p) >= 3 A
 """
 
 
-def ingest_volume_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def ingest_volume_files(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Typed 20-minute volumes from delivered volume files in either window-label layout."""
-    lines = landing.read_landing(spark, folder)
+    lines = landing.delivered_lines(spark, folder, csv_dir)
     return _ingest(lines, "volumes", landing.valid_volumes(lines), output_dir, "volumes")
 
 
@@ -83,9 +88,9 @@ FROM v WHERE minute(s0) % 20 = 0 AND second(s0) = 0 AND e0 = s0 + INTERVAL 20 MI
 """
 
 
-def ingest_weather_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def ingest_weather_files(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Typed three-hourly readings from delivered weather files; the sentinel is kept as read."""
-    lines = landing.read_landing(spark, folder)
+    lines = landing.delivered_lines(spark, folder, csv_dir)
     return _ingest(lines, "weather", landing.valid_weather(lines), output_dir, "weather")
 
 
@@ -108,9 +113,9 @@ WHERE NOT regexp_full_match(t, '\\s*') AND lower(f1) <> 'date' AND len(p) = 9
 """
 
 
-def read_feature_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def read_feature_files(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Rows of every delivered feature file (all parts): eleven plain numbers, label last."""
-    lines = landing.read_landing(spark, folder)
+    lines = landing.delivered_lines(spark, folder, csv_dir)
     return _ingest(lines, "features", landing.valid_features(lines), output_dir, "feature_rows")
 
 
@@ -125,9 +130,9 @@ WHERE {' AND '.join(f'{c} IS NOT NULL' for c in landing.FEATURE_FILE_COLUMNS)}
 """
 
 
-def landing_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+def landing_validation_report(spark: SparkSession, folder: str, csv_dir: str | None = None) -> DataFrame:
     """Per delivered file: blank, header, valid, invalid and repeated lines, and the longest line."""
-    return landing.validation_report(landing.read_landing(spark, folder))
+    return landing.validation_report(landing.delivered_lines(spark, folder, csv_dir))
 
 
 _VALID_KEYS = (
@@ -175,9 +180,9 @@ def file_volumes(lines: DataFrame) -> DataFrame:
     )
 
 
-def pass_files_volume_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def pass_files_volume_job(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Delivered pass files to 20-minute volumes, written as a volume file ordered by window, plaza, direction."""
-    lines = landing.read_landing(spark, folder)
+    lines = landing.delivered_lines(spark, folder, csv_dir)
     volumes = file_volumes(lines)
     if output_dir is None:
         return volumes
@@ -204,9 +209,9 @@ def file_weather(lines: DataFrame) -> DataFrame:
     return w.select("obs_date", "obs_hour", F.lit(None).cast("timestamp_ntz").alias("issued_at"), *landing.WEATHER_FILE_MEASURES)
 
 
-def feature_files_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def feature_files_job(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Delivered volume and weather files to repaired, joined, scaled and lagged feature rows."""
-    lines = landing.read_landing(spark, folder)
+    lines = landing.delivered_lines(spark, folder, csv_dir)
     volumes = landing.valid_volumes(lines).select("tollgate_id", "direction", "window_start", "window_end", "volume")
     features = features_from(volumes, file_weather(lines))
     if output_dir is None:
@@ -216,10 +221,10 @@ def feature_files_job(spark: SparkSession, folder: str, output_dir: str | None =
     return write_features(features, output_dir)
 
 
-def score_feature_files(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+def score_feature_files(spark: SparkSession, folder: str, model_id: int = 1, csv_dir: str | None = None) -> DataFrame:
     """Delivered, already scaled feature rows scored by a stored network, with squared error."""
     model = load_model(spark, folder, model_id)
-    rows = landing.valid_features(landing.read_landing(spark, folder))
+    rows = landing.valid_features(landing.delivered_lines(spark, folder, csv_dir))
     scored = predict_columns(rows, model.spec, model.weights, model.features)
     return scored.select(
         "file_name", "line_no", "volume", "prediction",
@@ -227,14 +232,16 @@ def score_feature_files(spark: SparkSession, folder: str, model_id: int = 1) ->
     )
 
 
-def daily_forecast_run(spark: SparkSession, folder: str, model_id: int = 1, output_dir: str | None = None) -> DataFrame:
+def daily_forecast_run(
+    spark: SparkSession, folder: str, model_id: int = 1, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """A delivery end to end: ingest, count volumes, build features and forecast each window.
 
     With ``output_dir`` the run writes the quarantine, the volumes, the
     feature rows and the forecasts there, overwriting an earlier run of the
     same delivery rather than appending to it.
     """
-    lines = landing.read_landing(spark, folder)
+    lines = landing.delivered_lines(spark, folder, csv_dir)
     model = load_model(spark, folder, model_id)
     volumes = file_volumes(lines).drop("time_window")
     if output_dir is not None:
@@ -257,6 +264,42 @@ def daily_forecast_run(spark: SparkSession, folder: str, model_id: int = 1, outp
     return out
 
 
+def _read_back(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Lines of a file that a job wrote, as if ``feed`` had delivered it."""
+    lines = landing.read_delivered_files(spark, path, path)
+    return lines.withColumn("file_name", F.concat(F.lit(f"{feed}/"), "file_name"))
+
+
+def train_from_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None, steps: int = TRAIN_STEPS) -> DataFrame:
+    """From raw pass and weather files to a trained network and its error on both parts of the rows.
+
+    Counts the passes into a volume file, builds the feature file from it and
+    the weather files, trains on 80% of its rows and writes the weights and the
+    report.  Each step reads the file that the one before it wrote.
+    ``mean_half_mse`` is the error of always predicting the mean training label.
+    """
+    root = output_dir or run_folder(spark, "train_from_files")
+    pass_files_volume_job(spark, csv_dir, root, csv_dir)
+    volumes = landing.valid_volumes(_read_back(spark, f"{root}/volume_csv", "volumes"))
+    lines = landing.delivered_lines(spark, csv_dir, csv_dir)
+    write_table(landing.quarantine(landing.parsed(lines, "weather")), f"{root}/quarantine/weather")
+    volumes = volumes.select("tollgate_id", "direction", "window_start", "window_end", "volume")
+    write_features(features_from(volumes, file_weather(lines)), root)
+    rows = landing.valid_features(_read_back(spark, f"{root}/feature_csv", "features")).select(*FEATURES, LABEL)
+    split = write_table(assign_split(rows, key=[*FEATURES, LABEL]), f"{root}/split")
+    train = split.where("split = 'train'")
+    fit = train_network(train, steps=steps)
+    weights = fit.weights[group_key(())]
+    write_table(weights_frame(spark, fit.spec, weights), f"{root}/weights")
+    mean_label = train.agg(F.avg(LABEL)).first()[0]
+    report = predict_columns(split, fit.spec, weights, FEATURES).groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2)) / 2).alias("half_mse"),
+        (F.avg(F.pow(F.col(LABEL) - F.lit(mean_label), 2)) / 2).alias("mean_half_mse"),
+    )
+    return write_table(report, f"{root}/report")
+
+
 # Delivered readings in the weather-table layout, and the repair over them.
 _FILE_WEATHER_SQL = (
     "SELECT obs_date, obs_hour, CAST(NULL AS TIMESTAMP) AS issued_at, pressure, sea_pressure, wind_direction, "

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tollcast.operators.features import FEATURE_TABLE, FEATURES, SERIES
 from tollcast.operators.mlp import (
+    FitResult,
     NetSpec,
     group_key,
     batch_gradients,
@@ -450,7 +451,10 @@ def _volume_range(ranges: DataFrame) -> tuple[float, float]:
     return float(r.min_value), float(r.max_value)
 
 
-def _train(rows: DataFrame, hidden=(3, 3), activation="logistic", steps=TRAIN_STEPS, seed=42, group_cols=(), state_dir=None):
+def train_network(
+    rows: DataFrame, hidden=(3, 3), activation="logistic", steps=TRAIN_STEPS, seed=42, group_cols=(), state_dir=None
+) -> FitResult:
+    """Train on feature rows with the usual optimiser and step size for the activation."""
     return fit_mlp(
         rows, FEATURES, LABEL, hidden=hidden, activation=activation, step=STEP_SIZE[activation],
         max_iter=steps, seed=seed, group_cols=group_cols, state_dir=state_dir,
@@ -474,7 +478,7 @@ def train_mlp(
     """
     ranges, f = ranges_and_features(spark, folder)
     train = f.filter(in_period("window_start", end=cutoff))
-    fit = _train(train, hidden, activation, steps, state_dir=state_dir)
+    fit = train_network(train, hidden, activation, steps, state_dir=state_dir)
     w = fit.weights[group_key(())]
     weights = weights_frame(spark, fit.spec, w)
     if output_dir is not None:
@@ -528,7 +532,7 @@ def train_mlp_per_series(
     """
     f = feature_table(spark, folder)
     train = f.filter(in_period("window_start", end=cutoff))
-    fit = _train(train, group_cols=SERIES, steps=steps)
+    fit = train_network(train, group_cols=SERIES, steps=steps)
     rows = []
     import json
 
@@ -559,7 +563,7 @@ def holdout_report(spark: SparkSession, folder: str, output_dir: str | None = No
     """Train on 80% of feature rows (seeded exact split) and report error on both parts."""
     ranges, rows = ranges_and_features(spark, folder)
     split = assign_split(rows.select(*FEATURE_TABLE))
-    fit = _train(split.filter(F.col("split") == "train"))
+    fit = train_network(split.filter(F.col("split") == "train"))
     w = fit.weights[group_key(())]
     scored = predict_columns(split, fit.spec, w, FEATURES)
     report = _errors(scored, "split", _volume_range(ranges)).select("split", "rows", "half_mse", "mape")
@@ -572,7 +576,7 @@ def holdout_report(spark: SparkSession, folder: str, output_dir: str | None = No
 def period_model(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> tuple[StoredModel, DataFrame]:
     """A network trained and scaled on the period before ``cutoff``, not stored yet, and all feature rows."""
     ranges, f = ranges_and_features(spark, folder, cutoff)
-    fit = _train(f.filter(in_period("window_start", end=cutoff)))
+    fit = train_network(f.filter(in_period("window_start", end=cutoff)))
     weights = fit.weights[group_key(())]
     return StoredModel(0, _net_name(fit.spec), fit.spec, weights, FEATURES, LABEL, ranges, _volume_range(ranges)), f
 
@@ -629,7 +633,7 @@ def compare_models(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> Da
     # The three networks are independent Spark jobs; submitting them from
     # separate driver threads lets their steps share the cluster.
     with ThreadPoolExecutor(max_workers=len(COMPARED_NETWORKS)) as pool:
-        fits = list(pool.map(lambda cfg: _train(train, cfg[1], cfg[2]), COMPARED_NETWORKS))
+        fits = list(pool.map(lambda cfg: train_network(train, cfg[1], cfg[2]), COMPARED_NETWORKS))
     for (name, _, _), fit in zip(COMPARED_NETWORKS, fits):
         scored.append((name, predict_columns(test, fit.spec, fit.weights[group_key(())], FEATURES)))
     parts = [_errors(s.withColumn("config", F.lit(n)), "config", vr) for n, s in scored]
@@ -654,7 +658,7 @@ def rolling_origin_evaluation(
     origins = F.sequence(F.greatest(F.date_add("_day", 1), F.lit(d0)), F.lit(d1))
     train = f.filter(F.col("_day") < F.lit(d1)).withColumn("test_day", F.explode(origins))
     test = f.filter((F.col("_day") >= F.lit(d0)) & (F.col("_day") <= F.lit(d1))).withColumn("test_day", F.col("_day"))
-    fit = _train(train, group_cols=["test_day"], steps=steps)
+    fit = train_network(train, group_cols=["test_day"], steps=steps)
     means = train.groupBy("test_day").agg(F.count(F.lit(1)).alias("train_rows"), F.avg(LABEL).alias("_mean"))
     scored = predict_groups(test, fit.spec, fit.weights, FEATURES, ["test_day"]).join(means, "test_day")
     d = F.col(LABEL) - F.col("prediction")

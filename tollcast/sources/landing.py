@@ -84,11 +84,17 @@ def read_delivered_files(spark: SparkSession, path: str, base: str | None = None
     )
     name = F.col("_path")
     if base is not None:
-        prefix = re.escape(base.rstrip("/").split(":", 1)[-1] if base.startswith("file:") else base.rstrip("/"))
-        name = F.regexp_replace(name, rf"^(file:)?(//)?{prefix}/", "")
+        store = "[a-z][a-z0-9+.-]*:(//[^/]*)?"
+        prefix = re.escape(re.sub(f"^{store}", "", base).rstrip("/"))
+        name = F.regexp_replace(name, f"^({store})?{prefix}/", "")
     return numbered.select(name.alias("file_name"), "line_no", "line_text")
 
 
+def delivered_lines(spark: SparkSession, folder: str, csv_dir: str | None = None) -> DataFrame:
+    """Delivered lines from the raw files under ``csv_dir``, one subfolder per feed, else from the table in ``folder``."""
+    return read_landing(spark, folder) if csv_dir is None else read_delivered_files(spark, csv_dir, csv_dir)
+
+
 def _trim(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
