@@ -221,6 +221,26 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>a</nav>") == ""
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="content with-sidebar"><article>{}</article></div>',
+        '<div id="page" class="no-comments"><main>{}</main></div>',
+        '<article class="post social-share">{}</article>',
+        '<main><div class="sidebar-right"><article>{}</article></div></main>',
+        '<div class="content with-sidebar">{}</div>',
+        '<div class="sidebar-right">{}</div>',
+    ],
+)
+def test_names_of_page_wrappers_do_not_hide_the_text(around):
+    story = "The town of the river is known for the mill that was built by the monks in the year of the flood."
+    text = f"<p>{story}</p><p>Short one.</p><p>{story}</p>"
+    # Made-up remarks of readers and a made-up notice.
+    others = f"""<div id="comments"><article class="comment-body"><p>{story} I was there.</p></article></div>
+      <div class="cookie-notice"><p>We use cookies to show you the pages that you like and to count the visits.</p></div>"""
+    assert html_text.main_text(f"<body>{around.format(text)}{others}</body>") == f"{story}\nShort one.\n{story}"
+
+
 def test_language_model_base_scores_and_likelihoods(docs):
     frame = docs.selectExpr("doc_id", "text", "coalesce(doc_id, 0) % 4 = 1 as held")
     rows = [(r.doc_id, [*(w.encode().lower() for w in WORD.findall(r.text or "")), None], r.held) for r in frame.collect()]

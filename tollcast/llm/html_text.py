@@ -7,12 +7,17 @@ each undecided block, mostly short ones, the label of the nearest decided
 neighbour.  Inside an ``article`` or ``main`` element the element's own edges
 count as text, so an article of short paragraphs keeps them.
 
+Names such as "sidebar" mark a part, but also the wrapper of a whole page that
+has a sidebar.  A mark is therefore void where the element holds an article or
+most of the running text.
+
 Each page is handled alone, so the job is one pass over the table.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -53,6 +58,17 @@ MARKS = frozenset(
     toolbar widget
     """.split()
 )
+#: Marks that say what a part's text is, not where it stands; such parts may hold articles of their own.
+OTHER_TEXTS = frozenset(
+    """
+    ad ads advert advertisement advertising comment comments consent cookie cookies disqus gdpr modal newsletter
+    notice popup promo promoted promotion related replies reply respond sponsor sponsored subscribe
+    """.split()
+)
+#: First words of names that tell what a page has or lacks ("with-sidebar", "no-comments").
+FEATURES = frozenset("has have hide no not show with without".split())
+#: Words of names for the text itself.
+CONTENTS = frozenset("article body content entry main page post story".split())
 #: Shares of a block's characters in links and of its words that are stop words; words of a long block.
 MOST_LINKED = 0.5
 LEAST_STOP_WORDS = 0.15
@@ -61,11 +77,34 @@ LONG_WORDS = 12
 TEXT, UNDECIDED, OTHER = 1, 0, -1
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element that its names mark as something other than the article."""
+
+    article: int  # number of the article element around it, 0 for none
+    other: bool  # all its names say that the text is another one
+    weak: bool  # another of its names is one for the text itself
+    later: bool  # running text or an article came before it
+    void: bool = False
+    running: int = 0  # characters of running text in it
+
+
+def _mark(names: str, article: int, later: bool) -> Mark | None:
+    """The mark that an element's class, id and role give it, if any."""
+    words = [[word for word in re.split(r"[^a-z]+", name) if word] for name in names.split()]
+    words = [name for name in words if name and name[0] not in FEATURES]
+    if all(MARKS.isdisjoint(name) for name in words):
+        return None
+    other = all(name[0] in OTHER_TEXTS for name in words)
+    return Mark(article, other, any(CONTENTS.issuperset(name) for name in words), later)
+
+
 @dataclass
 class Block:
     """Text between two block-level tags and where it stands."""
 
-    marked: bool
+    boilerplate: bool  # by the elements around it
+    marks: tuple[Mark, ...]
     article: int  # number of the article element around it, 0 for none
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -73,22 +112,44 @@ class Block:
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
+    def runs(self, text: str) -> bool:
+        """Whether its ``text`` is long, with few links, and not in an element for other things."""
+        return not self.boilerplate and self.linked <= MOST_LINKED * len(text) and text.count(" ") >= LONG_WORDS - 1
+
+    @property
+    def marked(self) -> bool:
+        return self.boilerplate or any(not mark.void for mark in self.marks)
+
 
 class _Blocks(HTMLParser):
     """Collects the blocks of a page, however badly its tags are closed."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, hidden, marked, article
+        self.open: list[tuple[str, bool, bool, tuple[Mark, ...], int]] = []  # tag, hidden, boilerplate, marks, article
         self.links = self.articles = 0
-        self.blocks = [Block(False, 0)]
+        self.begun = False  # running text or an article has been read
+        self.blocks = [Block(False, (), 0)]
+
+    def _around(self) -> tuple[str, bool, bool, tuple[Mark, ...], int]:
+        return self.open[-1] if self.open else ("", False, False, (), 0)
 
     def _break(self) -> None:
-        _, _, marked, article = self.open[-1] if self.open else ("", False, False, 0)
+        _, _, boilerplate, marks, article = self._around()
+        self.begun = self.begun or self.blocks[-1].runs(self.blocks[-1].text())
         if self.blocks[-1].parts:
-            self.blocks.append(Block(marked, article))
+            self.blocks.append(Block(boilerplate, marks, article))
         else:
-            self.blocks[-1] = Block(marked, article)
+            self.blocks[-1] = Block(boilerplate, marks, article)
+
+    def _free_article(self) -> None:
+        """Marks around an article are void, except those of comments and the like after other text.
+
+        An article within an article is a part of it, so marks between the two stay.
+        """
+        if not any(tag == "article" for tag, *_ in self.open):
+            for mark in self._around()[3]:
+                mark.void = mark.void or not (mark.other and mark.later)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -99,15 +160,19 @@ class _Blocks(HTMLParser):
             return
         if tag == "body":  # whatever the head left open
             self.open.clear()
-        _, hidden, marked, article = self.open[-1] if self.open else ("", False, False, 0)
-        if tag in ARTICLE and not article:
-            self.articles += 1
-            article = self.articles
+        _, hidden, boilerplate, marks, article = self._around()
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        marked = marked or tag in BOILERPLATE or (tag == "header" and not article)
-        if names and tag not in ("body", "html") and not MARKS.isdisjoint(re.split(r"[^a-z]+", names)):
-            marked = True
-        self.open.append((tag, hidden or tag in HIDDEN, marked, article))
+        lasting = marks and marks[-1].other and marks[-1].later  # never void, so further marks change nothing
+        if names and not lasting and tag not in ("body", "html") and (mark := _mark(names, article, self.begun)):
+            if tag not in ARTICLE or (mark.other and mark.later):
+                marks = (*marks, mark)
+        if tag in ARTICLE:
+            self._free_article()
+            if not article:
+                self.articles += 1
+                article = self.articles
+        boilerplate = boilerplate or tag in BOILERPLATE or (tag == "header" and not article)
+        self.open.append((tag, hidden or tag in HIDDEN, boilerplate, marks, article))
         self.links += tag == "a"
         if tag not in INLINE:
             self._break()
@@ -122,6 +187,7 @@ class _Blocks(HTMLParser):
         if at is None:
             return
         self.links -= sum(name == "a" for name, *_ in self.open[at:])
+        self.begun = self.begun or tag in ARTICLE
         del self.open[at:]
         if tag not in INLINE:
             self._break()
@@ -133,17 +199,34 @@ class _Blocks(HTMLParser):
                 self.blocks[-1].linked += len(data.strip())
 
 
+def _free_wrappers(blocks: list[tuple[Block, str]]) -> None:
+    """Void the marks of elements with most of the running text of their article, or of a page without one."""
+    totals: Counter[int] = Counter()
+    for block, text in blocks:
+        if block.runs(text) and not any(mark.other and not mark.void for mark in block.marks):
+            totals[block.article] += len(text)
+            for mark in block.marks:
+                mark.running += len(text)
+    for mark in {mark for block, _ in blocks for mark in block.marks}:
+        alone = mark.article or len(totals) == 1
+        if alone and not mark.other and 2 * mark.running > totals[mark.article]:
+            mark.void = True
+
+
 def _first_label(block: Block, text: str) -> int:
     """The label that a block earns alone."""
-    if block.marked or block.linked > MOST_LINKED * len(text):
+    if block.linked > MOST_LINKED * len(text):
+        return OTHER
+    marked = block.marked
+    if marked and (block.boilerplate or not all(mark.void or mark.weak for mark in block.marks)):
         return OTHER
     words = text.lower().split()
     if len(words) < LONG_WORDS:
-        return UNDECIDED
+        return OTHER if marked else UNDECIDED
     stops = sum(word.strip("!?.,;:*#$%&\"'()") in STOP_WORDS for word in words)
     if stops >= LEAST_STOP_WORDS * len(words):
         return TEXT
-    return UNDECIDED if block.article else OTHER
+    return UNDECIDED if block.article and not marked else OTHER
 
 
 def _settle(blocks: list[tuple[Block, str]], labels: list[int]) -> list[int]:
@@ -177,6 +260,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     blocks = [(block, text) for block in parser.blocks if (text := block.text())]
+    _free_wrappers(blocks)
     labels = _settle(blocks, [_first_label(block, text) for block, text in blocks])
     return "\n".join(text for (_, text), label in zip(blocks, labels, strict=True) if label == TEXT)
 
