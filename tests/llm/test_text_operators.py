@@ -139,7 +139,7 @@ def test_quality_statistics_and_verdicts(docs):
         expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), _repeated(words))
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
         assert row.base_failed == (len(words) < 50 or 2 * _repeated(words) > len(words))
-        assert row.kept == (not row.base_failed)  # too few documents for an estimate
+        assert row.kept == (not row.base_failed)  # all are alike
 
 
 def test_outliers_of_a_group_are_rejected(spark):
@@ -149,6 +149,14 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert kept == set(range(150))
 
 
+@pytest.mark.parametrize("sources", [1, 12])
+def test_outliers_of_small_groups_are_rejected(spark, sources):
+    rows = [(i, sentence(i), "en", f"s{i % sources}") for i in range(60)]
+    rows += [(1000, " ".join(f"#{w}$%&|<>*" for w in sentence(1).split()), "en", "s0"), (1001, sentence(61), None, None)]
+    kept = {r.doc_id for r in quality_rules.keep_good(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {*range(60), 1001}
+
+
 def test_sources_are_mixed_to_their_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 37)), "en", ("a", "b", None)[i % 3 if i % 10 else 0]) for i in range(900)]
     rows += [(5000, None, "en", "a"), (5001, "", "en", "empty")]

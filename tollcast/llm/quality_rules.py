@@ -6,8 +6,10 @@ with others of their language and source.  The centre and covariance of each
 group are minimum-covariance-determinant estimates: from several starts, the
 estimate is refitted to the share of the group nearest to it until it settles,
 and the start with the smallest determinant wins, so junk cannot drag the
-estimate towards itself.  Documents too far away by Mahalanobis distance are
-rejected.
+estimate towards itself.  Each language and the whole table are estimated in the
+same way.  The fewer documents a group has, the more its estimate leans on that
+of its language, and a language's on the whole table's.  Documents too far away
+by Mahalanobis distance are rejected.
 
 Everything runs as DataFrame expressions.  Texts are read once; the groups are
 fitted on the statistics alone.
@@ -34,8 +36,11 @@ WINDOW_WORDS = 3
 TOLERATED = {"word_length": 0.6, "symbols": 0.04, "capitals": 0.06, "repeated": 0.12}
 #: Largest distance kept, in standard deviations.
 MAX_DISTANCE = 5.5
-#: Groups of fewer documents are judged together.
-MIN_GROUP = 100
+#: An estimate from so many documents weighs as much as that of the wider group.
+WIDER_WEIGHT = 100
+#: Groups are known by level and peers: the whole table, a language, a source in a language.
+GROUP = ["level", "peers"]
+WHOLE, LANGUAGE, SOURCE = 0, 1, 2
 #: Each start is refitted this often to the nearest share of its group.
 REFITS = 3
 NEAREST_SHARE = 0.6
@@ -121,14 +126,14 @@ def _widening() -> float:
 
 
 def _estimates(moments: DataFrame) -> DataFrame:
-    """``centre``, inverse covariance ``inverse`` and ``log_det`` from columns ``m{i}`` and ``c{i}_{j}``.
+    """``centre``, ``covariance``, its ``inverse`` and ``log_det`` from columns ``m{i}`` and ``c{i}_{j}``.
 
-    The tolerated spreads are added to the variances, so the matrix always has
-    an inverse.  It is found through the Cholesky factor, column by column.
+    For the inverse, the tolerated spreads are added to the variances, so there
+    always is one.  It is found through the Cholesky factor, column by column.
     """
     size = range(len(_NAMES))
     total = lambda terms: sum(terms, F.lit(0.0))
-    found = moments.withColumns(
+    found = moments.withColumn("covariance", F.array(*(F.col(f"c{i}_{j}") for i, j in _PAIRS))).withColumns(
         {f"c{i}_{i}": F.greatest(f"c{i}_{i}", F.lit(0.0)) + TOLERATED[name] ** 2 for i, name in enumerate(_NAMES)}
     )
     for j in size:
@@ -141,9 +146,11 @@ def _estimates(moments: DataFrame) -> DataFrame:
         found = found.withColumn(f"r{i}_{j}", known / F.col(f"l{i}_{i}"))
     inverse = [total(F.col(f"r{k}_{i}") * F.col(f"r{k}_{j}") for k in range(i, len(_NAMES))) for i, j in _PAIRS]
     return found.select(
-        "peers",
+        *GROUP,
         "start",
+        "n",
         F.array(*(F.col(f"m{i}") for i in size)).alias("centre"),
+        "covariance",
         F.array(*inverse).alias("inverse"),
         total(F.log(f"l{i}_{i}") for i in size).alias("log_det"),
     )
@@ -157,18 +164,27 @@ def _squared_distance() -> Column:
 
 
 def _moments(rows: DataFrame, widen: float = 1.0) -> DataFrame:
-    """Means and covariances of the statistics for each group and start."""
+    """Number, means and covariances of the statistics for each group and start."""
     means = [F.avg(name).alias(f"m{i}") for i, name in enumerate(_NAMES)]
     spreads = [(F.covar_pop(_NAMES[i], _NAMES[j]) * widen).alias(f"c{i}_{j}") for i, j in _PAIRS]
-    return rows.groupBy("peers", "start").agg(*means, *spreads)
+    return rows.groupBy(*GROUP, "start").agg(F.count("*").alias("n"), *means, *spreads)
+
+
+def _matched(vectors: DataFrame, fitted: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row with the estimates of its group; the few wide groups go to the rows, not these to one task each."""
+    wide = vectors.where(F.col("level") < SOURCE).join(F.broadcast(fitted.where(F.col("level") < SOURCE)), keys)
+    return wide.unionByName(vectors.where(F.col("level") == SOURCE).join(fitted.where(F.col("level") == SOURCE), keys))
 
 
 def fit_groups(vectors: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates for each ``peers`` of the statistics ``vectors``."""
-    quartiles = vectors.groupBy("peers").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in _NAMES))
+    """Minimum-covariance-determinant estimates for each group of the statistics ``vectors``."""
+    quartiles = vectors.groupBy(*GROUP).agg(
+        F.count("*").alias("n"), *(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in _NAMES)
+    )
     medians = quartiles.select(
-        "peers",
+        *GROUP,
         F.lit(0).alias("start"),
+        "n",
         *(F.col(name)[1].alias(f"m{i}") for i, name in enumerate(_NAMES)),
         *(
             (((F.col(_NAMES[i])[2] - F.col(_NAMES[i])[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}_{j}")
@@ -178,12 +194,25 @@ def fit_groups(vectors: DataFrame) -> DataFrame:
     starts = medians.unionByName(_moments(vectors.withColumn("start", F.lit(1))))
     fitted = stored(_estimates(starts), "quality-groups")
     for _ in range(REFITS):
-        near = vectors.join(fitted, "peers").withColumn("distance", _squared_distance()).drop("centre", "inverse")
-        limits = near.groupBy("peers", "start").agg(F.percentile_approx("distance", NEAREST_SHARE, 1000).alias("limit"))
-        nearest = near.join(limits, ["peers", "start"]).where("distance <= limit")
+        near = _matched(vectors, fitted, GROUP).select(*GROUP, "start", *_NAMES, _squared_distance().alias("distance"))
+        limits = near.groupBy(*GROUP, "start").agg(F.percentile_approx("distance", NEAREST_SHARE, 1000).alias("limit"))
+        nearest = _matched(near, limits, [*GROUP, "start"]).where("distance <= limit")
         fitted = stored(_estimates(_moments(nearest, _widening())), "quality-groups")
-    best = fitted.groupBy("peers").agg(F.min(F.struct("log_det", "start", "centre", "inverse")).alias("best"))
-    return stored(best.select("peers", "best.centre", "best.inverse"), "quality-groups")
+    best = fitted.groupBy(*GROUP).agg(F.min(F.struct("log_det", "start", "n", "centre", "covariance")).alias("best"))
+    return stored(best.select(*GROUP, "best.n", "best.centre", "best.covariance"), "quality-groups")
+
+
+def _leaning(groups: DataFrame, wider: DataFrame) -> DataFrame:
+    """Estimates of ``groups`` drawn towards the ``wider`` group's by the number of documents behind them."""
+    own = F.col("n") / (F.col("n") + WIDER_WEIGHT)
+    mixed = lambda name: F.zip_with(name, f"wider_{name}", lambda x, y: own * x + (1 - own) * y).alias(name)
+    wider = F.broadcast(wider.select("within", F.col("centre").alias("wider_centre"), F.col("covariance").alias("wider_covariance")))
+    return groups.join(wider, "within").select("peers", "n", mixed("centre"), mixed("covariance"))
+
+
+def _keys() -> dict[int, Column]:
+    """``peers`` at each level; null is a language or source like any other."""
+    return {WHOLE: F.lit(""), LANGUAGE: F.to_json(F.struct("lang")), SOURCE: F.to_json(F.struct("lang", "source"))}
 
 
 def judge(measured: DataFrame) -> DataFrame:
@@ -191,23 +220,34 @@ def judge(measured: DataFrame) -> DataFrame:
 
     Documents that fail the fixed limits are rejected and take no part in the
     fit.  Languages and sources may be null, which is a group like any other.
-    Groups of fewer than ``MIN_GROUP`` documents are judged together; if even
-    all of these are fewer, they have no ``distance`` and are kept.  Repeated
-    rows count each time and get the same verdict.
+    Groups of every size are judged by the same rule.  Repeated rows count each
+    time and get the same verdict.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(measured.withColumn("base_failed", failed), "quality-statistics")
-    peers = F.to_json(F.struct("lang", "source"))
-    vectors = measured.where("not base_failed").select(peers.alias("peers"), *(c.alias(n) for n, c in _vector().items()))
-    large = stored(vectors.groupBy("peers").count().where(F.col("count") >= MIN_GROUP).select("peers", F.lit(True).alias("large")), "quality-groups")
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        return rows.join(large, "peers", "left").withColumn("peers", F.when(F.col("large"), F.col("peers")).otherwise("")).drop("large")
-
-    vectors = stored(grouped(vectors), "quality-vectors")
-    enough = vectors.groupBy("peers").count().where(F.col("count") >= MIN_GROUP).select("peers")
-    fitted = fit_groups(vectors).join(enough, "peers", "left_semi")
-    rows = grouped(measured.withColumns({"peers": peers} | _vector())).join(stored(fitted, "quality-groups"), "peers", "left")
+    keys = _keys()
+    levels = F.array(*(F.struct(F.lit(level).alias("level"), key.alias("peers")) for level, key in keys.items()))
+    passed = measured.where("not base_failed")
+    vectors = stored(passed.select(F.inline(levels), *(c.alias(n) for n, c in _vector().items())), "quality-vectors")
+    fitted = fit_groups(vectors)
+
+    def within(level: int, wider: Column) -> DataFrame:
+        return fitted.where(F.col("level") == level).withColumn("within", wider)
+
+    whole = within(WHOLE, F.lit(""))
+    languages = _leaning(within(LANGUAGE, F.lit("")), whole).withColumn("within", F.col("peers"))
+    of_source = F.to_json(F.struct(F.get_json_object("peers", "$.lang").alias("lang")))
+    sources = _leaning(within(SOURCE, of_source), languages)
+    moments = sources.select(
+        F.lit(SOURCE).alias("level"),
+        "peers",
+        F.lit(0).alias("start"),
+        "n",
+        *(F.col("centre")[i].alias(f"m{i}") for i in range(len(_NAMES))),
+        *(F.col("covariance")[k].alias(f"c{i}_{j}") for k, (i, j) in enumerate(_PAIRS)),
+    )
+    fitted_sources = stored(_estimates(moments).select("peers", "centre", "inverse"), "quality-groups")
+    rows = measured.withColumns({"peers": keys[SOURCE]} | _vector()).join(fitted_sources, "peers", "left")
     distance = F.when(~F.col("base_failed"), F.sqrt(_squared_distance()))
     kept = ~F.col("base_failed") & F.coalesce(distance <= MAX_DISTANCE, F.lit(True))
     return rows.select(*(F.col(f"`{c}`") for c in measured.columns), distance.alias("distance"), kept.alias("kept"))
