@@ -265,6 +265,14 @@ def test_language_model_base_scores_and_likelihoods(docs):
         assert math.isfinite(a.score) and a.score < 0
 
 
+def test_states_tell_words_with_the_same_ending_apart(spark):
+    pick = np.random.default_rng(3)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{n}stone" for n in pick.integers(10, size=80)), i % 5 == 0) for i in range(100)]
+    found = hmm_scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held boolean")).collect()
+    # Knowing which ten of the twenty words a text uses halves the choice at each word.
+    assert np.mean([(r.score - r.base_score) / r.n_tokens for r in found if r.held_out]) > 0.8 * math.log10(2)
+
+
 def test_quality_model_tells_held_out_documents_apart(spark):
     rows = [(i, sentence(4 * (i // 2) + i % 2), i % 2) for i in range(200)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")

@@ -1,10 +1,8 @@
-"""A hidden Markov language model over word classes.
+"""A hidden Markov language model over words.
 
 A text is its words in lower case and one end mark.  Latent states follow each
-other as a Markov chain; each state emits word classes, and a class emits its
-words by their smoothed counts.  Short words are classes of their own, longer
-ones share a class with words of the same ending, so the number of parameters
-is fixed while the counts follow the corpus.
+other as a Markov chain, and each state emits every word of the corpus with a
+probability of its own, so the model grows with the vocabulary.
 
 The arithmetic here works on blocks of documents with numpy; ``hmm_scoring``
 runs it over a corpus with Spark.
@@ -15,24 +13,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 from xxhash import xxh64_intdigest
 
 STATES = 4
-CLASSES = 4096
-END_CLASS = 0
-#: Longer words are classed by as many last bytes.
-ENDING_BYTES = 4
 #: Training runs over sequences of at most this many tokens; scoring over whole texts.
 SEQUENCE_TOKENS = 256
 
 
-def word_class(word: bytes) -> int:
-    return 1 + crc32(word[-ENDING_BYTES:]) % (CLASSES - 1)
-
-
 @dataclass
 class Encoded:
     """Documents as token numbers of a vocabulary of their own; token 0 ends a document."""
@@ -40,7 +29,6 @@ class Encoded:
     tokens: np.ndarray
     lengths: np.ndarray
     hashes: np.ndarray
-    classes: np.ndarray
 
 
 def encode(texts: Iterable[bytes]) -> Encoded:
@@ -57,38 +45,61 @@ def encode(texts: Iterable[bytes]) -> Encoded:
         lengths.append(len(found))
     words = [word for word in numbers if word is not None]
     hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64)
-    classes = np.fromiter(map(word_class, words), dtype=np.int32, count=len(words))
     return Encoded(
         np.concatenate([*tokens, np.empty(0, np.int32)]),
         np.array(lengths, dtype=np.int32),
         np.append(0, hashes),
-        np.append(END_CLASS, classes).astype(np.int32),
     )
 
 
+def first_shares(hashes: np.ndarray, states: int = STATES) -> np.ndarray:
+    """How each word's count is first dealt to the states: at random by its hash, so the same in every run."""
+    mixed = hashes.view(np.uint64)[:, None] + np.arange(1, states + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    tilt = 0.1 - np.log(((mixed >> np.uint64(11)) + 0.5) / 2.0**53)
+    return tilt / tilt.sum(axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class Hmm:
-    """``start[i]``, ``move[i, j]`` and ``emit[class, i]``, all probabilities."""
+    """``start[i]``, ``move[i, j]`` and ``emit[word, i]``, all probabilities; ``emit`` holds one block's words."""
 
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray
 
+
+@dataclass(frozen=True)
+class Chain:
+    """The part of the model that is the same for all words: starts, moves and each state's share of the tokens."""
+
+    start: np.ndarray
+    move: np.ndarray
+    share: np.ndarray
+
     @staticmethod
-    def initial(class_counts: np.ndarray, states: int = STATES) -> Hmm:
-        """States that stay as they are, with the classes' frequencies tilted at random, the same in every run."""
-        tilt = np.random.default_rng(5).gamma(1.0, size=(len(class_counts), states)) + 0.1
-        emit = (class_counts[:, None] + 0.01) * tilt
+    def initial(tokens: np.ndarray) -> Chain:
+        """States that stay as they are, from the ``tokens`` first dealt to each."""
+        states = len(tokens)
         stay = np.full((states, states), 0.05 / (states - 1))
         np.fill_diagonal(stay, 0.95)
-        return Hmm(np.full(states, 1 / states), stay, emit / emit.sum(axis=0))
+        return Chain(np.full(states, 1 / states), stay, (tokens + 1e-3) / (tokens + 1e-3).sum())
 
     @staticmethod
-    def from_counts(counts: np.ndarray) -> Hmm:
-        """Next model from summed ``expected_counts``: classes, then moves, then starts, one row each."""
-        states = counts.shape[1]
-        emit, move, start = counts[:-states - 1] + 1e-3, counts[-states - 1 : -1] + 1e-3, counts[-1] + 1e-3
-        return Hmm(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    def from_counts(counts: np.ndarray) -> Chain:
+        """Next chain from summed counts: a row for each state moved from, the starts, and the tokens of each state."""
+        move, start, tokens = counts[:-2] + 1e-3, counts[-2] + 1e-3, counts[-1] + 1e-3
+        return Chain(start / start.sum(), move / move.sum(axis=1, keepdims=True), tokens / tokens.sum())
+
+    def over(self, expected: np.ndarray, size: int) -> Hmm:
+        """The model of a block whose words have these ``expected`` counts in each state.
+
+        ``size`` is the number of training tokens and of different words, plus
+        one.  Counts are smoothed by one, dealt to the states by their shares,
+        so all states together emit a word as often as plain smoothed counts do.
+        """
+        return Hmm(self.start, self.move, (expected / self.share + 1) / size)
 
 
 def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +109,8 @@ def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, alive
 
 
-def log_likelihood(model: Hmm, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Natural log probability of each document's classes, by the scaled forward recursion.
+def log_likelihood(model: Hmm, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Natural log probability of each document's tokens, by the scaled forward recursion.
 
     All documents advance together, one token a step; the recursion never
     restarts within a document.
@@ -110,7 +121,7 @@ def log_likelihood(model: Hmm, classes: np.ndarray, lengths: np.ndarray) -> np.n
     state = np.empty((0, len(model.start)))
     for step, left in enumerate(alive):
         ahead = np.broadcast_to(model.start, (left, len(model.start))) if step == 0 else state[:left] @ model.move
-        state = ahead * model.emit[classes[starts[:left] + step]]
+        state = ahead * model.emit[tokens[starts[:left] + step]]
         scale = state.sum(axis=1)
         state /= scale[:, None]
         total[:left] += np.log(scale)
@@ -119,8 +130,8 @@ def log_likelihood(model: Hmm, classes: np.ndarray, lengths: np.ndarray) -> np.n
     return found
 
 
-def expected_counts(model: Hmm, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of one block: a row for each class, each state moved from, and the start.
+def expected_counts(model: Hmm, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Baum-Welch counts of one block: a row for each word, each state moved from, and the start.
 
     Documents are cut into sequences of ``SEQUENCE_TOKENS``.  A later sequence
     starts from the share of each state at the end of the one before it only
@@ -128,7 +139,7 @@ def expected_counts(model: Hmm, classes: np.ndarray, lengths: np.ndarray) -> np.
     """
     states = len(model.start)
     counts = np.zeros((len(model.emit) + states + 1, states))
-    if not len(classes):
+    if not len(tokens):
         return counts
     per = -(-lengths // SEQUENCE_TOKENS)
     rank = np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)
@@ -136,7 +147,7 @@ def expected_counts(model: Hmm, classes: np.ndarray, lengths: np.ndarray) -> np.
     size = np.minimum(np.repeat(lengths, per) - rank * SEQUENCE_TOKENS, SEQUENCE_TOKENS)
     order, alive = _by_step(size)
     first = first[order]
-    emitted = [model.emit[classes[first[:left] + step]] for step, left in enumerate(alive)]
+    emitted = [model.emit[tokens[first[:left] + step]] for step, left in enumerate(alive)]
     forward, scales = [], []
     for step, left in enumerate(alive):
         state = emitted[step] * (model.start if step == 0 else forward[-1][:left] @ model.move)
@@ -151,7 +162,7 @@ def expected_counts(model: Hmm, classes: np.ndarray, lengths: np.ndarray) -> np.
             moves += forward[step - 1][: alive[step]].T @ ahead
             backward = np.ones_like(forward[step - 1])
             backward[: alive[step]] = ahead @ model.move.T
-    seen = np.concatenate([classes[first[:left] + step] for step, left in reversed(list(enumerate(alive)))])
+    seen = np.concatenate([tokens[first[:left] + step] for step, left in reversed(list(enumerate(alive)))])
     shares_all = np.concatenate(shares)
     for state in range(states):
         counts[: len(model.emit), state] = np.bincount(seen, weights=shares_all[:, state], minlength=len(model.emit))

@@ -3,8 +3,9 @@
 The corpus is encoded once into blocks of documents, each with its own
 vocabulary.  Word counts are summed over all blocks by word hash and joined
 back to each block's vocabulary, so no task ever holds the corpus vocabulary.
-Baum-Welch runs over the blocks: every task returns expected counts of a fixed
-size, Spark adds them up, and the driver sees only the model.
+Baum-Welch runs over the blocks: every task returns the expected counts of its
+words in each state, which are summed and joined back in the same way.  The
+driver sees only the moves between states.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast.llm.common import held_out, slices, stored
-from tollcast.llm.hmm_model import CLASSES, STATES, Hmm, encode, expected_counts, log_likelihood
+from tollcast.llm.hmm_model import STATES, Chain, encode, expected_counts, first_shares, log_likelihood
 from tollcast.sources.tables import read_table
 
 BLOCK_BYTES = 8 << 20
@@ -27,9 +28,12 @@ TRAINING_ROUNDS = 4
 HELD_OUT_OF, HELD_OUT_PART = 7, 2
 
 _BLOCK = (
-    "block long, ids array<long>, held array<boolean>, lengths binary, tokens binary, classes binary, "
+    "block long, ids array<long>, held array<boolean>, lengths binary, tokens binary, "
     "hashes binary, seen binary"
 )
+_STATE_NAMES = [f"state{i}" for i in range(STATES)]
+#: Expected counts in each state: of words by their hash, or of the rows of the chain.
+_EXPECTED = ", ".join(["chain boolean", "word long", *(f"{name} double" for name in _STATE_NAMES)])
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -46,7 +50,7 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
             found = encode(text.as_py() or b"" for text in batch.column("text"))
             training = np.repeat(~batch.column("held").to_numpy(zero_copy_only=False).astype(bool), found.lengths)
             seen = np.bincount(found.tokens[training], minlength=len(found.hashes)).astype(np.int32)
-            arrays = [found.lengths, found.tokens, found.classes, found.hashes, seen]
+            arrays = [found.lengths, found.tokens, found.hashes, seen]
             columns = [[first + number], [batch.column("doc_id").to_pylist()], [batch.column("held").to_pylist()]]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -55,52 +59,85 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
                     pa.array(columns[2], pa.list_(pa.bool_())),
                     *(pa.array([x.tobytes()], pa.binary()) for x in arrays),
                 ],
-                names=["block", "ids", "held", "lengths", "tokens", "classes", "hashes", "seen"],
+                names=["block", "ids", "held", "lengths", "tokens", "hashes", "seen"],
             )
 
     return docs.mapInArrow(run, _BLOCK)
 
 
 def _vocabularies(blocks: DataFrame) -> DataFrame:
-    """One row for each word of each block: its hash, class and training count there."""
+    """One row for each word of each block: its hash and training count there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                words = {name: _numbers(batch, name, kind, row) for name, kind in (("hashes", np.int64), ("classes", np.int32), ("seen", np.int32))}
+                words = {name: _numbers(batch, name, kind, row) for name, kind in (("hashes", np.int64), ("seen", np.int32))}
                 size = len(words["hashes"])
                 block = np.full(size, batch.column("block")[row].as_py(), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (block, np.arange(size, dtype=np.int32), *words.values())],
-                    names=["block", "pos", "word", "class", "seen"],
+                    names=["block", "pos", "word", "seen"],
                 )
 
-    source = blocks.select("block", "hashes", "classes", "seen")
-    return source.mapInArrow(run, "block long, pos int, word long, class int, seen int")
+    source = blocks.select("block", "hashes", "seen")
+    return source.mapInArrow(run, "block long, pos int, word long, seen int")
 
 
-def _train(blocks: DataFrame, model: Hmm) -> Hmm:
-    """One Baum-Welch round over the documents that are not held out."""
-    names = [f"state{i}" for i in range(STATES)]
-    shared = blocks.sparkSession.sparkContext.broadcast(model)
+def _expected_table(hashes: np.ndarray, counts: np.ndarray, chain: np.ndarray) -> pa.Table:
+    """Rows of ``_EXPECTED`` for the words that occur in training and for the chain."""
+    used = counts.sum(axis=1) > 0
+    values = np.concatenate([counts[used], chain])
+    words = np.concatenate([hashes[used], np.arange(len(chain))])
+    is_chain = np.arange(len(values)) >= used.sum()
+    return pa.table([pa.array(x) for x in (is_chain, words, *values.T)], names=["chain", "word", *_STATE_NAMES])
+
+
+def _deal(counts: DataFrame) -> DataFrame:
+    """The words' training counts dealt to the states for the first round."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CLASSES + STATES + 1, STATES))
         for batch in batches:
-            for row in range(batch.num_rows):
-                lengths, tokens = _numbers(batch, "lengths", np.int32, row), _numbers(batch, "tokens", np.int32, row)
-                used = ~np.array(batch.column("held")[row].as_py(), dtype=bool)
-                classes = _numbers(batch, "classes", np.int32, row)[tokens[np.repeat(used, lengths)]]
-                total += expected_counts(shared.value, classes, lengths[used])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T)], names=["row", *names])
+            words = batch.column("word").to_numpy()
+            dealt = first_shares(words) * batch.column("count").to_numpy()[:, None]
+            yield from _expected_table(words, dealt, np.empty((0, STATES))).to_batches()
+
+    return counts.select("word", "count").mapInArrow(run, _EXPECTED)
+
+
+def _in_blocks(words: DataFrame, expected: DataFrame, *others: str) -> DataFrame:
+    """The expected counts, and ``others``, of each block's words."""
+    values = expected.where("not chain").select("word", *others, *(F.col(name).cast("float") for name in _STATE_NAMES))
+    return words.select("block", "pos", "word").join(values, "word").drop("word")
 
-    source = blocks.select("lengths", "held", "tokens", "classes")
-    counts = source.mapInArrow(run, ", ".join(["row long", *(f"{name} double" for name in names)]))
-    rows = counts.groupBy("row").agg(*(F.sum(name) for name in names)).collect()  # as many as the model has
-    total = np.zeros((CLASSES + STATES + 1, STATES))
-    for row, *sums in rows:
-        total[row] = sums
-    return Hmm.from_counts(total)
+
+def _by_position(known: pa.Table, size: int) -> np.ndarray:
+    """Expected counts of a block's ``size`` words, 0 for those not met in training."""
+    found = np.zeros((size, STATES))
+    if known.num_rows:
+        found[known.column("pos").to_numpy()] = np.stack([known.column(name).to_numpy() for name in _STATE_NAMES], axis=1)
+    return found
+
+
+def _train(blocks: DataFrame, words: DataFrame, expected: DataFrame, chain: Chain, size: int) -> tuple[DataFrame, Chain]:
+    """One Baum-Welch round over the documents that are not held out: new expected counts and chain."""
+
+    def run(block: pa.Table, known: pa.Table) -> pa.Table:
+        lengths, tokens = _numbers(block, "lengths", np.int32), _numbers(block, "tokens", np.int32)
+        hashes = _numbers(block, "hashes", np.int64)
+        used = ~np.array(block.column("held")[0].as_py(), dtype=bool)
+        model = chain.over(_by_position(known, len(hashes)), size)
+        counts = expected_counts(model, tokens[np.repeat(used, lengths)], lengths[used])
+        emitted = counts[: len(hashes)]
+        return _expected_table(hashes, emitted, np.vstack([counts[len(hashes) :], emitted.sum(axis=0)]))
+
+    source = blocks.select("block", "lengths", "held", "tokens", "hashes").groupBy("block")
+    found = source.cogroup(_in_blocks(words, expected).groupBy("block")).applyInArrow(run, _EXPECTED)
+    summed = found.groupBy("chain", "word").agg(*(F.sum(name).alias(name) for name in _STATE_NAMES))
+    expected = stored(summed, "lm-states")
+    total = np.zeros((STATES + 2, STATES))
+    for row in expected.where("chain").collect():  # a few rows, whatever the corpus
+        total[row.word] = [row[name] for name in _STATE_NAMES]
+    return expected, Chain.from_counts(total)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -114,26 +151,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     blocks = stored(encode_blocks(docs.select("doc_id", "held", F.col("text").cast("binary").alias("text"))), "lm-blocks")
     words = _vocabularies(blocks)
-    counts = stored(words.where("seen > 0").groupBy("word", "class").agg(F.sum("seen").alias("count")), "lm-counts")
-    per_class = np.zeros((CLASSES, 2))
-    for row in counts.groupBy("class").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect():
-        per_class[row["class"]] = row.tokens, row.words
-    n_tokens, n_words = per_class.sum(axis=0)
-    model = Hmm.initial(per_class[:, 0])
+    counts = stored(words.where("seen > 0").groupBy("word").agg(F.sum("seen").alias("count")), "lm-counts")
+    n_tokens, n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    size = n_tokens + n_words + 1
+    expected = stored(_deal(counts), "lm-states")
+    dealt = expected.agg(*(F.coalesce(F.sum(name), F.lit(0.0)) for name in _STATE_NAMES)).first()
+    chain = Chain.initial(np.array(dealt))
     for _ in range(TRAINING_ROUNDS):
-        model = _train(blocks, model)
-    shared = docs.sparkSession.sparkContext.broadcast((model, per_class.sum(axis=1) + 1))
+        expected, chain = _train(blocks, words, expected, chain, size)
 
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        model, class_total = shared.value
-        lengths, tokens, classes = (_numbers(block, name, np.int32) for name in ("lengths", "tokens", "classes"))
-        count = np.zeros(len(classes))
+        lengths, tokens = _numbers(block, "lengths", np.int32), _numbers(block, "tokens", np.int32)
+        n_block = len(_numbers(block, "hashes", np.int64))
+        count = np.zeros(n_block)
         if known.num_rows:
             count[known.column("pos").to_numpy()] = known.column("count").to_numpy()
         starts = np.cumsum(lengths) - lengths
-        base = np.log10((count + 1) / (n_tokens + n_words + 1))
-        within = np.log10((count + 1) / class_total[classes])
-        chain = log_likelihood(model, classes[tokens], lengths) / np.log(10)
+        base = np.log10((count + 1) / size)
+        model = chain.over(_by_position(known, n_block), size)
         return pa.table(
             {
                 "doc_id": pa.array(block.column("ids")[0].as_py(), pa.int64()),
@@ -142,13 +177,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "n_known": np.add.reduceat((count > 0)[tokens].astype(np.int64), starts),
                 "train_tokens": np.full(len(lengths), n_tokens, dtype=np.int64),
                 "base_score": np.add.reduceat(base[tokens], starts),
-                "score": np.add.reduceat(within[tokens], starts) + chain,
+                "score": log_likelihood(model, tokens, lengths) / np.log(10),
             }
         )
 
-    found = words.select("block", "pos", "word").join(counts, "word").select("block", "pos", "count")
-    needed = blocks.select("block", "ids", "held", "lengths", "tokens", "classes")
-    return needed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(run, _SCORES)
+    known = _in_blocks(words, expected.join(counts, "word"), "count")
+    needed = blocks.select("block", "ids", "held", "lengths", "tokens", "hashes")
+    return needed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(run, _SCORES)
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
