@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tollcast.operators.features import add_lags, join_weather
+from tollcast.operators.features import add_lags, fit_ranges, join_weather
 from tollcast.plans import features as P
 
 CASES = [
@@ -121,3 +121,9 @@ def test_split_sizes_are_exact_with_duplicates(spark, n, fraction):
     b = P.assign_split(df.repartition(5), fraction, 42)
     assert a.filter(F.col("split") == "train").count() == int(fraction * len(rows) + 0.5)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_ranges_ignore_nan(spark):
+    rows = [(1.0, float("nan")), (float("nan"), None), (3.0, float("nan"))]
+    ranges = fit_ranges(spark.createDataFrame(rows, "a double, b double"), ["a", "b"])
+    assert [tuple(r) for r in ranges.collect()] == [("a", 1.0, 3.0, 2), ("b", None, None, 0)]

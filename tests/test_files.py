@@ -118,3 +118,36 @@ def test_delivered_files_read_as_numbered_lines(spark, scratch):
         **{("volumes/gate_00001/a.csv", i + 1): t for i, t in enumerate(a)},
         **{("volumes/b.csv", i + 1): t for i, t in enumerate(b)},
     }
+
+
+def _exchanged(df):
+    """Columns that the plan moves between tasks, other than by broadcast."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if " Exchange " in line or "+- Exchange" in line]
+
+
+def test_raw_lines_stay_in_their_task_and_other_feeds_are_not_listed(spark, scratch):
+    import os
+
+    for feed, line in (("passes", "2024-04-01 00:00:01,1,0"), ("volumes", "x"), ("weather", "y")):
+        os.makedirs(f"{scratch}/{feed}/a b")
+        with open(f"{scratch}/{feed}/a b/1.csv", "w") as fh:
+            fh.write(f"{line}\n" * 3)
+    passes = L.ingest_pass_files(spark, scratch, csv_dir=scratch)
+    assert not _exchanged(passes)
+    assert [(r.line_no, r.tollgate_id) for r in passes.orderBy("line_no").collect()] == [(n, 1) for n in (1, 2, 3)]
+    plain = landing.delivered_lines(spark, scratch, scratch, ["passes"], numbered=False)
+    assert not _exchanged(plain)
+    assert len(plain.inputFiles()) == 1 and "/passes/" in plain.inputFiles()[0]
+    assert L.pass_files_volume_job(spark, scratch, csv_dir=scratch).collect()[0].volume == 3
+    report = {r.feed: r.lines for r in L.landing_validation_report(spark, scratch, csv_dir=scratch).collect()}
+    assert report == {"passes": 3, "volumes": 3, "weather": 3}
+
+
+def test_lines_are_numbered_alike_without_a_broadcast(spark, scratch, monkeypatch):
+    for name in "ab":
+        with open(f"{scratch}/{name}.csv", "w") as fh:
+            fh.write("".join(f"{name}{i}\n" for i in range(1, 2001)))
+    monkeypatch.setattr(landing, "MOST_BROADCAST_BLOCKS", 0)
+    lines = landing.read_delivered_files(spark, scratch, scratch).collect()
+    assert len(lines) == 4000 and all(r.line_text == f"{r.file_name[0]}{r.line_no}" for r in lines)

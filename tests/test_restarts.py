@@ -86,8 +86,8 @@ def test_only_a_missing_path_counts_as_empty(spark, scratch):
         session.read_if_written(spark, f"{scratch}/broken.parquet", "a int").count()
 
 
-def test_small_numbers_are_written_without_exponent(spark, scratch):
-    values = [0.0005, 1.25e-7, 0.5, -3e-5, 12345678.9]
+def test_numbers_of_any_size_are_written_without_exponent(spark, scratch):
+    values = [0.0005, 1.25e-7, 0.5, -3e-5, 12345678.9, 1.2345678901234567e-14, 5e13, -1.2345678901234567e16, 1e300, 5e-324]
     write_csv(spark.createDataFrame([(v,) for v in values], "x double").coalesce(1), f"{scratch}/csv", header=False)
     lines = [r.value for r in spark.read.text(f"{scratch}/csv").collect()]
     assert lines[0] == "0.0005" and "E" not in "".join(lines)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tollcast.operators.mlp import (
     NetSpec,
+    descend_until,
+    fit_each_group,
     fit_mlp,
     fold_standardization,
     forward_numpy,
@@ -131,3 +133,46 @@ def test_gradients_do_not_depend_on_partitions(spark):
 def test_training_without_rows_is_refused(spark):
     with pytest.raises(ValueError, match="no rows"):
         fit_mlp(learnable(spark, 100).limit(0), FEATURES, "volume", max_iter=1)
+
+
+def test_training_stops_at_the_error_threshold(spark, scratch):
+    df = learnable(spark, 4320).cache()
+    settings = dict(features=FEATURES, label="volume", hidden=(3, 3), step=0.03, seed=42)
+    fixed = [fit_mlp(df, max_iter=n, state_dir=f"{scratch}/{n}", **settings) for n in range(1, 8)]
+    pdf = df.toPandas()
+    errors = [half_mse(fit.spec, fit.weights["[]"], pdf) for fit in fixed]
+    tol = (errors[3] + errors[4]) / 2
+    assert errors == sorted(errors, reverse=True)
+    stopped = fit_mlp(df, max_iter=50, tol=tol, state_dir=f"{scratch}/stopped", **settings)
+    assert stopped.steps == 5 and np.allclose(stopped.weights["[]"], fixed[4].weights["[]"], rtol=1e-9)
+    assert fit_mlp(df, max_iter=3, tol=tol, state_dir=f"{scratch}/few", **settings).steps == 3
+    assert fit_mlp(df, max_iter=3, tol=9.0, state_dir=f"{scratch}/one", **settings).steps == 1
+
+
+def test_groups_trained_in_their_own_task_equal_those_trained_across_tasks(spark):
+    df = learnable(spark, 4320 * 2).cache()
+    groups = ["tollgate_id", "direction"]
+    apart = fit_each_group(df.repartition(5), FEATURES, "volume", groups, step=0.03, max_iter=6)
+    together = fit_mlp(df, FEATURES, "volume", step=0.03, max_iter=6, group_cols=groups)
+    found = {}
+    for row in apart.orderBy(*groups, "layer", "neuron", "input_index").collect():
+        found.setdefault(f"[{row.tollgate_id}, {row.direction}]", []).append(row.weight)
+    assert set(found) == set(together.weights)
+    assert all(np.allclose(found[key], w, rtol=1e-7, atol=1e-10) for key, w in together.weights.items())
+    alone = fit_each_group(df.where("tollgate_id = 2 and direction = 0"), FEATURES, "volume", groups, step=0.03, max_iter=6)
+    assert [r.weight for r in alone.orderBy("layer", "neuron", "input_index").collect()] == found["[2, 0]"]
+
+
+def test_descent_ends_at_its_threshold_and_leaves_valid_rows_out(spark):
+    df = learnable(spark, 4320).withColumn("part", F.when(F.col("x1") < 0.8, "train").otherwise("valid")).cache()
+    run = lambda rows, tol, most=60: descend_until(rows, FEATURES, "volume", "part", step=0.5, tol=tol, max_epochs=most)
+    first = run(df, 0.1)
+    train = df.where("part = 'train'").toPandas()
+    assert first.errors[-1][1] <= 0.1 and all(error > 0.1 for _, error, _ in first.errors[:-1])
+    assert np.isclose(first.errors[-1][1], half_mse(first.spec, first.weights, train))
+    longer = run(df.repartition(3), 0.05)
+    assert len(longer.errors) >= len(first.errors)
+    assert np.allclose([e[1:] for e in longer.errors[: len(first.errors)]], [e[1:] for e in first.errors])
+    alone = run(df.where("part = 'train'"), 0.1)
+    assert np.allclose(alone.weights, first.weights) and alone.errors[0][2] is None
+    assert len(run(df, 0.0, 2).errors) == 2 and len(run(df, 9.0).errors) == 1

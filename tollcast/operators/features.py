@@ -116,10 +116,10 @@ def readings_per_window(volumes: DataFrame, weather: DataFrame, valid_hours: int
 
 
 def fit_ranges(df: DataFrame, cols: Sequence[str] = SCALED) -> DataFrame:
-    """Long table ``column_name, min_value, max_value, present`` over ``df``, nulls ignored."""
+    """Long table ``column_name, min_value, max_value, present`` over ``df``, nulls and NaN ignored."""
     aggs = []
     for c in cols:
-        x = F.col(c).cast("double")
+        x = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
         aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.count(x).alias(f"{c}__n")]
     wide = df.agg(*aggs)
     entries = [

@@ -33,6 +33,9 @@ from tollcast.functions.numeric import logistic
 from tollcast.session import checkpoint_dir, read_if_written
 
 
+WEIGHT_COLUMNS = "layer int, neuron int, input_index int, weight double"
+
+
 @dataclass(frozen=True)
 class NetSpec:
     """Layer sizes ``(inputs, *hidden, 1)`` and the hidden activation."""
@@ -124,6 +127,25 @@ def loss_and_gradient(spec: NetSpec, flat: np.ndarray, x: np.ndarray, y: np.ndar
     return loss, np.concatenate([g.ravel() for g in grads])
 
 
+def updated(
+    optimizer: str, step: float, t: int, w: np.ndarray, m: np.ndarray, v: np.ndarray, gradient: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights and Adam's two moments after step ``t`` (from 1); ``"gd"`` is plain descent and keeps no moments."""
+    if optimizer == "gd":
+        return w - step * gradient, m, v
+    m = 0.9 * m + 0.1 * gradient
+    v = 0.999 * v + 0.001 * gradient * gradient
+    return w - step * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8), m, v
+
+
+def start_at_mean(spec: NetSpec, flat: np.ndarray, mean_label: float) -> np.ndarray:
+    """``flat`` with the output bias at the logit of the mean label, so training starts from the mean forecast."""
+    p = min(max(float(mean_label), 1e-6), 1 - 1e-6)
+    out = flat.copy()
+    out[spec.n_weights - (spec.sizes[-2] + 1)] = np.log(p / (1 - p))
+    return out
+
+
 def group_key(values) -> str:
     """JSON text of a group's values; dates and other non-JSON values are written as text."""
     return json.dumps([None if v is None else (v.item() if hasattr(v, "item") else v) for v in values], default=str)
@@ -281,6 +303,7 @@ def fit_mlp(
     state_dir: str | None = None,
     save_every: int = 10,
     standardize: bool | None = None,
+    tol: float | None = None,
 ) -> FitResult:
     """Full-batch training of one network per group (one overall network without groups).
 
@@ -289,6 +312,8 @@ def fit_mlp(
     only from its own rows, so groups are independent.  Progress is appended
     to ``state_dir`` every ``save_every`` steps; a rerun with the same
     ``state_dir`` resumes after the last saved step and never repeats one.
+    With ``tol``, training ends after the first step that leaves the mean half
+    squared error of every group at or below it, or after ``max_iter`` steps.
     Without ``state_dir`` the folder is named by :func:`run_key` under the
     checkpoint folder, so simply rerunning a stopped training resumes it.
 
@@ -320,43 +345,143 @@ def fit_mlp(
         base = initial_weights(spec, init, seed)
         weights = {k: base.copy() for k in keys}
         if standardize:
-            out_bias = spec.n_weights - (spec.sizes[-2] + 1)
-            for r, k in zip(stats, keys):
-                p = min(max(float(r["_y"]), 1e-6), 1 - 1e-6)
-                weights[k][out_bias] = np.log(p / (1 - p))
+            weights = {k: start_at_mean(spec, base, r["_y"]) for r, k in zip(stats, keys)}
     else:
         weights = {k: np.asarray(start_weights[k], dtype=float).copy() for k in keys}
     m = {k: np.zeros(spec.n_weights) for k in keys}
     v = {k: np.zeros(spec.n_weights) for k in keys}
     done = 0
     if state_dir is None:
-        settings = (spec, optimizer, init, step, max_iter, seed, tuple(group_cols), standardize, tuple(features), label)
+        settings = (spec, optimizer, init, step, max_iter, seed, tuple(group_cols), standardize, tuple(features), label, tol)
         starts = None if start_weights is None else {k: np.asarray(w).tolist() for k, w in start_weights.items()}
         state_dir = f"{checkpoint_dir(spark)}/tollcast/training/{run_key(examples, settings, starts)}"
     saved = load_state(spark, state_dir, spec.n_weights)
     if saved is not None:
         done, weights, m, v = saved
-    beta1, beta2, eps = 0.9, 0.999, 1e-8
     loss = {}
     for t in range(done + 1, max_iter + 1):
         sums = batch_gradients(examples, spec, weights, features, label, group_cols, norm)
-        for gk, (n, total, grad) in sums.items():
-            g = grad / n
-            loss[gk] = total / n
-            if optimizer == "gd":
-                weights[gk] = weights[gk] - step * g
-            else:
-                m[gk] = beta1 * m[gk] + (1 - beta1) * g
-                v[gk] = beta2 * v[gk] + (1 - beta2) * g * g
-                m_hat = m[gk] / (1 - beta1**t)
-                v_hat = v[gk] / (1 - beta2**t)
-                weights[gk] = weights[gk] - step * m_hat / (np.sqrt(v_hat) + eps)
+        loss = {gk: total / n for gk, (n, total, _) in sums.items()}
+        if tol is not None and done and max(loss.values()) <= tol:
+            break
+        for gk, (n, _, grad) in sums.items():
+            weights[gk], m[gk], v[gk] = updated(optimizer, step, t, weights[gk], m[gk], v[gk], grad / n)
+        done = t
         if t % save_every == 0 or t == max_iter:
             save_state(spark, state_dir, t, weights, m, v)
     examples.unpersist()
     if standardize:
         weights = {k: fold_standardization(spec, w, *norm[k]) for k, w in weights.items()}
-    return FitResult(spec, weights, max_iter, loss)
+    return FitResult(spec, weights, done, loss)
+
+
+def fit_rows(
+    spec: NetSpec,
+    x: np.ndarray,
+    y: np.ndarray,
+    optimizer: str = "adam",
+    init: str = "glorot",
+    step: float = 0.1,
+    max_iter: int = 200,
+    seed: int = 42,
+    tol: float | None = None,
+) -> np.ndarray:
+    """Weights of one network trained on rows that one task holds, by the steps of :func:`fit_mlp`."""
+    mean, std = x.mean(axis=0), x.std(axis=0)
+    std = np.where(std > 0, std, 1.0)
+    scaled = (x - mean) / std
+    w = start_at_mean(spec, initial_weights(spec, init, seed), y.mean())
+    m = v = np.zeros(spec.n_weights)
+    for t in range(1, max_iter + 1):
+        loss, gradient = loss_and_gradient(spec, w, scaled, y)
+        if tol is not None and t > 1 and loss / len(y) <= tol:
+            break
+        w, m, v = updated(optimizer, step, t, w, m, v, gradient / len(y))
+    return fold_standardization(spec, w, mean, std)
+
+
+def fit_each_group(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    group_cols: Sequence[str],
+    hidden: Sequence[int] = (3, 3),
+    activation: str = "logistic",
+    **settings,
+) -> DataFrame:
+    """One network per group, all trained in a single Spark job; ``settings`` are those of :func:`fit_rows`.
+
+    Each group is trained whole inside one task, so a group must fit into the
+    memory of one: right for series that are bounded by the calendar (a plaza
+    and direction has 72 windows a day), wrong for groups that grow with the
+    data, which :func:`fit_mlp` trains across tasks.  Returns the group columns
+    and the weights in the stored layout.  Groups do not affect each other, and
+    the order of their rows does not matter.
+    """
+    spec = NetSpec.of(len(features), hidden, activation)
+    groups, inputs = list(group_cols), [f"_x{i}" for i in range(len(features))]
+
+    def train(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values([*inputs, "_y"])
+        weights = fit_rows(spec, rows[inputs].to_numpy(dtype=float), rows["_y"].to_numpy(dtype=float), **settings)
+        out = pd.DataFrame(weight_rows(spec, weights), columns=["layer", "neuron", "input_index", "weight"])
+        for i, name in enumerate(groups):
+            out.insert(i, name, rows[name].iloc[0])
+        return out
+
+    examples = df.select(
+        *groups, *(F.col(c).cast("double").alias(x) for c, x in zip(features, inputs)), F.col(label).cast("double").alias("_y")
+    )
+    kinds = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in groups]
+    return examples.groupBy(*groups).applyInPandas(train, ", ".join([*kinds, WEIGHT_COLUMNS]))
+
+
+@dataclass
+class Descent:
+    """A descent with its first and last weights, and ``errors``: mean half squared errors of both parts after each epoch."""
+
+    spec: NetSpec
+    start: np.ndarray
+    weights: np.ndarray
+    errors: list[tuple[int, float, float | None]]
+
+
+def descend_until(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    part: str,
+    hidden: Sequence[int] = (3, 3),
+    activation: str = "logistic",
+    step: float = 0.1,
+    tol: float = 0.1,
+    max_epochs: int = 2000,
+    seed: int = 42,
+) -> Descent:
+    """Full-batch gradient descent until the error over all rows with ``part`` "train" is at most ``tol``.
+
+    Starting weights are uniform in [0, 1).  Rows with ``part`` "valid" are
+    measured in the same pass and never change the weights, so an epoch is one
+    Spark job that gives its errors and the next gradient.  At least one epoch
+    runs, and ``max_epochs`` at most.
+    """
+    spec = NetSpec.of(len(features), hidden, activation)
+    examples = prepare_examples(df.where(F.col(part).isin("train", "valid")), features, label, [part])
+    train, valid = group_key(("train",)), group_key(("valid",))
+    measure = lambda w: batch_gradients(examples, spec, {train: w, valid: w}, features, label, [part])
+    start = weights = initial_weights(spec, "uniform", seed)
+    sums = measure(weights)
+    if train not in sums:
+        raise ValueError("there are no rows to train on")
+    errors: list[tuple[int, float, float | None]] = []
+    while len(errors) < max_epochs and (not errors or errors[-1][1] > tol):
+        n, _, gradient = sums[train]
+        weights = weights - step * gradient / n
+        sums = measure(weights)
+        mean = {key: total / n for key, (n, total, _) in sums.items()}
+        errors.append((len(errors) + 1, mean[train], mean.get(valid)))
+    examples.unpersist()
+    return Descent(spec, start, weights, errors)
 
 
 def fold_standardization(spec: NetSpec, flat: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
@@ -436,7 +561,7 @@ def weight_rows(spec: NetSpec, flat: np.ndarray) -> list[tuple[int, int, int, fl
 
 def weights_frame(spark: SparkSession, spec: NetSpec, flat: np.ndarray) -> DataFrame:
     """The weights in the stored layout: layer, neuron, input_index, weight."""
-    return spark.createDataFrame(weight_rows(spec, flat), "layer int, neuron int, input_index int, weight double")
+    return spark.createDataFrame(weight_rows(spec, flat), WEIGHT_COLUMNS)
 
 
 def predict_columns(df: DataFrame, spec: NetSpec, flat: np.ndarray, features: Sequence[str], out: str = "prediction") -> DataFrame:

@@ -32,7 +32,7 @@ def _ingest(lines: DataFrame, feed: str, valid: DataFrame, output_dir: str | Non
 
 def ingest_pass_files(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Typed passes from delivered pass files; invalid lines go to the quarantine with a reason."""
-    lines = landing.delivered_lines(spark, folder, csv_dir)
+    lines = landing.delivered_lines(spark, folder, csv_dir, ["passes"])
     return _ingest(lines, "passes", landing.valid_passes(lines), output_dir, "passes")
 
 
@@ -64,7 +64,7 @@ WHERE NOT regexp_full_match(t, '\\s*') AND lower(f1) <> 'time' AND len(p) >= 3 A
 
 def ingest_volume_files(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Typed 20-minute volumes from delivered volume files in either window-label layout."""
-    lines = landing.delivered_lines(spark, folder, csv_dir)
+    lines = landing.delivered_lines(spark, folder, csv_dir, ["volumes"])
     return _ingest(lines, "volumes", landing.valid_volumes(lines), output_dir, "volumes")
 
 
@@ -90,7 +90,7 @@ FROM v WHERE minute(s0) % 20 = 0 AND second(s0) = 0 AND e0 = s0 + INTERVAL 20 MI
 
 def ingest_weather_files(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Typed three-hourly readings from delivered weather files; the sentinel is kept as read."""
-    lines = landing.delivered_lines(spark, folder, csv_dir)
+    lines = landing.delivered_lines(spark, folder, csv_dir, ["weather"])
     return _ingest(lines, "weather", landing.valid_weather(lines), output_dir, "weather")
 
 
@@ -115,7 +115,7 @@ WHERE NOT regexp_full_match(t, '\\s*') AND lower(f1) <> 'date' AND len(p) = 9
 
 def read_feature_files(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Rows of every delivered feature file (all parts): eleven plain numbers, label last."""
-    lines = landing.delivered_lines(spark, folder, csv_dir)
+    lines = landing.delivered_lines(spark, folder, csv_dir, ["features"])
     return _ingest(lines, "features", landing.valid_features(lines), output_dir, "feature_rows")
 
 
@@ -182,7 +182,7 @@ def file_volumes(lines: DataFrame) -> DataFrame:
 
 def pass_files_volume_job(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Delivered pass files to 20-minute volumes, written as a volume file ordered by window, plaza, direction."""
-    lines = landing.delivered_lines(spark, folder, csv_dir)
+    lines = landing.delivered_lines(spark, folder, csv_dir, ["passes"], numbered=output_dir is not None)
     volumes = file_volumes(lines)
     if output_dir is None:
         return volumes
@@ -211,7 +211,7 @@ def file_weather(lines: DataFrame) -> DataFrame:
 
 def feature_files_job(spark: SparkSession, folder: str, output_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Delivered volume and weather files to repaired, joined, scaled and lagged feature rows."""
-    lines = landing.delivered_lines(spark, folder, csv_dir)
+    lines = landing.delivered_lines(spark, folder, csv_dir, ["volumes", "weather"], numbered=output_dir is not None)
     volumes = landing.valid_volumes(lines).select("tollgate_id", "direction", "window_start", "window_end", "volume")
     features = features_from(volumes, file_weather(lines))
     if output_dir is None:
@@ -224,7 +224,7 @@ def feature_files_job(spark: SparkSession, folder: str, output_dir: str | None =
 def score_feature_files(spark: SparkSession, folder: str, model_id: int = 1, csv_dir: str | None = None) -> DataFrame:
     """Delivered, already scaled feature rows scored by a stored network, with squared error."""
     model = load_model(spark, folder, model_id)
-    rows = landing.valid_features(landing.delivered_lines(spark, folder, csv_dir))
+    rows = landing.valid_features(landing.delivered_lines(spark, folder, csv_dir, ["features"]))
     scored = predict_columns(rows, model.spec, model.weights, model.features)
     return scored.select(
         "file_name", "line_no", "volume", "prediction",
@@ -241,7 +241,7 @@ def daily_forecast_run(
     feature rows and the forecasts there, overwriting an earlier run of the
     same delivery rather than appending to it.
     """
-    lines = landing.delivered_lines(spark, folder, csv_dir)
+    lines = landing.delivered_lines(spark, folder, csv_dir, ["passes", "weather"], numbered=output_dir is not None)
     model = load_model(spark, folder, model_id)
     volumes = file_volumes(lines).drop("time_window")
     if output_dir is not None:
@@ -266,7 +266,7 @@ def daily_forecast_run(
 
 def _read_back(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Lines of a file that a job wrote, as if ``feed`` had delivered it."""
-    lines = landing.read_delivered_files(spark, path, path)
+    lines = landing.read_delivered_files(spark, path, path, numbered=False)
     return lines.withColumn("file_name", F.concat(F.lit(f"{feed}/"), "file_name"))
 
 
@@ -281,7 +281,7 @@ def train_from_files(spark: SparkSession, csv_dir: str, output_dir: str | None =
     root = output_dir or run_folder(spark, "train_from_files")
     pass_files_volume_job(spark, csv_dir, root, csv_dir)
     volumes = landing.valid_volumes(_read_back(spark, f"{root}/volume_csv", "volumes"))
-    lines = landing.delivered_lines(spark, csv_dir, csv_dir)
+    lines = landing.delivered_lines(spark, csv_dir, csv_dir, ["weather"])
     write_table(landing.quarantine(landing.parsed(lines, "weather")), f"{root}/quarantine/weather")
     volumes = volumes.select("tollgate_id", "direction", "window_start", "window_end", "volume")
     write_features(features_from(volumes, file_weather(lines)), root)

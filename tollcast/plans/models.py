@@ -17,6 +17,8 @@ from tollcast.operators.mlp import (
     NetSpec,
     group_key,
     batch_gradients,
+    descend_until,
+    fit_each_group,
     fit_mlp,
     forward_numpy,
     predict_columns,
@@ -28,7 +30,7 @@ from tollcast.operators.mlp import (
 from tollcast.plans.volumes import WINDOW_VOLUMES_SQL
 from tollcast.plans.features import CUTOFF, features_sql, assign_split, feature_table, in_period, ranges_and_features
 from tollcast.session import run_folder
-from tollcast.sources.models import StoredModel, load_model, store_model
+from tollcast.sources.models import StoredModel, copy_models, load_model, store_model
 from tollcast.sources.tables import read_table
 from tollcast.sources.writers import write_table
 
@@ -446,7 +448,7 @@ def _errors(scored: DataFrame, by: str, volume_range: tuple[float, float]) -> Da
     )
 
 
-def _volume_range(ranges: DataFrame) -> tuple[float, float]:
+def volume_range(ranges: DataFrame) -> tuple[float, float]:
     r = ranges.filter(F.col("column_name") == "volume").first()
     return float(r.min_value), float(r.max_value)
 
@@ -461,7 +463,7 @@ def train_network(
     )
 
 
-def _net_name(spec: NetSpec) -> str:
+def net_name(spec: NetSpec) -> str:
     return "-".join(map(str, spec.sizes[1:-1])) + f" {spec.activation}"
 
 
@@ -472,8 +474,8 @@ def train_mlp(
     """Train a network on the period before ``cutoff`` and return its weights in the stored layout.
 
     With ``output_dir`` it writes the weights table, a report of train and
-    test half squared error, and under ``models`` the model tables of
-    ``folder`` with this network added, ready for :func:`load_model`.  Progress is saved in ``state_dir`` (a fresh
+    test half squared error, and adds the network to the model store ``models``,
+    which begins with the models of ``folder``.  Progress is saved in ``state_dir`` (a fresh
     folder under the checkpoint folder by default) so a stopped run resumes.
     """
     ranges, f = ranges_and_features(spark, folder)
@@ -488,7 +490,8 @@ def train_mlp(
             F.count(F.lit(1)).alias("rows"), (F.sum(d * d) / (2 * F.count(F.lit(1)))).alias("half_mse")
         )
         write_table(report, f"{output_dir}/train_report")
-        store_model(spark, folder, f"{output_dir}/models", _net_name(fit.spec), fit.spec, w, FEATURES, LABEL, ranges)
+        copy_models(spark, folder, f"{output_dir}/models")
+        store_model(spark, f"{output_dir}/models", net_name(fit.spec), fit.spec, w, FEATURES, LABEL, ranges)
         return write_table(weights, f"{output_dir}/weights")
     return weights
 
@@ -525,24 +528,31 @@ def predict_groups(
 def train_mlp_per_series(
     spark: SparkSession, folder: str, cutoff: str = CUTOFF, steps: int = TRAIN_STEPS, output_dir: str | None = None
 ) -> DataFrame:
-    """One small network per plaza and direction, all trained together in the same Spark jobs.
+    """One small network per plaza and direction, all trained in one Spark job.
 
-    Each step computes every series' gradient in one pass over the data, so
-    the series train in parallel and independently of each other.
+    Every series is trained by the task that holds its rows, so no series waits
+    for another or changes its weights.
     """
-    f = feature_table(spark, folder)
-    train = f.filter(in_period("window_start", end=cutoff))
-    fit = train_network(train, group_cols=SERIES, steps=steps)
-    rows = []
-    import json
-
-    for gk, w in fit.weights.items():
-        gate, direction = json.loads(gk)
-        rows.extend((gate, direction, l, j, k, wt) for (l, j, k, wt) in weight_rows(fit.spec, w))
-    out = spark.createDataFrame(rows, "tollgate_id int, direction int, " + WEIGHT_SCHEMA)
-    if output_dir is not None:
-        return write_table(out, f"{output_dir}/series_weights")
-    return out
+    train = feature_table(spark, folder).filter(in_period("window_start", end=cutoff))
+    weights = fit_each_group(train, FEATURES, LABEL, SERIES, step=STEP_SIZE["logistic"], max_iter=steps)
+    return write_table(weights, f"{output_dir or run_folder(spark, 'series_weights')}/series_weights")
+
+
+def train_until_error(
+    spark: SparkSession, folder: str, step: float = 0.1, tol: float = 0.1, max_epochs: int = 2000, output_dir: str | None = None
+) -> DataFrame:
+    """Train until the error over all training rows is at most ``tol``, and show both errors after every epoch.
+
+    ``start_weights``, ``weights`` and ``errors`` are written under
+    ``output_dir``, by default a new folder for each run.
+    """
+    root = output_dir or run_folder(spark, "train_until_error")
+    rows = assign_split(feature_table(spark, folder))
+    descent = descend_until(rows, FEATURES, LABEL, "split", step=step, tol=tol, max_epochs=max_epochs)
+    write_table(weights_frame(spark, descent.spec, descent.start), f"{root}/start_weights")
+    write_table(weights_frame(spark, descent.spec, descent.weights), f"{root}/weights")
+    errors = spark.createDataFrame(descent.errors, "epoch int, train_half_mse double, valid_half_mse double")
+    return write_table(errors, f"{root}/errors")
 
 
 def train_mlp_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -566,7 +576,7 @@ def holdout_report(spark: SparkSession, folder: str, output_dir: str | None = No
     fit = train_network(split.filter(F.col("split") == "train"))
     w = fit.weights[group_key(())]
     scored = predict_columns(split, fit.spec, w, FEATURES)
-    report = _errors(scored, "split", _volume_range(ranges)).select("split", "rows", "half_mse", "mape")
+    report = _errors(scored, "split", volume_range(ranges)).select("split", "rows", "half_mse", "mape")
     if output_dir is not None:
         write_table(weights_frame(spark, fit.spec, w), f"{output_dir}/weights")
         return write_table(report, f"{output_dir}/holdout_report")
@@ -578,21 +588,21 @@ def period_model(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> tupl
     ranges, f = ranges_and_features(spark, folder, cutoff)
     fit = train_network(f.filter(in_period("window_start", end=cutoff)))
     weights = fit.weights[group_key(())]
-    return StoredModel(0, _net_name(fit.spec), fit.spec, weights, FEATURES, LABEL, ranges, _volume_range(ranges)), f
+    return StoredModel(0, net_name(fit.spec), fit.spec, weights, FEATURES, LABEL, ranges, volume_range(ranges)), f
 
 
 def train_store_forecast(spark: SparkSession, folder: str, cutoff: str = CUTOFF, output_dir: str | None = None) -> DataFrame:
     """Train on the period before ``cutoff``, store the network beside the earlier ones and forecast the rest with it.
 
     ``models`` under ``output_dir`` (a new folder for each run by default)
-    holds the model tables, ``forecasts`` the result.  The forecast uses the
+    is the model store, which grows by one network with each run there;
+    ``forecasts`` is the result.  The forecast uses the
     network as it is read back from these tables.
     """
     root = output_dir or run_folder(spark, "train_store_forecast")
     trained, f = period_model(spark, folder, cutoff)
-    model_id = store_model(
-        spark, folder, f"{root}/models", trained.name, trained.spec, trained.weights, FEATURES, LABEL, trained.ranges
-    )
+    copy_models(spark, folder, f"{root}/models")
+    model_id = store_model(spark, f"{root}/models", trained.name, trained.spec, trained.weights, FEATURES, LABEL, trained.ranges)
     model = load_model(spark, f"{root}/models", model_id)
     scored = predict_columns(f.filter(in_period("window_start", start=cutoff)), model.spec, model.weights, model.features)
     out = forecasts_from(scored, model.volume_range).withColumn("model_id", F.lit(model_id).cast("bigint"))
@@ -626,7 +636,7 @@ def compare_models(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> Da
     f = f.withColumn("part", _cutoff_part(cutoff))
     train = f.filter(F.col("part") == "train")
     test = f.filter(F.col("part") == "test")
-    vr = _volume_range(ranges)
+    vr = volume_range(ranges)
     mean_label = train.agg(F.avg(LABEL)).first()[0]
     scored = [("mean", test.withColumn("prediction", F.lit(float(mean_label))))]
     scored.append(("linear", linear_predictions(test, fit_linear(train))))

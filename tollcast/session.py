@@ -38,6 +38,13 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint folder and read back, so that it is computed only once."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_folder(spark: SparkSession, purpose: str, *inputs) -> str:
     """A folder under the checkpoint folder named by a job and its inputs.
 

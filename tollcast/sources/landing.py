@@ -11,15 +11,18 @@ kept with a reason so a delivery can be sent back.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollcast.functions.numeric import ascii_int, plain_decimal
 from tollcast.functions.time import add_minutes, parse_date_strict, parse_time_strict
-from tollcast.session import cut_lineage
+from tollcast.session import cut_lineage, stored
 from tollcast.sources.tables import MEASURES, read_table
 
+#: File blocks whose line offsets are sent to every task; more are joined by a shuffle.
+MOST_BROADCAST_BLOCKS = 500_000
 LINE_SCHEMA = "file_name string, line_no int, line_text string"
 FEEDS = ("passes", "volumes", "weather", "features")
 # Field order of headerless feature files: ten inputs, then the scaled label.
@@ -58,41 +61,52 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_delivered_files(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+def read_delivered_files(spark: SparkSession, paths: str | list[str], base: str | None = None, numbered: bool = True) -> DataFrame:
     """Raw delivered text files as the lines table ``file_name, line_no, line_text``.
 
     Lines are split on ``\\n`` only, so a trailing carriage return stays in the
     text for the parsers to handle; Spark's text reader drops a UTF-8
-    byte-order mark at the start of a file.  Line numbers are exact without reading a
-    file in one task: each file block is numbered on its own (rows of a block
-    are read in order), and a small table with one row per block gives each
-    block's offset within its file.  ``base`` is removed from the front of
-    each file path to form ``file_name``.
+    byte-order mark at the start of a file.  ``base`` is removed from the front
+    of each file path to form ``file_name``.
+
+    No line ever moves to another task.  To number the lines, each task stores
+    those that it reads with their position, and a small table with one row per
+    file block says what to add to it.  Without ``numbered`` the files are read
+    in place and ``line_no`` is null.
     """
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line_text"),
-    )
-    blocks = raw.groupBy("_path", "_block").count()
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_path", "_block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_off"))
-    in_block = Window.partitionBy("_path", "_block").orderBy("_seq")
-    numbered = raw.join(offsets, ["_path", "_block"]).withColumn(
-        "line_no", (F.col("_off") + F.row_number().over(in_block)).cast("int")
-    )
-    name = F.col("_path")
+    path = F.col("_metadata.file_path")
     if base is not None:
         store = "[a-z][a-z0-9+.-]*:(//[^/]*)?"
         prefix = re.escape(re.sub(f"^{store}", "", base).rstrip("/"))
-        name = F.regexp_replace(name, f"^({store})?{prefix}/", "")
-    return numbered.select(name.alias("file_name"), "line_no", "line_text")
-
-
-def delivered_lines(spark: SparkSession, folder: str, csv_dir: str | None = None) -> DataFrame:
-    """Delivered lines from the raw files under ``csv_dir``, one subfolder per feed, else from the table in ``folder``."""
-    return read_landing(spark, folder) if csv_dir is None else read_delivered_files(spark, csv_dir, csv_dir)
+        path = F.regexp_replace(path, f"^({store})?{prefix}/", "")
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    lines = text.select(path.alias("file_name"), F.col("value").alias("line_text"), F.col("_metadata.file_block_start").alias("_block"))
+    if not numbered:
+        return lines.select("file_name", F.lit(None).cast("int").alias("line_no"), "line_text")
+    # Positions are only comparable within one reading of the files, so this one is kept.
+    kept = stored(lines.withColumn("_position", F.monotonically_increasing_id()), "delivered-lines")
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = kept.groupBy("file_name", "_block").agg(F.count("*").alias("n"), F.min("_position").alias("first"))
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    shifts = stored(blocks.select("file_name", "_block", (before + 1 - F.col("first")).alias("_shift")), "delivered-blocks")
+    if shifts.count() <= MOST_BROADCAST_BLOCKS:
+        shifts = F.broadcast(shifts)
+    line_no = (F.col("_position") + F.col("_shift")).cast("int").alias("line_no")
+    return kept.join(shifts, ["file_name", "_block"]).select("file_name", line_no, "line_text")
+
+
+def delivered_lines(
+    spark: SparkSession, folder: str, csv_dir: str | None = None, feeds: Sequence[str] = (), numbered: bool = True
+) -> DataFrame:
+    """Delivered lines of ``feeds`` (all by default), from the raw files under ``csv_dir`` or else from the table in ``folder``.
+
+    Raw files lie in one subfolder per feed, and only those of ``feeds`` are listed and read.
+    """
+    if csv_dir is not None:
+        paths = [f"{csv_dir.rstrip('/')}/{feed}" for feed in feeds] or csv_dir
+        return read_delivered_files(spark, paths, csv_dir, numbered)
+    lines = read_landing(spark, folder)
+    return lines.where(feed_of().isin(*feeds)) if feeds else lines
 
 
 def _trim(c: Column) -> Column:
@@ -319,8 +333,13 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
     kinds = kinds.unionByName(other).withColumn("feed", feed_of())
     content = F.col("kind").isin("valid", "invalid", "other")
-    per_text = kinds.groupBy("file_name", "feed", _strip_cr(F.col("line_text")).alias("_text"), "kind").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.length("line_text")).alias("_len")
+    # Two hashes with different seeds stand for a text, so long lines are not shuffled.
+    text = _strip_cr(F.col("line_text"))
+    known_by = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    per_text = (
+        kinds.select("file_name", "feed", "kind", known_by.alias("_text"), F.length("line_text").alias("_len"))
+        .groupBy("file_name", "feed", "_text", "kind")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("_len").alias("_len"))
     )
     per_text = cut_lineage(per_text.withColumn("_content", content))
     # A text is classified the same way wherever it occurs, so repeats are

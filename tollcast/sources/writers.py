@@ -20,10 +20,16 @@ def write_table(df: DataFrame, path: str, partition_by=()) -> DataFrame:
 
 
 def plain_decimal(name: str) -> Column:
-    """A double as text without an exponent, so ``5.0E-4`` becomes ``0.0005``."""
+    """A double as text without an exponent, digit for digit: ``5.0E-4`` becomes ``0.0005`` and ``5.0E13`` ``50000000000000``."""
     text = F.col(name).cast("string")
-    written_out = F.regexp_replace(F.col(name).cast("decimal(38,25)").cast("string"), r"\.?0+$", "")
-    return F.when(text.contains("E"), written_out).otherwise(text)
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    exponent = part(4).try_cast("int")
+    whole = exponent + 1
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    fraction = F.when(F.length(digits) > whole, F.concat(F.lit("."), F.substr(digits, whole + 1))).otherwise("")
+    large = F.concat(F.rpad(digits, whole, "0"), fraction)
+    return F.when(text.contains("E"), F.concat(part(1), F.when(exponent < 0, small).otherwise(large))).otherwise(text)
 
 
 def write_csv(df: DataFrame, path: str, header: bool) -> None:
