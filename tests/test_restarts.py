@@ -59,17 +59,20 @@ def test_files_after_a_finished_run_repeat_no_window(spark, small, scratch):
 def test_a_merge_stopped_between_its_writes_is_redone(spark, small, scratch, monkeypatch):
     passes = spark.read.parquet(f"{small}/toll_passes.parquet")
     whole = rows(upsert.merge_daily_batches(spark, passes, f"{scratch}/whole"))
-    rebuild, calls = upsert._rebuild, []
+    replace = upsert._replace
+    upsert.merge_daily_batches(spark, passes.where("received_at < timestamp_ntz'2024-03-15 08:30:00'"), f"{scratch}/stopped")
 
-    def stops(*args):
-        calls.append(1)
-        if len(calls) == 3:
-            raise RuntimeError("stopped")
-        rebuild(*args)
+    for table in ("deltas", "volumes"):
 
-    monkeypatch.setattr(upsert, "_rebuild", stops)
-    with pytest.raises(RuntimeError, match="stopped"):
-        upsert.merge_daily_batches(spark, passes, f"{scratch}/stopped")
+        def stops(new, partition, path, table=table):
+            if path.endswith(table):
+                raise RuntimeError("stopped")
+            replace(new, partition, path)
+
+        monkeypatch.setattr(upsert, "_replace", stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert.merge_daily_batches(spark, passes, f"{scratch}/stopped")
+    monkeypatch.undo()
     assert rows(upsert.merge_daily_batches(spark, passes, f"{scratch}/stopped")) == whole
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from tollcast.plans.volumes import window_volumes
 from tollcast.streaming import jobs as J
-from tollcast.streaming.upsert import apply_batch, merge_daily_batches, volume_table
+from tollcast.streaming.upsert import apply_batches, merge_daily_batches, volume_table
 from tollcast.streaming.windows import dropped_late_rows, final_volumes, run_window_stream
 
 
@@ -72,8 +72,8 @@ def test_large_lateness_equals_batch_counts(spark, small):
 def test_upsert_is_idempotent(spark, small, scratch):
     passes = spark.read.parquet(f"{small}/toll_passes.parquet")
     first = sorted(map(tuple, merge_daily_batches(spark, passes, scratch).collect()))
-    day = passes.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").first().d
-    apply_batch(spark, scratch, passes.filter(F.to_date("received_at") == F.lit(day)), day)
+    days = passes.groupBy(F.to_date("received_at").alias("batch_date")).agg(F.count("*"), F.lit(0).cast("long")).orderBy("batch_date")
+    apply_batches(spark, scratch, passes, days.limit(1))
     again = sorted(map(tuple, volume_table(spark, scratch).collect()))
     assert first == again
 
@@ -95,3 +95,25 @@ def test_streaming_forecast_equals_batch_forecast_of_streamed_volumes(spark, sma
     g = {key(r): (r.volume, round(r.forecast, 9)) for r in got.collect()}
     w = {key(r): (r.volume, round(r.forecast, 9)) for r in want.collect()}
     assert g == w
+
+
+def test_unsorted_files_one_per_batch_repeat_no_window(spark, small, scratch):
+    os.makedirs(f"{scratch}/in")
+    _arrivals(spark, small, scratch)
+    names = sorted(os.listdir(f"{scratch}/in"))
+    for place, name in enumerate([names[2], names[0], names[3], names[1]]):
+        os.utime(f"{scratch}/in/{name}", (1_700_000_000 + place,) * 2)
+    paths = run_window_stream(spark, f"{scratch}/in", f"{scratch}/run", 7200, max_files_per_trigger=1)
+    got = sorted(map(tuple, final_volumes(spark, paths).collect()))
+    assert got == sorted(map(tuple, J.stream_window_volumes(spark, small).collect()))
+    assert spark.read.parquet(f"{scratch}/run/revised").count() > 0
+
+
+def test_later_records_of_an_applied_date_are_merged(spark, small, scratch):
+    passes = spark.read.parquet(f"{small}/toll_passes.parquet")
+    merge_daily_batches(spark, passes.where("pass_id % 3 > 0"), scratch)
+    table = merge_daily_batches(spark, passes, scratch)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, J.upsert_window_volumes(spark, small).collect()))
+    before = spark.read.parquet(f"{scratch}/applied").count()
+    merge_daily_batches(spark, passes, scratch)
+    assert spark.read.parquet(f"{scratch}/applied").count() == before

@@ -147,7 +147,8 @@ def streaming_forecast(
     """Forecasts appended once per window as soon as its streamed volume is final.
 
     The window count writes each micro-batch's final windows as one file, so
-    every forecast batch holds whole, time-ordered sets of windows.
+    every forecast batch holds whole, time-ordered sets of windows.  A forecast
+    stands once it is made: a volume revised later does not change it.
     """
     root = output_dir or state_folder(spark, "streaming_forecast", folder, model_id)
     paths = run_window_stream(spark, pass_files(folder), f"{root}/volumes", 2 * HOUR)

@@ -5,7 +5,9 @@ lateness ``L`` after it happened (``received_at - pass_time <= L``; clocks that
 run ahead give negative delays, which count).  Records arrive in
 ``received_at`` order, so once the latest arrival is past ``window_end + L`` no
 countable record for that window can still come: the window is final and is
-emitted exactly once.
+emitted exactly once.  Where files arrive out of order, a record can still belong
+to an emitted window; that window then gets a revised volume, which replaces the
+emitted one in the volume table.
 
 Each micro-batch is handled by ``foreachBatch`` with plain DataFrame jobs:
 the batch is counted per window, merged with the open-window counts left by
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
@@ -43,6 +45,8 @@ PASS_STREAM_SCHEMA = StructType(
     ]
 )
 KEY = (*SERIES, "window_start")
+#: Arriving files counted together; more wait for the next batch.
+FILES_PER_BATCH = 1000
 COUNT_SCHEMA = "tollgate_id int, direction int, window_start timestamp_ntz, volume bigint"
 
 
@@ -59,6 +63,9 @@ class StreamPaths:
     def final(self, batch) -> str:
         return f"{self.root}/final/batch={batch}"
 
+    def revised(self, batch) -> str:
+        return f"{self.root}/revised/batch={batch}"
+
     def open_windows(self, batch) -> str:
         return f"{self.root}/open/batch={batch}"
 
@@ -116,43 +123,49 @@ class WindowCounter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         open_counts, max_received, seen = self._previous(spark, batch_id)
-        rows = with_delay(batch.filter(is_valid_pass()))
-        qualifying = rows.filter(F.col("_delay") <= self.lateness)
-        late = rows.filter(F.col("_delay") > self.lateness)
-        late.groupBy("tollgate_id").agg(F.count(F.lit(1)).alias("late_rows")).write.mode("overwrite").parquet(
-            self.paths.late(batch_id)
+        rows = with_delay(batch)
+        # One pass over the batch gives its counts, its late records and its last arrival.
+        arrived = (
+            rows.groupBy(
+                *SERIES,
+                window_start("pass_time").alias("window_start"),
+                is_valid_pass().alias("_valid"),
+                (F.col("_delay") > self.lateness).alias("_late"),
+            )
+            .agg(F.count(F.lit(1)).alias("volume"), F.max("received_at").alias("_last"))
+            .persist()
         )
+        late = arrived.where("_valid and _late").groupBy("tollgate_id").agg(F.sum("volume").alias("late_rows"))
+        late.write.mode("overwrite").parquet(self.paths.late(batch_id))
 
         if self.distinct:
-            first = qualifying.groupBy("pass_id").agg(
+            first = rows.where(is_valid_pass() & (F.col("_delay") <= self.lateness)).groupBy("pass_id").agg(
                 F.min(F.struct("received_at", "pass_time", "tollgate_id", "direction")).alias("f")
             ).select("pass_id", "f.*")
             counted = first.join(seen.select("pass_id"), "pass_id", "left_anti")
+            batch_counts = counted.groupBy(*SERIES, window_start("pass_time").alias("window_start")).agg(
+                F.count(F.lit(1)).alias("volume")
+            )
         else:
-            counted = qualifying
+            batch_counts = arrived.where("_valid and not _late").select(*KEY, "volume")
 
-        batch_counts = counted.groupBy(*SERIES, window_start("pass_time").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("volume")
-        )
         merged = (
             open_counts.unionByName(batch_counts)
             .groupBy(*KEY)
             .agg(F.sum("volume").cast("bigint").alias("volume"))
         )
-        batch_max = batch.agg(F.max("received_at")).first()[0]
+        batch_max = arrived.agg(F.max("_last")).first()[0]
         latest = max([t for t in (max_received, batch_max) if t is not None], default=None)
-        spark.createDataFrame([(latest,)], "max_received timestamp_ntz").write.mode("overwrite").parquet(
-            self.paths.progress(batch_id)
-        )
-        if latest is None:
-            closes = F.lit(False)
-        else:
-            closes = add_minutes("window_start", 20) + F.make_dt_interval(secs=F.lit(self.lateness)) < F.lit(latest)
-        merged = merged.withColumn("_final", closes).cache()
+        merged = merged.withColumns({"_final": self._closed_by(latest), "_before": self._closed_by(max_received)}).cache()
+        revised = self._revised(spark, merged.where("_before").select(*KEY, "volume"), batch_id)
+        revised.write.mode("overwrite").parquet(self.paths.revised(batch_id))
+        again = spark.read.schema(COUNT_SCHEMA).parquet(self.paths.revised(batch_id)).select(*KEY)
         # The windows a batch closes are few; one file per batch keeps them together for readers.
-        merged.filter("_final").drop("_final").coalesce(1).write.mode("overwrite").parquet(self.paths.final(batch_id))
-        merged.filter(~F.col("_final")).drop("_final").write.mode("overwrite").parquet(self.paths.open_windows(batch_id))
+        final = merged.where("_final").select(*KEY, "volume").join(again, list(KEY), "left_anti")
+        final.coalesce(1).write.mode("overwrite").parquet(self.paths.final(batch_id))
+        merged.where("not _final").select(*KEY, "volume").write.mode("overwrite").parquet(self.paths.open_windows(batch_id))
         merged.unpersist()
+        arrived.unpersist()
 
         if self.distinct:
             expiry = F.col("pass_time") + F.make_dt_interval(secs=F.lit(self.lateness))
@@ -161,6 +174,32 @@ class WindowCounter:
             if latest is not None:
                 keep = keep.filter(F.col("expires_at") >= F.lit(latest))
             keep.write.mode("overwrite").parquet(self.paths.seen(batch_id))
+        # Last of all, since a batch counts as handled once its progress is there.
+        spark.createDataFrame([(latest,)], "max_received timestamp_ntz").write.mode("overwrite").parquet(
+            self.paths.progress(batch_id)
+        )
+
+    def _closed_by(self, latest) -> Column:
+        """Whether no record that still counts can arrive for a window after ``latest``."""
+        if latest is None:
+            return F.lit(False)
+        return add_minutes("window_start", 20) + F.make_dt_interval(secs=F.lit(self.lateness)) < F.lit(latest)
+
+    def _revised(self, spark: SparkSession, reopened: DataFrame, batch_id: int) -> DataFrame:
+        """New volumes of windows that an earlier batch has already emitted."""
+        if reopened.isEmpty():
+            return reopened.limit(0)
+        emitted = closed_windows(spark, self.paths, batch_id).withColumnRenamed("volume", "_emitted")
+        return reopened.join(emitted, list(KEY)).select(*KEY, (F.col("volume") + F.col("_emitted")).alias("volume"))
+
+
+def closed_windows(spark: SparkSession, paths: StreamPaths, before: int | None = None) -> DataFrame:
+    """The volume of every window closed so far, or by batches below ``before``: the revised one where there is one."""
+    tables = [read_if_written(spark, f"{paths.root}/{name}", COUNT_SCHEMA + ", batch int") for name in ("final", "revised")]
+    written = tables[0].unionByName(tables[1])
+    if before is not None:
+        written = written.where(F.col("batch") < before)
+    return written.groupBy(*KEY).agg(F.max_by("volume", "batch").alias("volume"))
 
 
 def last_batch(spark: SparkSession, paths: StreamPaths) -> int | None:
@@ -188,8 +227,7 @@ def windows_at_end(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def final_volumes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Every emitted window with its end time, read from the volume table."""
-    closed = read_if_written(spark, f"{paths.root}/final", COUNT_SCHEMA)
-    emitted = closed.select(*KEY, "volume").unionByName(windows_at_end(spark, paths))
+    emitted = closed_windows(spark, paths).unionByName(windows_at_end(spark, paths))
     return emitted.select(*KEY, add_minutes("window_start", 20).alias("window_end"), "volume")
 
 
@@ -205,7 +243,7 @@ def run_window_stream(
     root: str,
     lateness_seconds: int = 7200,
     distinct: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     finish: bool = True,
 ) -> StreamPaths:
     """Run the streaming count over everything available at ``source``, then stop.
