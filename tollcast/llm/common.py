@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollcast.session import run_folder
+from tollcast.session import run_folder, stored
 
 #: The characters between words: space, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -36,14 +37,17 @@ def held_out(doc_id: str, parts: int, part: int = 0) -> Column:
     return F.crc32(text.cast("binary")) % parts == part
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
+def bucketed(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """``df`` stored in the shared checkpoint folder by buckets of ``key``.
 
-    Cuts the lineage, so a lost executor costs a re-read and not a re-run.
+    Joins and groups by ``key`` then read it where it lies instead of shuffling it.
     """
-    path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, name = df.sparkSession, f"{purpose}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", run_folder(spark, purpose)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"drop table {name}")  # leaves the catalog clean; the files stay
+    return table
 
 
 def shielded(docs: DataFrame, used: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:

@@ -18,8 +18,8 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 STATES = 4
-#: Training runs over sequences of at most this many tokens; scoring over whole texts.
-SEQUENCE_TOKENS = 256
+#: Long documents are worked on in pieces of so many tokens at once; the result is that of whole documents.
+PIECE_TOKENS = 256
 
 
 @dataclass
@@ -102,70 +102,97 @@ class Chain:
         return Hmm(self.start, self.move, (expected / self.share + 1) / size)
 
 
-def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences from the longest to the shortest, and how many are left at each step."""
-    order = np.argsort(-lengths, kind="stable")
-    alive = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1][1:]
-    return order, alive
+class _Pieces:
+    """Documents cut into pieces that are worked on side by side, longest piece first.
 
+    For each piece, a small matrix says how it carries the state before it to
+    the state at its end.  Chained along a document, the matrices tell every
+    piece the states that the tokens before it (``entry``) and after it
+    (``exit``) imply, so nothing restarts at a cut.
+    """
 
-def log_likelihood(model: Hmm, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Natural log probability of each document's tokens, by the scaled forward recursion.
+    def __init__(self, model: Hmm, tokens: np.ndarray, lengths: np.ndarray):
+        self.model, self.tokens = model, tokens
+        per = -(-lengths // PIECE_TOKENS)
+        rank = np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)
+        size = np.minimum(np.repeat(lengths, per) - rank * PIECE_TOKENS, PIECE_TOKENS)
+        order = np.argsort(-size, kind="stable")
+        self.document = np.repeat(np.arange(len(lengths)), per)[order]
+        self.rank = rank[order]
+        self.first = (np.repeat(np.cumsum(lengths) - lengths, per) + rank * PIECE_TOKENS)[order]
+        #: How many pieces are left at each step.
+        self.alive = np.cumsum(np.bincount(size, minlength=1)[::-1])[::-1][1:]
+        self.emitted = [model.emit[tokens[self.first[:left] + step]] for step, left in enumerate(self.alive)]
+        self._chain(per, order)
+
+    def _chain(self, per: np.ndarray, order: np.ndarray) -> None:
+        states = len(self.model.start)
+        self.entry = np.tile(self.model.start, (len(order), 1))
+        self.exit = np.ones((len(order), states))
+        #: The state at the end of the piece before; zero where a document begins.
+        self.prior = np.zeros((len(order), states))
+        cut = np.flatnonzero(per[self.document] > 1)
+        if not len(cut):
+            return
+        carry = np.zeros((len(order), states, states))
+        for step, left in enumerate(self.alive):
+            rows = cut[: np.searchsorted(cut, left)]
+            ahead = np.eye(states) if step == 0 else carry[rows] @ self.model.move
+            moved = ahead * self.emitted[step][rows][:, None, :]
+            carry[rows] = moved / moved.max(axis=(1, 2), keepdims=True)
+        place = np.argsort(order)
+        ranks = range(1, int(per.max()))
+        at = {rank: np.flatnonzero(self.rank == rank) for rank in ranks}
+        before = {rank: place[order[rows] - 1] for rank, rows in at.items()}
+        for rank in ranks:
+            ended = np.einsum("ps,pst->pt", self.entry[before[rank]], carry[before[rank]])
+            self.prior[at[rank]] = ended / ended.sum(axis=1, keepdims=True)
+            self.entry[at[rank]] = self.prior[at[rank]] @ self.model.move
+        for rank in reversed(ranks):
+            implied = np.einsum("pst,pt->ps", carry[at[rank]], self.exit[at[rank]]) @ self.model.move.T
+            self.exit[before[rank]] = implied / implied.sum(axis=1, keepdims=True)
+
+    def forward(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each step, the scaled state of every piece that is left, and its scale."""
+        state = self.entry
+        for step, left in enumerate(self.alive):
+            state = (state if step == 0 else state[:left] @ self.model.move) * self.emitted[step]
+            scale = state.sum(axis=1, keepdims=True)
+            state = state / scale
+            yield state, scale
 
-    All documents advance together, one token a step; the recursion never
-    restarts within a document.
-    """
-    order, alive = _by_step(lengths)
-    starts = (np.cumsum(lengths) - lengths)[order]
-    total = np.zeros(len(lengths))
-    state = np.empty((0, len(model.start)))
-    for step, left in enumerate(alive):
-        ahead = np.broadcast_to(model.start, (left, len(model.start))) if step == 0 else state[:left] @ model.move
-        state = ahead * model.emit[tokens[starts[:left] + step]]
-        scale = state.sum(axis=1)
-        state /= scale[:, None]
-        total[:left] += np.log(scale)
-    found = np.empty_like(total)
-    found[order] = total
-    return found
 
+def log_likelihood(model: Hmm, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Natural log probability of each whole document's tokens, by the scaled forward recursion."""
+    pieces = _Pieces(model, tokens, lengths)
+    total = np.zeros(len(pieces.document))
+    for _, scale in pieces.forward():
+        total[: len(scale)] += np.log(scale[:, 0])
+    return np.bincount(pieces.document, weights=total, minlength=len(lengths))
 
-def expected_counts(model: Hmm, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of one block: a row for each word, each state moved from, and the start.
 
-    Documents are cut into sequences of ``SEQUENCE_TOKENS``.  A later sequence
-    starts from the share of each state at the end of the one before it only
-    through the common start probabilities.
-    """
+def expected_counts(model: Hmm, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Baum-Welch counts of one block of whole documents: a row for each word, each state moved from, and the start."""
     states = len(model.start)
     counts = np.zeros((len(model.emit) + states + 1, states))
     if not len(tokens):
         return counts
-    per = -(-lengths // SEQUENCE_TOKENS)
-    rank = np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)
-    first = np.repeat(np.cumsum(lengths) - lengths, per) + rank * SEQUENCE_TOKENS
-    size = np.minimum(np.repeat(lengths, per) - rank * SEQUENCE_TOKENS, SEQUENCE_TOKENS)
-    order, alive = _by_step(size)
-    first = first[order]
-    emitted = [model.emit[tokens[first[:left] + step]] for step, left in enumerate(alive)]
-    forward, scales = [], []
-    for step, left in enumerate(alive):
-        state = emitted[step] * (model.start if step == 0 else forward[-1][:left] @ model.move)
-        scales.append(state.sum(axis=1, keepdims=True))
-        forward.append(state / scales[-1])
-    backward = np.ones_like(forward[-1])
-    shares, moves = [], np.zeros((states, states))
-    for step in range(len(alive) - 1, -1, -1):
+    pieces = _Pieces(model, tokens, lengths)
+    forward, scales = zip(*pieces.forward())
+    moves, backward = np.zeros((states, states)), np.empty((0, states))
+    seen, shares = [], []
+    for step in range(len(forward) - 1, -1, -1):
+        ending = slice(len(backward), len(forward[step]))
+        implied = pieces.exit[ending] / (forward[step][ending] * pieces.exit[ending]).sum(axis=1, keepdims=True)
+        backward = np.concatenate([backward, implied])
+        seen.append(tokens[pieces.first[: len(backward)] + step])
         shares.append(forward[step] * backward)
-        if step:
-            ahead = emitted[step] * backward / scales[step]
-            moves += forward[step - 1][: alive[step]].T @ ahead
-            backward = np.ones_like(forward[step - 1])
-            backward[: alive[step]] = ahead @ model.move.T
-    seen = np.concatenate([tokens[first[:left] + step] for step, left in reversed(list(enumerate(alive)))])
-    shares_all = np.concatenate(shares)
+        ahead = pieces.emitted[step] * backward / scales[step]
+        moves += (forward[step - 1][: len(ahead)] if step else pieces.prior).T @ ahead
+        backward = ahead @ model.move.T
+    seen_all, shares_all = np.concatenate(seen), np.concatenate(shares)
     for state in range(states):
-        counts[: len(model.emit), state] = np.bincount(seen, weights=shares_all[:, state], minlength=len(model.emit))
+        counts[: len(model.emit), state] = np.bincount(seen_all, weights=shares_all[:, state], minlength=len(model.emit))
     counts[len(model.emit) : -1] = moves * model.move
-    counts[-1] = shares[-1].sum(axis=0)
+    counts[-1] = shares[-1][pieces.rank == 0].sum(axis=0)
     return counts

@@ -6,6 +6,9 @@ back to each block's vocabulary, so no task ever holds the corpus vocabulary.
 Baum-Welch runs over the blocks: every task returns the expected counts of its
 words in each state, which are summed and joined back in the same way.  The
 driver sees only the moves between states.
+
+Blocks are stored by block and vocabularies by word, so a round moves only
+counts: the encoded texts stay where they are.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollcast.llm.common import held_out, slices, stored
+from tollcast.llm.common import bucketed, held_out, slices
 from tollcast.llm.hmm_model import STATES, Chain, encode, expected_counts, first_shares, log_likelihood
 from tollcast.sources.tables import read_table
 
@@ -32,8 +35,9 @@ _BLOCK = (
     "hashes binary, seen binary"
 )
 _STATE_NAMES = [f"state{i}" for i in range(STATES)]
-#: Expected counts in each state: of words by their hash, or of the rows of the chain.
-_EXPECTED = ", ".join(["chain boolean", "word long", *(f"{name} double" for name in _STATE_NAMES)])
+#: Expected counts in each state, of words by their hash.  The keys -1, -2, ... stand for the rows of the chain.
+_EXPECTED = ", ".join(["word long", *(f"{name} float" for name in _STATE_NAMES)])
+_CHAIN = -1 - np.arange(STATES + 2)
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -83,13 +87,10 @@ def _vocabularies(blocks: DataFrame) -> DataFrame:
     return source.mapInArrow(run, "block long, pos int, word long, seen int")
 
 
-def _expected_table(hashes: np.ndarray, counts: np.ndarray, chain: np.ndarray) -> pa.Table:
-    """Rows of ``_EXPECTED`` for the words that occur in training and for the chain."""
+def _expected_table(hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Rows of ``_EXPECTED`` for what occurs in training."""
     used = counts.sum(axis=1) > 0
-    values = np.concatenate([counts[used], chain])
-    words = np.concatenate([hashes[used], np.arange(len(chain))])
-    is_chain = np.arange(len(values)) >= used.sum()
-    return pa.table([pa.array(x) for x in (is_chain, words, *values.T)], names=["chain", "word", *_STATE_NAMES])
+    return pa.table([pa.array(hashes[used]), *(pa.array(x) for x in counts[used].T.astype(np.float32))], names=["word", *_STATE_NAMES])
 
 
 def _deal(counts: DataFrame) -> DataFrame:
@@ -98,16 +99,14 @@ def _deal(counts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column("word").to_numpy()
-            dealt = first_shares(words) * batch.column("count").to_numpy()[:, None]
-            yield from _expected_table(words, dealt, np.empty((0, STATES))).to_batches()
+            yield from _expected_table(words, first_shares(words) * batch.column("count").to_numpy()[:, None]).to_batches()
 
     return counts.select("word", "count").mapInArrow(run, _EXPECTED)
 
 
 def _in_blocks(words: DataFrame, expected: DataFrame, *others: str) -> DataFrame:
     """The expected counts, and ``others``, of each block's words."""
-    values = expected.where("not chain").select("word", *others, *(F.col(name).cast("float") for name in _STATE_NAMES))
-    return words.select("block", "pos", "word").join(values, "word").drop("word")
+    return words.join(expected.select("word", *others, *_STATE_NAMES), "word").drop("word")
 
 
 def _by_position(known: pa.Table, size: int) -> np.ndarray:
@@ -128,15 +127,16 @@ def _train(blocks: DataFrame, words: DataFrame, expected: DataFrame, chain: Chai
         model = chain.over(_by_position(known, len(hashes)), size)
         counts = expected_counts(model, tokens[np.repeat(used, lengths)], lengths[used])
         emitted = counts[: len(hashes)]
-        return _expected_table(hashes, emitted, np.vstack([counts[len(hashes) :], emitted.sum(axis=0)]))
+        keys = np.concatenate([hashes, _CHAIN])
+        return _expected_table(keys, np.vstack([counts, emitted.sum(axis=0)]))
 
     source = blocks.select("block", "lengths", "held", "tokens", "hashes").groupBy("block")
     found = source.cogroup(_in_blocks(words, expected).groupBy("block")).applyInArrow(run, _EXPECTED)
-    summed = found.groupBy("chain", "word").agg(*(F.sum(name).alias(name) for name in _STATE_NAMES))
-    expected = stored(summed, "lm-states")
+    summed = found.groupBy("word").agg(*(F.sum(name).cast("float").alias(name) for name in _STATE_NAMES))
+    expected = bucketed(summed, "word", "lm_states")
     total = np.zeros((STATES + 2, STATES))
-    for row in expected.where("chain").collect():  # a few rows, whatever the corpus
-        total[row.word] = [row[name] for name in _STATE_NAMES]
+    for row in expected.where(F.col("word").isin(_CHAIN.tolist())).collect():  # a few rows, whatever the corpus
+        total[-1 - row.word] = row[1:]
     return expected, Chain.from_counts(total)
 
 
@@ -149,12 +149,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
     tokens.  Null and empty texts are the end mark alone.  Repeated rows count
     each time; without training documents all words are equally unknown.
     """
-    blocks = stored(encode_blocks(docs.select("doc_id", "held", F.col("text").cast("binary").alias("text"))), "lm-blocks")
-    words = _vocabularies(blocks)
-    counts = stored(words.where("seen > 0").groupBy("word").agg(F.sum("seen").alias("count")), "lm-counts")
+    texts = docs.select("doc_id", "held", F.col("text").cast("binary").alias("text"))
+    blocks = bucketed(encode_blocks(texts), "block", "lm_blocks")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = bucketed(_vocabularies(blocks).repartition(buckets, "word"), "word", "lm_words")
+    counts = bucketed(words.where("seen > 0").groupBy("word").agg(F.sum("seen").alias("count")), "word", "lm_counts")
+    words = words.drop("seen")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     size = n_tokens + n_words + 1
-    expected = stored(_deal(counts), "lm-states")
+    expected = bucketed(_deal(counts), "word", "lm_states")
     dealt = expected.agg(*(F.coalesce(F.sum(name), F.lit(0.0)) for name in _STATE_NAMES)).first()
     chain = Chain.initial(np.array(dealt))
     for _ in range(TRAINING_ROUNDS):
