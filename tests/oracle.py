@@ -15,6 +15,9 @@ TABLES = (
     "net_models",
     "net_weights",
     "net_scaling",
+    "plaza_sites",
+    "weather_stations",
+    "station_obs",
 )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollcast.functions.time import add_minutes, window_label
@@ -286,12 +286,18 @@ SELECT * FROM (
 """
 
 
+def time_slot() -> list[Column]:
+    """``day_kind`` and ``slot_minute`` of a window: weekday or weekend, and minutes after midnight."""
+    return [
+        F.when(F.dayofweek("window_start").isin(1, 7), "weekend").otherwise("weekday").alias("day_kind"),
+        (F.hour("window_start") * 60 + F.minute("window_start")).alias("slot_minute"),
+    ]
+
+
 def slot_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Typical volume per series and time of day, weekdays and weekends apart."""
     v = volumes_from_passes(read_passes(spark, folder))
-    slot = (F.hour("window_start") * 60 + F.minute("window_start")).alias("slot_minute")
-    kind = F.when(F.dayofweek("window_start").isin(1, 7), "weekend").otherwise("weekday").alias("day_kind")
-    return v.groupBy(*SERIES, kind, slot).agg(
+    return v.groupBy(*SERIES, *time_slot()).agg(
         F.count(F.lit(1)).alias("windows"),
         F.avg("volume").alias("mean_volume"),
         F.max("volume").alias("max_volume"),
