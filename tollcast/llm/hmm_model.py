@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 STATES = 4
 #: Long documents are worked on in pieces of so many tokens at once; the result is that of whole documents.
-PIECE_TOKENS = 256
+PIECE_TOKENS = 1024
 
 
 @dataclass
