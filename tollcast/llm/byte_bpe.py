@@ -40,6 +40,11 @@ DOUBLE_BLANK = regex.compile(r" \s|\s ").search
 CHUNK_BYTES = 2 << 20
 KNOWN_WORDS = 600_000
 QUERY_SYMBOLS = 1 << 17
+#: Token ids decoded in one query, and characters of a text that are split at once.
+QUERY_IDS = 1 << 19
+PART_CHARS = 1 << 20
+#: A space between two visible characters, where a piece always starts.
+PART_START = regex.compile(r"(?<=\S) (?=\S)")
 #: The recursion keeps every step, so its rows grow with the square of a word's
 #: length.  Longer words are contracted in the same order with a priority queue.
 LONG_WORD = 200
@@ -70,11 +75,10 @@ from step s join (select place >> 32 as word, max(round) as round from step grou
 order by s.place
 """
 
-#: One thread runs this, so the sorted rows reach the aggregate in their order.
 DECODE_SQL = """
-select text, string_agg(chars, '')
-from (select i.text, v.chars from ids i join vocabulary v on v.tok = i.tok order by i.pos)
-group by text
+select i.text, string_agg(v.chars, '' order by i.pos)
+from ids i join vocabulary v on v.tok = i.tok
+group by i.text
 """
 
 
@@ -131,7 +135,7 @@ class Codec:
         self.byte_tokens = np.array([ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}  # by piece
         self.parts: dict[str, bytes] = {}  # by what follows a single space
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         self.loaded: set[str] = set()
 
     def _query(self, sql: str, name: str, rows: pa.Table, needs: str) -> duckdb.DuckDBPyConnection:
@@ -186,6 +190,15 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers, special tokens aside.
 
+        Very long texts are encoded part by part, cut where a piece starts anyway.
+        """
+        if all(len(text) <= PART_CHARS for text in texts):
+            return self._encode(texts)
+        return [b"".join(self._encode([part])[0] for part in _parts(text)) for text in texts]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of texts that are not too long to split at once.
+
         A single space between two visible characters always starts a piece.
         Texts are first cut there, and the pattern runs once on each distinct part.
         """
@@ -207,9 +220,24 @@ class Codec:
         """The bytes that each sequence of ids stands for."""
         lengths = [len(x) // 4 for x in ids]
         tokens = np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int32)
-        rows = {"text": np.repeat(np.arange(len(ids), dtype=np.int32), lengths), "pos": np.arange(len(tokens)), "tok": tokens}
-        found = dict(self._query(DECODE_SQL, "ids", pa.table(rows), "vocabulary").fetchall())
-        return [found.get(i, "").encode("latin-1") for i in range(len(ids))]
+        text = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
+        found: list[list[str]] = [[] for _ in ids]
+        for start in range(0, len(tokens), QUERY_IDS):
+            part = slice(start, start + QUERY_IDS)
+            rows = pa.table({"text": text[part], "pos": np.arange(len(tokens[part])), "tok": tokens[part]})
+            for i, chars in self._query(DECODE_SQL, "ids", rows, "vocabulary").fetchall():
+                found[i].append(chars)
+        return ["".join(parts).encode("latin-1") for parts in found]
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A text in parts of about ``PART_CHARS``; longer where it has no single space."""
+    start = 0
+    while start < len(text):
+        cut = PART_START.search(text, start + PART_CHARS)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
 
 
 _codecs: dict[int, Codec] = {}

@@ -8,8 +8,12 @@ neighbour.  Inside an ``article`` or ``main`` element the element's own edges
 count as text, so an article of short paragraphs keeps them.
 
 Names such as "sidebar" mark a part, but also the wrapper of a whole page that
-has a sidebar.  A mark is therefore void where the element holds an article or
-most of the running text.
+has a sidebar, and some sites put every page into one form.  A mark is therefore
+void where the element holds an article or most of the running text.
+
+Stop words are known for four languages.  On pages with hardly any of them a long
+block with few links is text; where words are not set apart, two characters count
+as one.
 
 Each page is handled alone, so the job is one pass over the table.
 """
@@ -38,7 +42,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 #: Elements whose text is never part of an article, nor shown at all.
-HIDDEN = frozenset("head script style noscript template svg iframe object button select textarea form".split())
+HIDDEN = frozenset("head script style noscript template svg iframe object button select textarea label legend".split())
 BOILERPLATE = frozenset("nav footer aside menu dialog".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements that do not interrupt a block.
@@ -73,10 +77,25 @@ CONTENTS = frozenset("article body content entry main page post story".split())
 MOST_LINKED = 0.5
 LEAST_STOP_WORDS = 0.15
 LONG_WORDS = 12
+#: With fewer stop words than this among its words a page is in another language.
+KNOWN_LANGUAGE = 0.05
+#: Letters of scripts that are written without spaces.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+#: Marked elements within each other; deeper ones share the innermost mark.
+MOST_MARKS = 32
 
 TEXT, UNDECIDED, OTHER = 1, 0, -1
 
 
+def count_words(text: str) -> int:
+    """Words of a text with single spaces."""
+    return text.count(" ") + 1 + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
+
+
+def _stop_words(text: str) -> int:
+    return sum(word.strip("!?.,;:*#$%&\"'()") in STOP_WORDS for word in text.lower().split())
+
+
 @dataclass(eq=False)
 class Mark:
     """An element that its names mark as something other than the article."""
@@ -114,7 +133,7 @@ class Block:
 
     def runs(self, text: str) -> bool:
         """Whether its ``text`` is long, with few links, and not in an element for other things."""
-        return not self.boilerplate and self.linked <= MOST_LINKED * len(text) and text.count(" ") >= LONG_WORDS - 1
+        return not self.boilerplate and self.linked <= MOST_LINKED * len(text) and count_words(text) >= LONG_WORDS
 
     @property
     def marked(self) -> bool:
@@ -127,7 +146,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool, tuple[Mark, ...], int]] = []  # tag, hidden, boilerplate, marks, article
-        self.links = self.articles = 0
+        self.articles = 0
+        self.link: int | None = None  # how many elements are around the open link
         self.begun = False  # running text or an article has been read
         self.blocks = [Block(False, (), 0)]
 
@@ -163,9 +183,12 @@ class _Blocks(HTMLParser):
         _, hidden, boilerplate, marks, article = self._around()
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         lasting = marks and marks[-1].other and marks[-1].later  # never void, so further marks change nothing
-        if names and not lasting and tag not in ("body", "html") and (mark := _mark(names, article, self.begun)):
-            if tag not in ARTICLE or (mark.other and mark.later):
-                marks = (*marks, mark)
+        if not lasting and len(marks) < MOST_MARKS:
+            if names and tag not in ("body", "html") and (mark := _mark(names, article, self.begun)):
+                if tag not in ARTICLE or (mark.other and mark.later):
+                    marks = (*marks, mark)
+            if tag == "form":
+                marks = (*marks, Mark(article, other=False, weak=False, later=self.begun))
         if tag in ARTICLE:
             self._free_article()
             if not article:
@@ -173,7 +196,8 @@ class _Blocks(HTMLParser):
                 article = self.articles
         boilerplate = boilerplate or tag in BOILERPLATE or (tag == "header" and not article)
         self.open.append((tag, hidden or tag in HIDDEN, boilerplate, marks, article))
-        self.links += tag == "a"
+        if tag == "a":  # a link ends where the next anchor starts, and an anchor without a target is none
+            self.link = len(self.open) - 1 if any(name == "href" for name, _ in attrs) else None
         if tag not in INLINE:
             self._break()
 
@@ -186,7 +210,8 @@ class _Blocks(HTMLParser):
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is None:
             return
-        self.links -= sum(name == "a" for name, *_ in self.open[at:])
+        if self.link is not None and self.link >= at:
+            self.link = None
         self.begun = self.begun or tag in ARTICLE
         del self.open[at:]
         if tag not in INLINE:
@@ -195,7 +220,7 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.blocks[-1].parts.append(data)
-            if self.links:
+            if self.link is not None:
                 self.blocks[-1].linked += len(data.strip())
 
 
@@ -213,18 +238,17 @@ def _free_wrappers(blocks: list[tuple[Block, str]]) -> None:
             mark.void = True
 
 
-def _first_label(block: Block, text: str) -> int:
+def _first_label(block: Block, text: str, known_language: bool) -> int:
     """The label that a block earns alone."""
     if block.linked > MOST_LINKED * len(text):
         return OTHER
     marked = block.marked
     if marked and (block.boilerplate or not all(mark.void or mark.weak for mark in block.marks)):
         return OTHER
-    words = text.lower().split()
-    if len(words) < LONG_WORDS:
+    words = count_words(text)
+    if words < LONG_WORDS:
         return OTHER if marked else UNDECIDED
-    stops = sum(word.strip("!?.,;:*#$%&\"'()") in STOP_WORDS for word in words)
-    if stops >= LEAST_STOP_WORDS * len(words):
+    if not known_language or _stop_words(text) >= LEAST_STOP_WORDS * words:
         return TEXT
     return UNDECIDED if block.article and not marked else OTHER
 
@@ -261,7 +285,9 @@ def main_text(html: str | None) -> str:
     parser.close()
     blocks = [(block, text) for block in parser.blocks if (text := block.text())]
     _free_wrappers(blocks)
-    labels = _settle(blocks, [_first_label(block, text) for block, text in blocks])
+    running = [text for block, text in blocks if block.runs(text)]
+    known = sum(map(_stop_words, running)) >= KNOWN_LANGUAGE * sum(map(count_words, running))
+    labels = _settle(blocks, [_first_label(block, text, known) for block, text in blocks])
     return "\n".join(text for (_, text), label in zip(blocks, labels, strict=True) if label == TEXT)
 
 
@@ -269,7 +295,8 @@ def extract(pages: DataFrame, html: str = "html", out: str = "text") -> DataFram
     """``pages`` with ``out``, the main text, in place of ``html``.
 
     Null and empty pages have an empty text.  Repeated rows are extracted
-    alike; a column that is already called ``out`` is replaced.
+    alike; a column that is already called ``out`` is replaced.  Very long pages
+    are read whole, in time that grows with their length.
     """
     others = [c for c in pages.columns if c not in (html, out)]
     source = pages.select(*(F.col(f"`{c}`") for c in others), F.col(f"`{html}`").alias(out))

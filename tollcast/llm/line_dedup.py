@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollcast.llm.common import BLANKS, let, lower_ascii, stored
+from tollcast.llm.common import BLANKS, let, lower_ascii, shielded, stored
 from tollcast.session import run_folder
 from tollcast.sources.tables import read_table
 
@@ -93,10 +93,13 @@ def drop_repeated_lines(
     ``line_key``; keys shorter than ``min_chars`` characters always stay.  Kept
     lines stay as they are, joined by newlines.  A null text counts as one empty
     line and becomes an empty text.  Each row is a document of its own, also if
-    another repeats it.  All other columns stay; ``n_lines`` and ``n_dropped``
-    are replaced if there.
+    another repeats it.  All other columns stay, whatever their names;
+    ``n_lines`` and ``n_dropped`` are replaced if there.  Very long texts are
+    cut like any others, whole within their task.
     """
     spark = docs.sparkSession
+    given = docs.drop("n_lines", "n_dropped")
+    docs, columns = shielded(given, ("text",))
     text = F.coalesce("text", F.lit(""))
     keys = F.transform(_lines(F.col("text")), line_key)
     hashes = F.transform(keys, lambda k: F.when(F.char_length(k) >= min_chars, F.xxhash64(k)))
@@ -119,7 +122,9 @@ def drop_repeated_lines(
         .agg(F.sort_array(F.collect_set("pos")).alias("gone"))
     )
     found = docs.select("*", *identity).join(dropped, ["text_hash", "text_check"], "left")
-    return found.select(*_kept(docs, F.coalesce("gone", F.array().cast("array<int>"))))
+    kept = found.select(*_kept(docs, F.coalesce("gone", F.array().cast("array<int>"))))
+    others = [column for name, column in zip(given.columns, columns) if name != "text"]
+    return kept.select(*others, "text", "n_lines", "n_dropped")
 
 
 def _kept(docs: DataFrame, gone: Column) -> list[Column]:
