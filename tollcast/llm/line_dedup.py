@@ -70,9 +70,11 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Count a batch of lines: one row of ``line`` for each document that holds it."""
+        # Counted first, so that a very common line is one row of the joins.
+        counts = lines.groupBy("line").agg(F.count("*").alias("documents"))
         for run in (run for level in self.levels for run in level):
-            lines = lines.join(run.where(F.col("documents") >= self.min_documents), "line", "left_anti")
-        self.levels[0].append(self._write(lines.groupBy("line").agg(F.count("*").alias("documents"))))
+            counts = counts.join(run.where(F.col("documents") >= self.min_documents), "line", "left_anti")
+        self.levels[0].append(self._write(counts))
         for level, runs in enumerate(self.levels):
             if len(runs) >= self.runs_per_level:
                 if level + 1 == len(self.levels):
