@@ -232,8 +232,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None) -> DataFrame:
     """``docs`` with ``rules`` and ``added`` in place of ``text``: arrays of ``kind``, ``start`` and ``end``.
 
     Places count code points, ends exclusive, and spans are ordered by kind and
-    start.  Null and empty texts have none.  Columns already called ``rules`` or
-    ``added`` are replaced.
+    start.  Null and empty texts have none; very long texts are read whole, in
+    windows.  Columns already called ``rules`` or ``added`` are replaced.
     """
     span = DataType.fromDDL("array<struct<kind:string,start:int,end:int>>")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
