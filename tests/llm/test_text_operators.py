@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tiktoken.load import load_tiktoken_bpe
 from xxhash import xxh64_intdigest
 
@@ -101,6 +102,12 @@ def test_near_links_join_exactly_the_near_fingerprints(spark, most):
     assert {frozenset(g) for g in groups.values()} == _components(values, most)
 
 
+def test_variants_of_fingerprints_are_never_sent_whole_to_every_executor(spark):
+    links = simhash.near_links(spark.range(0, 1 << 20, 1 << 10).select(F.xxhash64("id").alias("fp")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_one_document_of_each_near_group_stays(docs):
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert {(0, 0), (100, 100), (101, 100), (102, 100), (None, 5)} <= found

@@ -114,16 +114,20 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     Directly or through others: every such pair ends in one component, and no
     link joins fingerprints further apart.  ``max_bits`` is even.
+
+    Variants repeat each fingerprint many times, which files hold in little
+    space.  Their joins are sorted merges, since Spark would judge them by the
+    size of the files and send all variants to every executor.
     """
     if max_bits % 2 or max_bits < 2:
         raise ValueError("max_bits must be 2, 4, 6, ...")
     variants = _variants(prints, max_bits)
     shared = variants.groupBy("bit", "rest").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(variants.join(shared, ["bit", "rest"]), "simhash-variants")
+    members = stored(variants.join(shared.hint("merge"), ["bit", "rest"]), "simhash-variants")
     few = members.where(F.col("members") <= PAIRED_MEMBERS).drop("members")
     pairs = (
         few.withColumnRenamed("fp", "a")
-        .join(few.withColumnRenamed("fp", "b"), ["bit", "rest"])
+        .join(few.withColumnRenamed("fp", "b").hint("merge"), ["bit", "rest"])
         .where((F.col("a") < F.col("b")) & (_distance(F.col("a"), F.col("b")) <= max_bits))
         .select("a", "b")
     )
