@@ -108,6 +108,13 @@ def test_variants_of_fingerprints_are_never_sent_whole_to_every_executor(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_crowds_of_fingerprints_are_never_sent_whole_to_every_executor(spark, scratch):
+    spark.range(1000).select(F.col("id").alias("fp")).write.parquet(f"{scratch}/crowd")
+    links = simhash._crowded_links(spark.read.parquet(f"{scratch}/crowd"), 2)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_one_document_of_each_near_group_stays(docs):
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert {(0, 0), (100, 100), (101, 100), (102, 100), (None, 5)} <= found

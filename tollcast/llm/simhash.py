@@ -106,7 +106,7 @@ def _crowded_links(prints: DataFrame, max_bits: int) -> DataFrame:
         flipped = reach.select("fp", "near", F.explode(flips).alias("flip")).select("fp", F.col("near").bitwiseXOR(F.col("flip")))
         reach = reach.union(flipped).distinct() if max_bits > 3 else reach.union(flipped)
     hubs = reach.groupBy("near").agg(F.min("fp").alias("hub"), F.max("fp").alias("last")).where("hub <> last")
-    return reach.join(hubs.select("near", "hub"), "near").where("fp <> hub").select(F.col("fp").alias("a"), F.col("hub").alias("b")).distinct()
+    return reach.join(hubs.select("near", "hub").hint("merge"), "near").where("fp <> hub").select(F.col("fp").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
