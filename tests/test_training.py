@@ -12,6 +12,7 @@ from tollcast.operators.mlp import (
     fold_standardization,
     forward_numpy,
     initial_weights,
+    packed_examples,
     sgd_epochs,
 )
 
@@ -176,3 +177,10 @@ def test_descent_ends_at_its_threshold_and_leaves_valid_rows_out(spark):
     alone = run(df.where("part = 'train'"), 0.1)
     assert np.allclose(alone.weights, first.weights) and alone.errors[0][2] is None
     assert len(run(df, 0.0, 2).errors) == 2 and len(run(df, 9.0).errors) == 1
+
+
+def test_examples_lie_in_tasks_of_a_useful_size(spark):
+    df = learnable(spark, 600).repartition(200)
+    blocks = packed_examples(df, FEATURES, "volume", rows=600)
+    assert blocks.getNumPartitions() == 1
+    assert sum(len(y) for _, _, y in blocks.collect()) == 600

@@ -7,10 +7,10 @@ feature for layer 1).  Hidden layers share one activation, logistic or tanh;
 the single output neuron is always logistic.
 
 Scoring is one ``select`` per layer, so it runs inside whole-stage codegen.
-Training is full-batch: each step is one Spark job in which every task sums the
-loss and gradient of its rows with NumPy and Spark adds the partial sums per
-model; only the sums (one per weight and model) reach the Spark driver, which
-applies the update.  The result depends on partitioning only through the order
+Training is full-batch.  The examples are packed into arrays once and stay in
+memory; each step is one Spark job in which every task sums the loss and
+gradient of its rows with NumPy.  Only these sums (one per weight, model and
+task) reach the Spark driver, which adds them and applies the update.  The result depends on partitioning only through the order
 of floating-point additions.
 """
 
@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tollcast import __version__
@@ -34,6 +36,8 @@ from tollcast.session import checkpoint_dir, read_if_written
 
 
 WEIGHT_COLUMNS = "layer int, neuron int, input_index int, weight double"
+#: Examples that are worth a task of their own, and the most that one task passes over in a training step.
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 5_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -112,18 +116,20 @@ def forward_numpy(spec: NetSpec, flat: np.ndarray, x: np.ndarray) -> list[np.nda
 
 def loss_and_gradient(spec: NetSpec, flat: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     """Sum of half squared errors over the batch and its gradient (not divided by n)."""
-    acts = forward_numpy(spec, flat, x)
     mats = spec.matrices(flat)
-    out = acts[-1][:, 0]
+    acts = [x.T]  # one line per neuron: NumPy is much faster along long lines
+    for i, w in enumerate(mats):
+        acts.append(_act("logistic" if i == len(mats) - 1 else spec.activation, w[:, 1:] @ acts[-1] + w[:, :1]))
+    out = acts[-1]
     err = out - y
-    loss = 0.5 * float(err @ err)
-    delta = (err * _act_grad("logistic", out))[:, None]
+    loss = 0.5 * float(err[0] @ err[0])
+    delta = err * _act_grad("logistic", out)
     grads = [None] * len(mats)
     for i in range(len(mats) - 1, -1, -1):
         prev = acts[i]
-        grads[i] = np.hstack([delta.sum(axis=0)[:, None], delta.T @ prev])
+        grads[i] = np.hstack([delta.sum(axis=1)[:, None], delta @ prev.T])
         if i > 0:
-            delta = (delta @ mats[i][:, 1:]) * _act_grad(spec.activation, prev)
+            delta = (mats[i][:, 1:].T @ delta) * _act_grad(spec.activation, prev)
     return loss, np.concatenate([g.ravel() for g in grads])
 
 
@@ -151,6 +157,70 @@ def group_key(values) -> str:
     return json.dumps([None if v is None else (v.item() if hasattr(v, "item") else v) for v in values], default=str)
 
 
+def packed_examples(
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    group_cols: Sequence[str] = (),
+    norm: dict[str, tuple[np.ndarray, np.ndarray]] | None = None,
+    rows: int | None = None,
+) -> RDD:
+    """The rows as blocks ``(group key, inputs, labels)`` of NumPy arrays, for many passes of training.
+
+    Inputs are standardised by ``norm``, which maps a group to their (mean,
+    std).  With ``rows``, the number of examples, the blocks lie in as few
+    partitions as keep all cores busy with tasks of a useful size.
+    """
+    feats, groups, norm = list(features), list(group_cols), norm or {}
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            blocks = []
+            for key, part in pdf.groupby(groups, dropna=False, sort=False) if groups else [((), pdf)]:
+                name = group_key(key if isinstance(key, tuple) else (key,))
+                x = part[feats].to_numpy(dtype=float)
+                if name in norm:
+                    x = (x - norm[name][0]) / norm[name][1]
+                blocks.append((name, np.ascontiguousarray(x).tobytes(), part[label].to_numpy(dtype=float).tobytes()))
+            yield pd.DataFrame(blocks, columns=["name", "x", "y"])
+
+    def unpack(row: Row) -> tuple[str, np.ndarray, np.ndarray]:
+        y = np.frombuffer(row.y)
+        return row.name, np.frombuffer(row.x).reshape(len(y), len(feats)), y
+
+    blocks = examples.select(*dict.fromkeys([*groups, *feats, label])).mapInPandas(pack, "name string, x binary, y binary").rdd
+    if rows is not None:
+        cores = min(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / LEAST_TASK_ROWS))
+        blocks = blocks.coalesce(max(cores, math.ceil(rows / MOST_TASK_ROWS), 1))
+    return blocks.map(unpack)
+
+
+def block_gradients(blocks: RDD, spec: NetSpec, weights: dict[str, np.ndarray]) -> dict[str, tuple[int, float, np.ndarray]]:
+    """Row count, summed half squared error and summed gradient per group of :func:`packed_examples`.
+
+    Each task reduces its blocks to ``n_weights + 2`` numbers per group, which
+    are added in the order of the partitions.
+    """
+
+    def add(sums: dict, name: str, n: int, loss: float, gradient: np.ndarray) -> None:
+        before = sums.get(name, (0, 0.0, 0.0))
+        sums[name] = (before[0] + n, before[1] + loss, before[2] + gradient)
+
+    def task(part: Iterator[tuple[str, np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+        sums: dict[str, tuple] = {}
+        for name, x, y in part:
+            if name in weights:
+                add(sums, name, len(y), *loss_and_gradient(spec, weights[name], x, y))
+        return ((name, *found) for name, found in sums.items())
+
+    total: dict[str, tuple[int, float, np.ndarray]] = {}
+    for found in blocks.mapPartitions(task).collect():
+        add(total, *found)
+    return total
+
+
 def batch_gradients(
     examples: DataFrame,
     spec: NetSpec,
@@ -160,72 +230,25 @@ def batch_gradients(
     group_cols: Sequence[str] = (),
     norm: dict[str, tuple[np.ndarray, np.ndarray]] | None = None,
 ) -> dict[str, tuple[int, float, np.ndarray]]:
-    """Row count, summed half squared error and summed gradient per model group.
+    """Row count, summed half squared error and summed gradient per model group, in one pass over a table.
 
     ``weights`` maps a group key (JSON of the group values, ``"[]"`` without
     groups) to that group's flat weight vector.  ``norm`` optionally maps a
     group to (mean, std) of the inputs, which are then standardised before the
-    network sees them.  Each task reduces its rows to ``n_weights + 2``
-    numbers per group; Spark sums those per group and weight.
+    network sees them.
     """
-    feats, groups = list(features), list(group_cols)
-    sc = examples.sparkSession.sparkContext
-    w_b = sc.broadcast({k: np.asarray(v, dtype=float) for k, v in weights.items()})
-    n_b = sc.broadcast(norm or {})
-
-    def task(batches):
-        acc: dict[str, list] = {}
-        wmap = w_b.value
-        nmap = n_b.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            parts = pdf.groupby(groups, dropna=False, sort=False) if groups else [((), pdf)]
-            for key, part in parts:
-                key = key if isinstance(key, tuple) else (key,)
-                gk = group_key(key)
-                if gk not in wmap:
-                    continue
-                x = part[feats].to_numpy(dtype=float)
-                if gk in nmap:
-                    x = (x - nmap[gk][0]) / nmap[gk][1]
-                y = part[label].to_numpy(dtype=float)
-                loss, grad = loss_and_gradient(spec, wmap[gk], x, y)
-                slot = acc.setdefault(gk, [0, 0.0, np.zeros(spec.n_weights)])
-                slot[0] += len(part)
-                slot[1] += loss
-                slot[2] += grad
-        rows = []
-        for gk, (n, loss, grad) in acc.items():
-            rows.append((gk, -2, float(n)))
-            rows.append((gk, -1, loss))
-            rows.extend((gk, i, float(g)) for i, g in enumerate(grad))
-        yield pd.DataFrame(rows, columns=["group_key", "idx", "value"])
-
-    partials = examples.select(*dict.fromkeys([*groups, *feats, label])).mapInPandas(
-        task, "group_key string, idx int, value double"
-    )
-    sums = partials.groupBy("group_key", "idx").agg(F.sum("value").alias("value")).collect()
-    out: dict[str, list] = {}
-    for r in sums:
-        slot = out.setdefault(r.group_key, [0, 0.0, np.zeros(spec.n_weights)])
-        if r.idx == -2:
-            slot[0] += int(round(r.value))
-        elif r.idx == -1:
-            slot[1] += r.value
-        else:
-            slot[2][r.idx] += r.value
-    w_b.unpersist()
-    n_b.unpersist()
-    return {k: (n, loss, grad) for k, (n, loss, grad) in out.items()}
-
-
-def _state_rows(step: int, weights: dict, m: dict, v: dict) -> list[tuple]:
-    rows = []
-    for kind, store in (("w", weights), ("m", m), ("v", v)):
-        for gk, vec in store.items():
-            rows.extend((step, gk, kind, i, float(x)) for i, x in enumerate(vec))
-    return rows
+    return block_gradients(packed_examples(examples, features, label, group_cols, norm), spec, weights)
+
+
+def _state_table(step: int, weights: dict, m: dict, v: dict) -> pa.Table:
+    rows = [
+        {"step": step, "group_key": gk, "kind": kind, "idx": i, "value": float(x)}
+        for kind, store in (("w", weights), ("m", m), ("v", v))
+        for gk, vec in store.items()
+        for i, x in enumerate(vec)
+    ]
+    kinds = {"step": pa.int32(), "group_key": pa.string(), "kind": pa.string(), "idx": pa.int32(), "value": pa.float64()}
+    return pa.Table.from_pylist(rows, schema=pa.schema(kinds))
 
 
 STATE_SCHEMA = "step int, group_key string, kind string, idx int, value double"
@@ -233,7 +256,7 @@ STATE_SCHEMA = "step int, group_key string, kind string, idx int, value double"
 
 def save_state(spark: SparkSession, state_dir: str, step: int, weights: dict, m: dict, v: dict) -> None:
     """Append the state after ``step`` steps to the state table (one Spark write, atomic on commit)."""
-    spark.createDataFrame(_state_rows(step, weights, m, v), STATE_SCHEMA).coalesce(1).write.mode("append").parquet(
+    spark.createDataFrame(_state_table(step, weights, m, v), STATE_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{state_dir}/state"
     )
 
@@ -359,8 +382,9 @@ def fit_mlp(
     if saved is not None:
         done, weights, m, v = saved
     loss = {}
+    blocks = packed_examples(examples, features, label, group_cols, norm, sum(r["_n"] for r in stats)).persist(StorageLevel.MEMORY_AND_DISK)
     for t in range(done + 1, max_iter + 1):
-        sums = batch_gradients(examples, spec, weights, features, label, group_cols, norm)
+        sums = block_gradients(blocks, spec, weights)
         loss = {gk: total / n for gk, (n, total, _) in sums.items()}
         if tol is not None and done and max(loss.values()) <= tol:
             break
@@ -369,6 +393,7 @@ def fit_mlp(
         done = t
         if t % save_every == 0 or t == max_iter:
             save_state(spark, state_dir, t, weights, m, v)
+    blocks.unpersist()
     examples.unpersist()
     if standardize:
         weights = {k: fold_standardization(spec, w, *norm[k]) for k, w in weights.items()}
@@ -468,7 +493,8 @@ def descend_until(
     spec = NetSpec.of(len(features), hidden, activation)
     examples = prepare_examples(df.where(F.col(part).isin("train", "valid")), features, label, [part])
     train, valid = group_key(("train",)), group_key(("valid",))
-    measure = lambda w: batch_gradients(examples, spec, {train: w, valid: w}, features, label, [part])
+    blocks = packed_examples(examples, features, label, [part], rows=examples.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    measure = lambda w: block_gradients(blocks, spec, {train: w, valid: w})
     start = weights = initial_weights(spec, "uniform", seed)
     sums = measure(weights)
     if train not in sums:
@@ -480,6 +506,7 @@ def descend_until(
         sums = measure(weights)
         mean = {key: total / n for key, (n, total, _) in sums.items()}
         errors.append((len(errors) + 1, mean[train], mean.get(valid)))
+    blocks.unpersist()
     examples.unpersist()
     return Descent(spec, start, weights, errors)
 
