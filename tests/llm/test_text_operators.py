@@ -319,3 +319,9 @@ def test_stored_digests_describe_the_texts(spark, small):
     stored = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     assert len(rows) == len(stored)
     assert all(r.decoded_sha256 == hashlib.sha256(stored[r.doc_id]).hexdigest() for r in rows)
+
+
+def test_each_shard_of_the_index_has_a_file_of_its_own(spark):
+    text = F.repeat(F.concat(F.lit("word"), F.col("id"), F.lit(" ")), 1_500_000).cast("binary")
+    shards = ranked_search.stored_shards(spark.range(0, 9, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert shards.count() == shards.select(F.input_file_name()).distinct().count() > 1

@@ -79,6 +79,16 @@ def index_shards(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, _SHARD)
 
 
+def stored_shards(docs: DataFrame) -> DataFrame:
+    """The shards of :func:`index_shards`, each in a file of its own.
+
+    A reader takes many rows of a file at once, and a shard is a very large row.
+    """
+    shards, path = index_shards(docs), run_folder(docs.sparkSession, "search-shards")
+    shards.write.option("maxRecordsPerFile", 1).parquet(path)
+    return docs.sparkSession.read.schema(shards.schema).parquet(path)
+
+
 @dataclass
 class Shard:
     """A shard ready to be searched, with score maxima for each term and block of documents."""
@@ -169,7 +179,7 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """
     spark = docs.sparkSession
     binary = F.col("text").cast("binary").alias("text")
-    shards = stored(index_shards(docs.where("doc_id is not null").select("doc_id", binary)), "search-shards")
+    shards = stored_shards(docs.where("doc_id is not null").select("doc_id", binary))
     length = F.aggregate("ids", F.lit(0).cast("long"), lambda n, _: n + 1)
     n_docs = shards.agg(F.sum(length)).first()[0] or 0
     n_words = _total_words(shards)
