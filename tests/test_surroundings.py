@@ -43,3 +43,8 @@ def test_near_pairs_across_poles_and_the_date_line(spark, km):
         return 2 * 6371 * math.asin(min(1, math.dist(point(a), point(b)) / 2))
 
     assert found == {(i, j) for (i, a), (j, b) in itertools.product(enumerate(places), repeat=2) if apart(a, b) <= km}
+
+
+def test_silent_stations_make_way_for_the_next_ones(spark, medium, monkeypatch):
+    monkeypatch.setattr(S, "FIRST_STATIONS", 1)
+    assert_same(S.nearest_station_weather(spark, medium), medium, S.NEAREST_STATION_WEATHER_SQL)

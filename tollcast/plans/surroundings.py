@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollcast.operators.features import SERIES
-from tollcast.operators.geo import FARTHEST_KM, near_pairs
+from tollcast.operators.geo import FARTHEST_KM, located, near_pairs
 from tollcast.operators.weather import SENTINEL, merge_latest, weather_order
 from tollcast.plans.volumes import WINDOW_VOLUMES_SQL, stored_volumes, time_slot, volumes_from_passes
 from tollcast.plans.weather import LATEST_WEATHER_READINGS_SQL
@@ -17,7 +17,9 @@ from tollcast.sources.writers import write_table
 #: A reading holds for its own hour and the next two.
 VALID_HOURS = 3
 #: Where stations are looked for first, and how much wider each further search is.
-FIRST_KM, WIDER = 100.0, 4
+FIRST_KM, WIDER = 10.0, 4
+#: How many of the nearest stations are asked first, and how many times more in each further search.
+FIRST_STATIONS, MORE = 4, 8
 NEIGHBOUR_KM = 100.0
 LEAD_WINDOWS = 6
 SHARED_WINDOWS = 100
@@ -53,8 +55,10 @@ def station_weather(observations: DataFrame) -> DataFrame:
 def nearest_station_weather(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Each window volume with the reading of the nearest station that reported at the time.
 
-    Stations are looked for near each plaza first.  Hours for which all of these
-    were silent are looked up again in a wider circle, up to the whole earth.
+    The few nearest stations within a small circle are asked first.  Hours for
+    which all of these were silent are looked up again among more stations of a
+    wider circle, up to all of the earth.  So the work follows the number of
+    windows, however many stations lie around a plaza.
     """
     volumes = stored_volumes(spark, folder)
     hour = [F.to_date("window_start").alias("window_date"), F.hour("window_start").alias("window_hour")]
@@ -62,17 +66,23 @@ def nearest_station_weather(spark: SparkSession, folder: str, output_dir: str |
     plazas = read_table(spark, folder, "plaza_sites").withColumnRenamed("tollgate_id", "id")
     stations = read_table(spark, folder, "weather_stations").withColumnRenamed("station_id", "id")
     weather = cut_lineage(station_weather(read_table(spark, folder, "station_obs")))
+    placed = stations.where(located()).select(F.col("id").alias("station_id"))
+    reported_hours = weather.join(placed, "station_id", "left_semi").select("window_date", "window_hour").distinct()
+    wanted = wanted.join(reported_hours, ["window_date", "window_hour"], "left_semi")
 
-    key, km, found = ["id", "window_date", "window_hour"], FIRST_KM, []
+    key, km, most, found = ["id", "window_date", "window_hour"], FIRST_KM, FIRST_STATIONS, []
+    by_distance = Window.partitionBy("id").orderBy("distance_km", "station_id")
     while True:
         pairs = near_pairs(plazas.join(wanted.select("id").distinct(), "id"), stations, km).withColumnRenamed("other_id", "station_id")
+        if km < FARTHEST_KM:
+            pairs = pairs.withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= most).drop("place")
         reported = wanted.join(pairs, "id").join(weather, ["station_id", "window_date", "window_hour"])
         nearest = cut_lineage(reported.groupBy(*key).agg(F.min(F.struct("distance_km", "station_id", "reading")).alias("nearest")))
         found.append(nearest)
         wanted = cut_lineage(wanted.join(nearest, key, "left_anti"))
         if km >= FARTHEST_KM or wanted.isEmpty():
             break
-        km = min(km * WIDER, FARTHEST_KM)
+        km, most = min(km * WIDER, FARTHEST_KM), most * MORE
     known = found[0]
     for more in found[1:]:
         known = known.unionByName(more)
