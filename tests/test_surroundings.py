@@ -48,3 +48,8 @@ def test_near_pairs_across_poles_and_the_date_line(spark, km):
 def test_silent_stations_make_way_for_the_next_ones(spark, medium, monkeypatch):
     monkeypatch.setattr(S, "FIRST_STATIONS", 1)
     assert_same(S.nearest_station_weather(spark, medium), medium, S.NEAREST_STATION_WEATHER_SQL)
+
+
+def test_leaders_are_found_across_blocks(spark, medium, monkeypatch):
+    monkeypatch.setattr(S, "BLOCK_PLAZAS", 1)
+    assert_same(S.upstream_plazas(spark, medium), medium, S.UPSTREAM_PLAZAS_SQL)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_KM = 6371.0
@@ -49,3 +49,11 @@ def near_pairs(places: DataFrame, others: DataFrame, km: float) -> DataFrame:
         there = there.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
     away = distance_km("latitude", "longitude", "_lat", "_lon")
     return here.join(there, cube).select("id", "other_id", away.alias("distance_km")).where(F.col("distance_km") <= km)
+
+
+def place_blocks(places: DataFrame, km: float, most: int) -> DataFrame:
+    """``id`` and ``block`` of all located places: a block holds up to ``most`` places of one cube with edges of ``km``."""
+    cube = F.concat_ws("/", *_cell(km))
+    number = F.row_number().over(Window.partitionBy("cube").orderBy("id")) - 1
+    cubes = places.where(located()).select("id", cube.alias("cube"))
+    return cubes.select("id", F.concat_ws("/", "cube", F.floor(number / most)).alias("block"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollcast.operators.features import SERIES
-from tollcast.operators.geo import FARTHEST_KM, located, near_pairs
+from tollcast.operators.geo import FARTHEST_KM, located, near_pairs, place_blocks
 from tollcast.operators.weather import SENTINEL, merge_latest, weather_order
 from tollcast.plans.volumes import WINDOW_VOLUMES_SQL, stored_volumes, time_slot, volumes_from_passes
 from tollcast.plans.weather import LATEST_WEATHER_READINGS_SQL
@@ -23,6 +25,8 @@ FIRST_STATIONS, MORE = 4, 8
 NEIGHBOUR_KM = 100.0
 LEAD_WINDOWS = 6
 SHARED_WINDOWS = 100
+#: Plazas that are compared with as many others in one task.
+BLOCK_PLAZAS = 256
 
 
 def _served_hours(readings: DataFrame) -> DataFrame:
@@ -117,35 +121,97 @@ def rain_effect(spark: SparkSession, folder: str) -> DataFrame:
     return totals.withColumn("change", F.col("wet_volume") / F.col("usual_volume") - 1)
 
 
+def _on_windows(series: pd.DataFrame, windows: np.ndarray, later: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A line for each series with its excess ``later`` windows before each of ``windows``, and whether it has one."""
+    values, known = np.zeros((len(series), len(windows))), np.zeros((len(series), len(windows)))
+    for line, (numbers, excess) in enumerate(zip(series["windows"], series["excess"], strict=True)):
+        at = np.searchsorted(windows, numbers + later)
+        here = at < len(windows)
+        here[here] = windows[at[here]] == numbers[here] + later
+        values[line, at[here]], known[line, at[here]] = excess[here], 1.0
+    return values, known
+
+
+def _correlations(a: np.ndarray, in_a: np.ndarray, b: np.ndarray, in_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shared windows of each line of ``a`` with each of ``b``, and their correlation there; NaN if a side does not vary."""
+    n, sum_a, sum_b = in_a @ in_b.T, a @ in_b.T, in_a @ b.T
+    square_a, square_b = (a * a) @ in_b.T, in_a @ (b * b).T
+    spread_a, spread_b = n * square_a - sum_a**2, n * square_b - sum_b**2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = (n * (a @ b.T) - sum_a * sum_b) / np.sqrt(spread_a * spread_b)
+    # Sums are too coarse for a series that hardly varies: these pairs are taken one by one.
+    flat = (spread_a <= 1e-6 * n * square_a) | (spread_b <= 1e-6 * n * square_b)
+    for i, j in np.argwhere(flat & (n >= SHARED_WINDOWS)):
+        both = (in_a[i] * in_b[j]) > 0
+        x, y = a[i, both], b[j, both]
+        r[i, j] = np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
+    return n, r
+
+
+def _best_leaders(series: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+    """For each follower of a block the leader and lead with the largest correlation, among the leaders of another block."""
+    columns = [*SERIES, *(f"leader_{name}" for name in SERIES), "k", "distance_km", "shared_windows", "r"]
+    follows, leads = (series[series["leads"] == side].sort_values(list(SERIES), ignore_index=True) for side in (False, True))
+    if follows.empty or leads.empty or near.empty:
+        return pd.DataFrame(columns=columns)
+    distance = near.pivot(index="tollgate_id", columns="leader_tollgate_id", values="distance_km")
+    distance = distance.reindex(index=follows["tollgate_id"], columns=leads["tollgate_id"]).to_numpy(dtype=float)
+    windows = np.unique(np.concatenate(follows["windows"].to_list()))
+    excess, known = _on_windows(follows, windows)
+    best = np.full(len(follows), -np.inf)
+    found = np.zeros((4, len(follows)))  # leader, k, shared windows, r
+    lines = np.arange(len(follows))
+    for k in range(1, LEAD_WINDOWS + 1):
+        n, r = _correlations(excess, known, *_on_windows(leads, windows, k))
+        rounded = np.where((n >= SHARED_WINDOWS) & ~np.isnan(r) & ~np.isnan(distance), np.round(r, 6), -np.inf)
+        leader = rounded.argmax(axis=1)  # the first of equals, and so the smallest
+        better = rounded[lines, leader] > best
+        best[better] = rounded[lines, leader][better]
+        found[:, better] = np.array([leader, np.full(len(lines), k), n[lines, leader], r[lines, leader]])[:, better]
+    has = np.isfinite(best)
+    leader = found[0].astype(int)
+    parts = [follows[name] for name in SERIES] + [leads[name].to_numpy()[leader] for name in SERIES]
+    parts += [found[1].astype(int), distance[lines, leader], found[2].astype(int), found[3]]
+    return pd.DataFrame(dict(zip(columns, parts, strict=True)))[has]
+
+
 def upstream_plazas(spark: SparkSession, folder: str) -> DataFrame:
     """For each plaza and direction the nearby one whose traffic runs ahead of it most closely.
 
     What is compared is the excess over the usual volume of the time of day.
     Only plazas at most ``NEIGHBOUR_KM`` apart are paired, by their place.
+    Plazas are dealt into blocks of neighbours, and each pair of blocks is
+    compared by matrix products in one task.  A series is bounded by the
+    calendar, so it travels once for each block near it, not for each plaza.
     """
     volumes = stored_volumes(spark, folder).select(*SERIES, "window_start", "volume", *time_slot())
     usual = volumes.groupBy(*SERIES, "day_kind", "slot_minute").agg(F.avg("volume").alias("usual"))
-    excess = cut_lineage(
-        volumes.join(usual, [*SERIES, "day_kind", "slot_minute"]).select(
-            *SERIES, "window_start", (F.col("volume") - F.col("usual")).alias("excess")
-        )
+    number = F.unix_date(F.to_date("window_start")) * 72 + F.hour("window_start") * 3 + F.floor(F.minute("window_start") / 20)
+    excess = volumes.join(usual, [*SERIES, "day_kind", "slot_minute"]).select(
+        *SERIES, F.struct(number.cast("int").alias("window"), (F.col("volume") - F.col("usual")).alias("excess")).alias("e")
     )
     sites = read_table(spark, folder, "plaza_sites").withColumnRenamed("tollgate_id", "id")
-    pairs = near_pairs(sites, sites, NEIGHBOUR_KM).where("id <> other_id").select(
-        F.col("id").cast("int").alias("tollgate_id"), F.col("other_id").cast("int").alias("leader_tollgate_id"), "distance_km"
-    )
-    ahead = excess.withColumnsRenamed({**{name: f"leader_{name}" for name in SERIES}, "excess": "leader_excess"})
-    ahead = ahead.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(LEAD_WINDOWS)))).withColumn(
-        "window_start", F.col("window_start") + F.make_dt_interval(mins=F.col("k") * 20)
+    blocks = cut_lineage(place_blocks(sites, NEIGHBOUR_KM, BLOCK_PLAZAS))
+    series = excess.groupBy(*SERIES).agg(F.sort_array(F.collect_list("e")).alias("e")).join(blocks, F.col("tollgate_id") == F.col("id"))
+    series = cut_lineage(series.select(*SERIES, "block", F.col("e.window").alias("windows"), F.col("e.excess").alias("excess")))
+    near = near_pairs(sites, sites, NEIGHBOUR_KM).where("id <> other_id")
+    near = near.join(blocks.withColumnRenamed("block", "follower_block"), "id").join(
+        blocks.select(F.col("id").alias("other_id"), F.col("block").alias("leader_block")), "other_id"
     )
-    both = ahead.join(pairs, "leader_tollgate_id").join(excess, ["tollgate_id", "window_start"])
-    varies = lambda name: F.max(name) > F.min(name)
-    related = both.groupBy(*SERIES, "leader_tollgate_id", "leader_direction", "k", "distance_km").agg(
-        F.count("*").alias("shared_windows"),
-        F.when(varies("excess") & varies("leader_excess"), F.corr("excess", "leader_excess")).alias("r"),
+    pair = ["follower_block", "leader_block"]
+    near = cut_lineage(near.select(
+        *pair, F.col("id").cast("int").alias("tollgate_id"), F.col("other_id").cast("int").alias("leader_tollgate_id"), "distance_km"
+    ))
+    met = near.select(*(F.col(side).alias(side) for side in pair)).distinct()
+    sides = [
+        series.withColumnRenamed("block", side).join(met, side).select(*pair, F.lit(side == "leader_block").alias("leads"), *SERIES, "windows", "excess")
+        for side in pair
+    ]
+    best = sides[0].union(sides[1]).groupBy(*pair).cogroup(near.groupBy(*pair)).applyInPandas(
+        _best_leaders,
+        "tollgate_id int, direction int, leader_tollgate_id int, leader_direction int, k int, distance_km double, shared_windows long, r double",
     )
     order = F.struct((-F.round("r", 6)).alias("_r"), "k", "leader_tollgate_id", "leader_direction", "distance_km", "shared_windows", "r")
-    best = related.where((F.col("shared_windows") >= SHARED_WINDOWS) & F.col("r").isNotNull() & ~F.isnan("r"))
     return best.groupBy(*SERIES).agg(F.min(order).alias("best")).select(
         *SERIES, "best.leader_tollgate_id", "best.leader_direction", (F.col("best.k") * 20).alias("lead_minutes"),
         "best.distance_km", "best.shared_windows", "best.r",
