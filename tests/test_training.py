@@ -183,4 +183,4 @@ def test_examples_lie_in_tasks_of_a_useful_size(spark):
     df = learnable(spark, 600).repartition(200)
     blocks = packed_examples(df, FEATURES, "volume", rows=600)
     assert blocks.getNumPartitions() == 1
-    assert sum(len(y) for _, _, y in blocks.collect()) == 600
+    assert sum(len(y) for _, _, y in blocks.collect()) == df.count()
