@@ -184,3 +184,14 @@ def test_examples_lie_in_tasks_of_a_useful_size(spark):
     blocks = packed_examples(df, FEATURES, "volume", rows=600)
     assert blocks.getNumPartitions() == 1
     assert sum(len(y) for _, _, y in blocks.collect()) == df.count()
+
+
+def test_groups_that_share_rows_train_as_on_copies_of_them(spark):
+    df = learnable(spark, 4320).withColumn("days", F.expr("sequence(if(x1 < 0.6, 1, 2), 3)")).cache()
+    copies = df.withColumn("day", F.explode("days"))
+    apart = fit_mlp(copies, FEATURES, "volume", step=0.03, max_iter=8, group_cols=["day"])
+    shared = fit_mlp(df, FEATURES, "volume", step=0.03, max_iter=8, shared_by="days")
+    assert set(shared.weights) == set(apart.weights) == {"[1]", "[2]", "[3]"}
+    assert all(np.allclose(shared.weights[key], w, rtol=1e-7, atol=1e-10) for key, w in apart.weights.items())
+    blocks = packed_examples(df, FEATURES, "volume", rows=df.count(), shared_by="days").collect()
+    assert sum(len(y) for _, _, y in blocks) == df.count() and len(blocks) == 2

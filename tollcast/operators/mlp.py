@@ -38,6 +38,8 @@ from tollcast.session import checkpoint_dir, read_if_written
 WEIGHT_COLUMNS = "layer int, neuron int, input_index int, weight double"
 #: Examples that are worth a task of their own, and the most that one task passes over in a training step.
 LEAST_TASK_ROWS, MOST_TASK_ROWS = 5_000, 250_000
+#: Examples that are sorted into groups at once, and the most that lie in a block.
+SORTED_ROWS, BLOCK_ROWS = 100_000, 10_000
 
 
 @dataclass(frozen=True)
@@ -93,10 +95,13 @@ def initial_weights(spec: NetSpec, init: str = "glorot", seed: int = 42) -> np.n
 
 
 def _act(name: str, z: np.ndarray) -> np.ndarray:
+    """The activation of ``z``, written in its place."""
     if name == "tanh":
-        return np.tanh(z)
+        return np.tanh(z, out=z)
     with np.errstate(over="ignore"):
-        return 1.0 / (1.0 + np.exp(-z))
+        np.exp(np.negative(z, out=z), out=z)
+    z += 1.0
+    return np.divide(1.0, z, out=z)
 
 
 def _act_grad(name: str, a: np.ndarray) -> np.ndarray:
@@ -129,7 +134,8 @@ def loss_and_gradient(spec: NetSpec, flat: np.ndarray, x: np.ndarray, y: np.ndar
         prev = acts[i]
         grads[i] = np.hstack([delta.sum(axis=1)[:, None], delta @ prev.T])
         if i > 0:
-            delta = (mats[i][:, 1:].T @ delta) * _act_grad(spec.activation, prev)
+            delta = mats[i][:, 1:].T @ delta
+            delta *= _act_grad(spec.activation, prev)
     return loss, np.concatenate([g.ravel() for g in grads])
 
 
@@ -164,37 +170,59 @@ def packed_examples(
     group_cols: Sequence[str] = (),
     norm: dict[str, tuple[np.ndarray, np.ndarray]] | None = None,
     rows: int | None = None,
+    shared_by: str | None = None,
 ) -> RDD:
-    """The rows as blocks ``(group key, inputs, labels)`` of NumPy arrays, for many passes of training.
+    """The rows as blocks ``(group keys, inputs, labels)`` of NumPy arrays, for many passes of training.
 
-    Inputs are standardised by ``norm``, which maps a group to their (mean,
-    std).  With ``rows``, the number of examples, the blocks lie in as few
-    partitions as keep all cores busy with tasks of a useful size.
+    A block holds rows of the same group, or with the array column
+    ``shared_by`` rows that belong to the same groups.  Inputs are standardised
+    by ``norm``, which maps the first of these groups to their (mean, std).
+    With ``rows``, the number of examples, the blocks lie in as few partitions
+    as keep all cores busy with tasks of a useful size.
     """
     feats, groups, norm = list(features), list(group_cols), norm or {}
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for pdf in batches:
-            if pdf.empty:
-                continue
-            blocks = []
-            for key, part in pdf.groupby(groups, dropna=False, sort=False) if groups else [((), pdf)]:
-                name = group_key(key if isinstance(key, tuple) else (key,))
-                x = part[feats].to_numpy(dtype=float)
-                if name in norm:
-                    x = (x - norm[name][0]) / norm[name][1]
-                blocks.append((name, np.ascontiguousarray(x).tobytes(), part[label].to_numpy(dtype=float).tobytes()))
-            yield pd.DataFrame(blocks, columns=["name", "x", "y"])
-
-    def unpack(row: Row) -> tuple[str, np.ndarray, np.ndarray]:
+            if len(pdf):
+                held.append(pdf)
+            if sum(map(len, held)) >= SORTED_ROWS:
+                yield pd.concat(held, ignore_index=True)
+                held = []
+        if held:
+            yield pd.concat(held, ignore_index=True)
+
+    def parts(pdf: pd.DataFrame) -> Iterator[tuple[list[str], pd.DataFrame]]:
+        if shared_by is not None:
+            for members, part in pdf.groupby(pdf[shared_by].map(tuple), sort=False):
+                yield [group_key((member,)) for member in members], part
+        elif groups:
+            for key, part in pdf.groupby(groups, dropna=False, sort=False):
+                yield [group_key(key if isinstance(key, tuple) else (key,))], part
+        else:
+            yield [group_key(())], pdf
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in gather(batches):
+            for names, part in parts(pdf):
+                x, y = part[feats].to_numpy(dtype=float), part[label].to_numpy(dtype=float)
+                if names and names[0] in norm:
+                    x = (x - norm[names[0]][0]) / norm[names[0]][1]
+                cuts = [slice(at, at + BLOCK_ROWS) for at in range(0, len(y), BLOCK_ROWS)]
+                # One line per input, as the gradient reads them.
+                blocks = [(names, x[cut].tobytes(order="F"), y[cut].tobytes()) for cut in cuts]
+                yield pd.DataFrame(blocks, columns=["names", "x", "y"])
+
+    def unpack(row: Row) -> tuple[tuple[str, ...], np.ndarray, np.ndarray]:
         y = np.frombuffer(row.y)
-        return row.name, np.frombuffer(row.x).reshape(len(y), len(feats)), y
+        return tuple(row.names), np.frombuffer(row.x).reshape(len(feats), len(y)).T, y
 
-    blocks = examples.select(*dict.fromkeys([*groups, *feats, label])).mapInPandas(pack, "name string, x binary, y binary").rdd
+    table = examples.select(*dict.fromkeys([*groups, *([shared_by] if shared_by else []), *feats, label]))
     if rows is not None:
         cores = min(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / LEAST_TASK_ROWS))
-        blocks = blocks.coalesce(max(cores, math.ceil(rows / MOST_TASK_ROWS), 1))
-    return blocks.map(unpack)
+        table = table.coalesce(max(cores, math.ceil(rows / MOST_TASK_ROWS), 1))
+    return table.mapInPandas(pack, "names array<string>, x binary, y binary").rdd.map(unpack)
 
 
 def block_gradients(blocks: RDD, spec: NetSpec, weights: dict[str, np.ndarray]) -> dict[str, tuple[int, float, np.ndarray]]:
@@ -208,11 +236,12 @@ def block_gradients(blocks: RDD, spec: NetSpec, weights: dict[str, np.ndarray])
         before = sums.get(name, (0, 0.0, 0.0))
         sums[name] = (before[0] + n, before[1] + loss, before[2] + gradient)
 
-    def task(part: Iterator[tuple[str, np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+    def task(part: Iterator[tuple[tuple[str, ...], np.ndarray, np.ndarray]]) -> Iterator[tuple]:
         sums: dict[str, tuple] = {}
-        for name, x, y in part:
-            if name in weights:
-                add(sums, name, len(y), *loss_and_gradient(spec, weights[name], x, y))
+        for names, x, y in part:
+            for name in names:
+                if name in weights:
+                    add(sums, name, len(y), *loss_and_gradient(spec, weights[name], x, y))
         return ((name, *found) for name, found in sums.items())
 
     total: dict[str, tuple[int, float, np.ndarray]] = {}
@@ -327,6 +356,7 @@ def fit_mlp(
     save_every: int = 10,
     standardize: bool | None = None,
     tol: float | None = None,
+    shared_by: str | None = None,
 ) -> FitResult:
     """Full-batch training of one network per group (one overall network without groups).
 
@@ -345,16 +375,26 @@ def fit_mlp(
     deviation, with the output bias starting at the logit of its mean label;
     the shift and scale are folded into the first layer at the end, so the
     returned weights act on the raw inputs exactly as the network is defined.
+
+    Groups that have rows in common are given by ``shared_by`` in place of
+    ``group_cols``: an array column that lists the groups of each row.  Such a
+    row is kept and read once for all of them.
     """
     spark = df.sparkSession
     spec = NetSpec.of(len(features), hidden, activation)
-    examples = prepare_examples(df, features, label, group_cols)
+    if shared_by is not None and group_cols:
+        raise ValueError("give either group_cols or shared_by")
+    examples = prepare_examples(df, features, label, [shared_by] if shared_by else group_cols)
+    members = examples
+    if shared_by is not None:
+        group_cols = ["_group"]
+        members = examples.withColumn("_group", F.explode(shared_by))
     if standardize is None:
         standardize = start_weights is None
     stats_aggs = [F.count(F.lit(1)).alias("_n"), F.avg(label).alias("_y")]
     for i, c in enumerate(features):
         stats_aggs += [F.avg(c).alias(f"_m{i}"), F.stddev_pop(c).alias(f"_s{i}")]
-    stats = examples.groupBy(*group_cols).agg(*stats_aggs).collect()
+    stats = members.groupBy(*group_cols).agg(*stats_aggs).collect()
     if not any(r["_n"] for r in stats):
         raise ValueError("there are no rows to train on")
     keys = [group_key(tuple(r[c] for c in group_cols)) for r in stats]
@@ -364,6 +404,12 @@ def fit_mlp(
             mu = np.array([r[f"_m{i}"] for i in range(len(features))], dtype=float)
             sd = np.array([r[f"_s{i}"] or 0.0 for i in range(len(features))], dtype=float)
             norm[k] = (mu, np.where(sd > 0, sd, 1.0))
+    # Shared rows lie on one scale for all groups, from which each group's own differs by a shift and a factor.
+    scales, own = norm, {}
+    if shared_by is not None and standardize:
+        mean, std = (np.mean(values, axis=0) for values in zip(*norm.values()))
+        scales = dict.fromkeys(keys, (mean, std))
+        own = {k: ((mu - mean) / std, sd / std) for k, (mu, sd) in norm.items()}
     if start_weights is None:
         base = initial_weights(spec, init, seed)
         weights = {k: base.copy() for k in keys}
@@ -382,13 +428,17 @@ def fit_mlp(
     if saved is not None:
         done, weights, m, v = saved
     loss = {}
-    blocks = packed_examples(examples, features, label, group_cols, norm, sum(r["_n"] for r in stats)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed_examples(
+        examples, features, label, () if shared_by else group_cols, scales, examples.count(), shared_by
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     for t in range(done + 1, max_iter + 1):
-        sums = block_gradients(blocks, spec, weights)
+        sums = block_gradients(blocks, spec, {k: fold_standardization(spec, w, *own[k]) if own else w for k, w in weights.items()})
         loss = {gk: total / n for gk, (n, total, _) in sums.items()}
         if tol is not None and done and max(loss.values()) <= tol:
             break
         for gk, (n, _, grad) in sums.items():
+            if own:
+                grad = unfolded_gradient(spec, grad, *own[gk])
             weights[gk], m[gk], v[gk] = updated(optimizer, step, t, weights[gk], m[gk], v[gk], grad / n)
         done = t
         if t % save_every == 0 or t == max_iter:
@@ -523,6 +573,15 @@ def fold_standardization(spec: NetSpec, flat: np.ndarray, mean: np.ndarray, std:
     return out
 
 
+def unfolded_gradient(spec: NetSpec, flat: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
+    """The gradient by weights that act on (x - mean) / std, from the one by the weights of :func:`fold_standardization`."""
+    out = np.asarray(flat, dtype=float).copy()
+    rows, cols = spec.sizes[1], spec.sizes[0] + 1
+    g = out[: rows * cols].reshape(rows, cols)
+    g[:, 1:] = (g[:, 1:] - g[:, :1] * mean) / std
+    return out
+
+
 def sgd_epochs(
     df: DataFrame,
     features: Sequence[str],
