@@ -26,6 +26,7 @@ from tollcast.llm import (
     ranked_search,
     simhash,
 )
+from tollcast.session import run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string"
@@ -218,6 +219,31 @@ def test_search_equals_scoring_every_document(docs):
         assert np.allclose([s for *_, s in sorted(found.get(query, []))], best)
 
 
+def test_search_over_many_shards_returns_the_best_documents_and_little_else(spark, monkeypatch):
+    # Made-up texts of frequent and rare words; every tenth is a copy of another one.
+    rng = np.random.default_rng(5)
+    made = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, 60) if x < 100_000) for _ in range(2_000)]
+    made = [made[i // 2] if i % 10 == 0 else text for i, text in enumerate(made)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(40, "doc_id")
+    folders = {}
+    monkeypatch.setattr(ranked_search, "run_folder", lambda s, purpose: folders.setdefault(purpose, run_folder(s, purpose)))
+    found = {}
+    for r in ranked_search.search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id")).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.doc_id, r.score))
+    words = [Counter(text.split()) for text in made]
+    frequency, lengths = Counter(w for x in words for w in x), np.array([x.total() for x in words])
+    weight = {w: math.log1p((len(made) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
+    norms = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    for query in range(0, len(made), 50):
+        # Sorted, so that copies get the same sum.
+        scores = [sum(weight[w] * x[w] * 2.2 / (x[w] + norm) for w in sorted(words[query].keys() & x.keys())) for x, norm in zip(words, norms, strict=True)]
+        best = sorted(range(len(made)), key=lambda i: (-scores[i], i))[:10]
+        assert [doc for _, doc, _ in sorted(found[query])] == best
+        assert np.allclose([score for *_, score in sorted(found[query])], [scores[i] for i in best])
+    returned = spark.read.option("recursiveFileLookup", True).parquet(folders["search-results"]).count()
+    assert returned < 40 * 40 * 10 / 2
+
+
 def test_rules_find_personal_data_and_the_tagger_keeps_them(spark):
     # Made-up addresses and numbers.
     text = "é mail ann.b@mail.example.org or 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111, call +49 (30) 1234-5678."

@@ -1,21 +1,23 @@
-"""Exact top-k search by BM25 with an inverted index and block-max pruning.
+"""Exact top-k search by BM25 with an inverted index.
 
-The documents are indexed in shards.  A shard's postings are grouped in blocks
-of neighbouring documents, each with the largest score that a term can add
-there.  As in block-max WAND, a query first sums these maxima to an upper bound
-for every block, scores the most promising block to get a threshold, and then
-visits only blocks whose bound reaches it.  Pruning never changes the result.
+The documents are indexed in shards, and queries are run in batches of bounded
+size against all shards.  Whole documents as queries share their common words
+with most other documents.  The scores of common words therefore come from one
+matrix product for many queries at once, and postings are followed only for the
+other words.  These sums are rounded; documents that may be among the best are
+scored again exactly.
 
+A part of the shards is searched first.  The worst of the best documents found
+there is a threshold for all other shards, which return only what reaches it.
 Scores use document counts and lengths of the whole corpus, so the best of each
-shard merge into the exact best overall.  Queries are run in batches of bounded
-size against all shards.
+shard merge into the exact best overall.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +32,29 @@ from tollcast.sources.tables import read_table
 TOP = 10
 K1, B = 1.2, 0.75
 SHARD_BYTES = 24 << 20
-BLOCK_DOCUMENTS = 64
+#: A word in at least this share of a shard's documents is common.
+COMMON = 0.05
+#: Bounds the matrix of common words.
+COMMON_BYTES = 64 << 20
+#: Bounds the scores that one matrix product gives.
+SCORES_AT_ONCE = 1 << 20
+#: One shard in this many is searched first.
+FIRST_EVERY = 8
 #: Queries sent to the shards at once.
 QUERY_BATCH = 2_000
 #: One document in this many serves as a query of the stored search job.
 QUERY_EVERY = 50
 
 _SHARD = "ids array<long>, lengths binary, terms binary, starts binary, docs binary, times binary"
+_FOUND = "query_id long, doc_id long, score double"
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the given ranges in a row, and the range that each comes from."""
+    """All numbers of the given ranges in a row, and the size of each range."""
     sizes = ends - starts
-    source = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(source)) + (starts - (np.cumsum(sizes) - sizes))[source], source
+    numbers = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    numbers += np.arange(len(numbers))
+    return numbers, sizes
 
 
 def index_shards(docs: DataFrame) -> DataFrame:
@@ -57,23 +68,15 @@ def index_shards(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text", SHARD_BYTES):
             found = encode(text.as_py() or b"" for text in batch.column("text"))
             doc = np.repeat(np.arange(len(found.lengths), dtype=np.int64), found.lengths)
-            # Neighbours with the same main word, mostly of one language, and similar length give tight bounds.
-            pairs, times = np.unique(doc[found.tokens > 0] * len(found.hashes) + found.tokens[found.tokens > 0], return_counts=True)
-            owner, token = np.divmod(pairs, len(found.hashes))
-            main = np.zeros(len(found.lengths), dtype=np.int64)
-            by_times = np.argsort(times, kind="stable")
-            main[owner[by_times]] = token[by_times]
-            order = np.lexsort((found.lengths, main))
-            place = np.empty(len(order), dtype=np.int32)
-            place[order] = np.arange(len(order), dtype=np.int32)
             by_hash = np.argsort(found.hashes[1:], kind="stable") + 1
             rank = np.empty(len(found.hashes), dtype=np.int64)
             rank[by_hash] = np.arange(len(by_hash))
-            sort = np.lexsort((place[owner], rank[token]))
-            starts = np.searchsorted(rank[token][sort], np.arange(len(by_hash) + 1))
-            ids = batch.column("doc_id").to_pylist()
-            arrays = [found.lengths[order] - 1, found.hashes[by_hash], starts, place[owner][sort], times[sort].astype(np.int32)]
-            columns = [pa.array([[ids[i] for i in order]], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)]
+            words = found.tokens > 0
+            pairs, times = np.unique(rank[found.tokens[words]] * batch.num_rows + doc[words], return_counts=True)
+            term, doc = np.divmod(pairs, batch.num_rows)
+            starts = np.searchsorted(term, np.arange(len(by_hash) + 1))
+            arrays = [found.lengths - 1, found.hashes[by_hash], starts, doc.astype(np.int32), times.astype(np.int32)]
+            columns = [pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)]
             yield pa.RecordBatch.from_arrays(columns, names=["ids", "lengths", "terms", "starts", "docs", "times"])
 
     return docs.mapInArrow(run, _SHARD)
@@ -89,55 +92,92 @@ def stored_shards(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.schema(shards.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class Queries:
+    """A batch of queries: the words of query ``i`` are ``terms[words[starts[i]:starts[i + 1]]]``."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    words: np.ndarray
+    terms: np.ndarray  # sorted
+    weights: np.ndarray  # of each term
+    least: np.ndarray  # lower scores are not among the best
+
+
 @dataclass
 class Shard:
-    """A shard ready to be searched, with score maxima for each term and block of documents."""
+    """A shard ready to be searched."""
 
+    ids: np.ndarray
     terms: np.ndarray
+    starts: np.ndarray
     docs: np.ndarray
     scores: np.ndarray  # of each posting, before the term's weight
-    cell_starts: np.ndarray  # postings of a term within a block form a cell
-    cell_blocks: np.ndarray
-    cell_most: np.ndarray
-    term_cells: np.ndarray
-    size: int
+    column: np.ndarray  # of each term in the matrix of common words, or -1
+    common: np.ndarray  # common words by documents
+    doc_starts: np.ndarray  # the same postings by document
+    doc_terms: np.ndarray
+    doc_scores: np.ndarray
 
     @staticmethod
-    def load(row: dict[str, bytes], mean_length: float) -> Shard:
+    def load(row: dict[str, bytes], ids: np.ndarray, mean_length: float) -> Shard:
         lengths, docs, times = (np.frombuffer(row[name], dtype=np.int32) for name in ("lengths", "docs", "times"))
         terms, starts = (np.frombuffer(row[name], dtype=np.int64) for name in ("terms", "starts"))
-        scores = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[docs] / mean_length))
-        block, term = docs // BLOCK_DOCUMENTS, np.repeat(np.arange(len(terms)), np.diff(starts))
-        cells = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(term, prepend=-1)) if len(docs) else np.empty(0, np.int64)
-        most = np.maximum.reduceat(scores, cells) if len(docs) else np.empty(0)
-        ends = np.append(cells, len(docs))
-        return Shard(terms, docs, scores, ends, block[cells], most, np.searchsorted(cells, starts), len(lengths))
-
-    def search(self, query: np.ndarray, weights: np.ndarray, ids: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``top`` documents (places and scores) for sorted query terms; equal scores by smaller id."""
-        at = np.searchsorted(self.terms, query)
+        scores = times * (K1 + 1) / (times + (K1 * (1 - B + B * lengths / mean_length))[docs])
+        found = np.diff(starts)
+        most = COMMON_BYTES // (4 * max(len(ids), 1))
+        chosen = np.argsort(-found, kind="stable")[:most]
+        chosen = chosen[found[chosen] >= max(COMMON * len(ids), 1)]
+        column = np.full(len(terms), -1, dtype=np.int32)
+        column[chosen] = np.arange(len(chosen))
+        common = np.zeros((len(chosen), len(ids)), dtype=np.float32)
+        for place, term in enumerate(chosen):
+            postings = slice(starts[term], starts[term + 1])
+            common[place, docs[postings]] = scores[postings]
+        # Small numbers are sorted much faster.
+        by_doc = np.argsort(docs.astype(np.uint16) if len(ids) <= 1 << 16 else docs, kind="stable")
+        doc_starts = np.append(0, np.cumsum(np.bincount(docs, minlength=len(ids))))
+        doc_terms = np.repeat(np.arange(len(terms), dtype=np.int32), found)[by_doc]
+        return Shard(ids, terms, starts, docs.astype(np.int64), scores, column, common, doc_starts, doc_terms, scores[by_doc])
+
+    def search(self, queries: Queries, top: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query with results its number and up to ``top`` documents (places and scores); equal scores by smaller id."""
+        at = np.searchsorted(self.terms, queries.terms)
         here = at < len(self.terms)
-        here[here] = self.terms[at[here]] == query[here]
-        at, weights = at[here], weights[here]
-        cells, source = _ranges(self.term_cells[at], self.term_cells[at + 1])
-        blocks, weight = self.cell_blocks[cells], weights[source]
-        bounds = np.bincount(blocks, weights=weight * self.cell_most[cells], minlength=-(-self.size // BLOCK_DOCUMENTS))
-        total = np.zeros(self.size)
-
-        def visit(chosen: np.ndarray) -> None:
-            used = chosen[blocks]
-            postings, cell = _ranges(self.cell_starts[cells[used]], self.cell_starts[cells[used] + 1])
-            total[:] += np.bincount(self.docs[postings], weights=self.scores[postings] * weight[used][cell], minlength=self.size)
-
-        first = np.zeros(len(bounds), dtype=bool)
-        first[np.argpartition(-bounds, min(1, len(bounds) - 1))[:2]] = True
-        visit(first)
-        threshold = np.partition(total, -top)[-top] if self.size >= top else 0.0
-        visit(~first & (bounds > 0) & (bounds >= threshold * (1 - 1e-9)))
-        least = np.partition(total, -top)[-top] if self.size >= top else 0.0
-        found = np.flatnonzero((total >= least) & (total > 0))
-        found = found[np.lexsort((ids[found], -total[found]))[:top]]
-        return found, total[found]
+        here[here] = self.terms[at[here]] == queries.terms[here]
+        known = here[queries.words]
+        query = np.repeat(np.arange(len(queries.ids)), np.diff(queries.starts))[known]
+        term, weight = at[queries.words[known]], queries.weights[queries.words[known]]
+        edges = np.searchsorted(query, np.arange(len(queries.ids) + 1))
+        common = self.column[term] >= 0
+        size = max(SCORES_AT_ONCE // max(len(self.ids), 1), 1)
+        slack = 1 - (len(self.common) + 8) * 2.0**-23  # bounds the rounding of the sums in single precision
+        weights = np.zeros(len(self.terms))
+        for first in range(0, len(queries.ids), size):
+            part = slice(edges[first], edges[min(first + size, len(queries.ids))])
+            wanted = np.zeros((min(size, len(queries.ids) - first), len(self.common)), dtype=np.float32)
+            wanted[query[part][common[part]] - first, self.column[term[part][common[part]]]] = weight[part][common[part]]
+            for number, total in enumerate(wanted @ self.common, first):
+                own = slice(edges[number], edges[number + 1])
+                terms, rare = term[own], ~common[own]
+                postings, sizes = _ranges(self.starts[terms[rare]], self.starts[terms[rare] + 1])
+                total += np.bincount(self.docs.take(postings), self.scores.take(postings) * np.repeat(weight[own][rare], sizes), len(total))
+                found = np.flatnonzero(total >= max(float(queries.least[number]) * slack, 1e-30))
+                if len(found) > top:
+                    near = total[found]
+                    found = found[near >= float(np.partition(near, -top)[-top]) * slack]
+                if len(found):
+                    weights[terms] = weight[own]
+                    exact = self._exact(found, weights)
+                    weights[terms] = 0
+                    best = np.lexsort((self.ids[found], -exact))[:top]
+                    best = best[exact[best] >= queries.least[number]]
+                    yield number, found[best], exact[best]
+
+    def _exact(self, docs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores of some documents, summed in the order of their terms so that equal texts score the same."""
+        postings, sizes = _ranges(self.doc_starts[docs], self.doc_starts[docs + 1])
+        return np.bincount(np.repeat(np.arange(len(docs)), sizes), weights[self.doc_terms[postings]] * self.doc_scores[postings], len(docs))
 
 
 def _terms(shards: DataFrame) -> DataFrame:
@@ -190,11 +230,16 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     weighted = wanted.join(counts, "term").groupBy("query_id").agg(F.sort_array(F.collect_list(entry)).alias("terms"))
     weighted = stored(weighted, "search-queries")
     batches = max(math.ceil(weighted.count() / QUERY_BATCH), 1)
-    results = run_folder(spark, "search-results")
+    names = sorted(row[0] for row in shards.select("_metadata.file_name").distinct().collect())
+    is_first = F.col("_metadata.file_name").isin(names[::FIRST_EVERY])
+    first, others = shards.where(is_first), shards.where(~is_first)
+    mean_length, results = n_words / max(n_docs, 1), run_folder(spark, "search-results")
     for number in range(batches):
-        batch = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(batches)) == number)
-        _search_batch(shards, batch, n_words / max(n_docs, 1), top).write.mode("append").parquet(results)
-    found = spark.read.schema("query_id long, doc_id long, score double").parquet(results)
+        batch = _batch(weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(batches)) == number))
+        _search_batch(first, batch, mean_length, top).write.parquet(f"{results}/first-{number}")
+        batch = _with_least(batch, spark.read.schema(_FOUND).parquet(f"{results}/first-{number}"), top)
+        _search_batch(others, batch, mean_length, top).write.parquet(f"{results}/others-{number}")
+    found = spark.read.schema(_FOUND).option("recursiveFileLookup", True).parquet(results)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("query_id", "rank", "doc_id", "score")
 
@@ -208,31 +253,41 @@ def _total_words(shards: DataFrame) -> int:
     return shards.select("lengths").mapInArrow(run, "words long").agg(F.sum("words")).first()[0] or 0
 
 
-def _search_batch(shards: DataFrame, queries: DataFrame, mean_length: float, top: int) -> DataFrame:
+def _batch(queries: DataFrame) -> Queries:
+    """Queries for the shards, at most about ``QUERY_BATCH``."""
+    found = queries.toArrow()
+    sizes = found.column("terms").combine_chunks().value_lengths().to_numpy()
+    entries = found.column("terms").combine_chunks().flatten()
+    terms, first, words = np.unique(entries.field("term").to_numpy(), return_index=True, return_inverse=True)
+    weights = entries.field("weight").to_numpy()[first]
+    ids = found.column("query_id").to_numpy()
+    return Queries(ids, np.append(0, np.cumsum(sizes)), words.astype(np.int32), terms, weights, np.zeros(len(ids)))
+
+
+def _with_least(queries: Queries, found: DataFrame, top: int) -> Queries:
+    """``queries`` with the lowest score that may still be among the ``top`` best, by what some shards have ``found``."""
+    scores = F.sort_array(F.collect_list("score"), asc=False)
+    least = dict(found.groupBy("query_id").agg(F.get(scores, F.lit(top - 1)).alias("least")).dropna().collect())
+    return replace(queries, least=np.array([least.get(query, 0.0) for query in queries.ids.tolist()], dtype=np.float64))
+
+
+def _search_batch(shards: DataFrame, queries: Queries, mean_length: float, top: int) -> DataFrame:
     """The best documents of every shard for a batch of queries."""
-    found = queries.toArrow().combine_chunks()  # bounded by QUERY_BATCH
-    rows = []
-    if found.num_rows:
-        lists = found.column("terms").combine_chunks()
-        edges, entries = lists.offsets.to_numpy(), lists.values
-        terms, weights = (entries.field(name).to_numpy() for name in ("term", "weight"))
-        ids = found.column("query_id").to_pylist()
-        rows = [(query, terms[a:b], weights[a:b]) for query, a, b in zip(ids, edges, edges[1:], strict=False)]
-    shared = shards.sparkSession.sparkContext.broadcast(rows)
+    shared = shards.sparkSession.sparkContext.broadcast(queries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in range(batch.num_rows):
                 row = {name: batch.column(name)[number].as_py() for name in ("lengths", "terms", "starts", "docs", "times")}
-                ids = batch.column("ids")[number].values.to_numpy()
-                shard = Shard.load(row, mean_length)
-                found = [(query, *shard.search(terms, weights, ids, top)) for query, terms, weights in shared.value]
-                query = np.repeat([q for q, *_ in found], [len(places) for _, places, _ in found]).astype(np.int64)
-                places = np.concatenate([np.empty(0, np.int64), *(p for _, p, _ in found)])
-                scores = np.concatenate([np.empty(0), *(s for *_, s in found)])
-                yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids[places]), pa.array(scores)], names=["query_id", "doc_id", "score"])
-
-    return shards.mapInArrow(run, "query_id long, doc_id long, score double")
+                shard = Shard.load(row, batch.column("ids")[number].values.to_numpy(), mean_length)
+                found = list(shard.search(shared.value, top))
+                if found:
+                    numbers, places, scores = zip(*found, strict=True)
+                    ids = np.repeat(shared.value.ids[list(numbers)], [len(x) for x in places])
+                    columns = [ids, shard.ids[np.concatenate(places)], np.concatenate(scores)]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["query_id", "doc_id", "score"])
+
+    return shards.mapInArrow(run, _FOUND)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
